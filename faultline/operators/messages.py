@@ -127,7 +127,7 @@ def validate_records(messages: DataFrame) -> DataFrame:
     return with_validation(with_route(messages)).select(*COORDINATES, "feed", "valid", "violations")
 
 
-def parse_feed_messages(messages: DataFrame, feed: str) -> DataFrame:
+def parse_feed_messages(messages: DataFrame, feed: str, keep: tuple[str, ...] = COORDINATES) -> DataFrame:
     """Messages routed to ``feed`` with its typed wire fields and a ``corrupt`` flag.
 
     A value that does not fit its field's type is null and marks the record
@@ -140,7 +140,7 @@ def parse_feed_messages(messages: DataFrame, feed: str) -> DataFrame:
     for n, _ in fields:
         corrupt = corrupt | ~fit[n]
     typed = [F.when(fit[n], J.cast_to(F.col(_m(n)), kind)).alias(n) for n, kind in fields]
-    return keep_where(routed, F.col("feed") == F.lit(feed), [*COORDINATES, corrupt.alias("corrupt"), *typed])
+    return keep_where(routed, F.col("feed") == F.lit(feed), [*keep, corrupt.alias("corrupt"), *typed])
 
 
 def _unified_from_record() -> list[Column]:
