@@ -161,11 +161,24 @@ def _unified_from_record() -> list[Column]:
     return out
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
-    """Every message with its routing, validation and, as the struct ``event``, its unified columns."""
+def classify_messages(messages: DataFrame, extra_fields: tuple[str, ...] = ()) -> DataFrame:
+    """Every message with its routing, validation and, as the struct ``event``, its unified columns.
+
+    ``extra_fields`` names wire fields to keep as text columns as well (null
+    for messages of feeds without them).
+    """
     checked = with_validation(with_route(messages))
+    extras = [F.try_variant_get(F.col(_m(n)), "$", "string").alias(n) for n in extra_fields]
     return checked.select(*messages.columns, F.col("feed").alias("route_feed"), "reason", "violations",
-                          "valid", F.when(F.col("valid"), F.struct(*_unified_from_record())).alias("event"))
+                          "valid", F.when(F.col("valid"), F.struct(*_unified_from_record())).alias("event"),
+                          *extras)
+
+
+def probe_events_from_messages(messages: DataFrame, keep: tuple[str, ...] = COORDINATES) -> DataFrame:
+    """Valid probe messages as unified events plus the four probe-path fields."""
+    classified = classify_messages(messages, extra_fields=S.PROBE_PATH)
+    return keep_where(classified, F.col("valid") & (F.col("route_feed") == F.lit(S.NQA)),
+                      [*keep, *S.PROBE_PATH, *[F.col(f"event.{n}").alias(n) for n, _ in S.EVENT_COLUMNS]])
 
 
 def keep_where(df: DataFrame, condition, columns) -> DataFrame:
