@@ -18,7 +18,7 @@ def tag_entries_to_map(entries: Column) -> Column:
         entries,
         lambda e, i: e["tag"].isNotNull()
         & ~F.exists(F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(0))),
-                    lambda later: later["tag"] == e["tag"]),
+                    lambda later: later["tag"].eqNullSafe(e["tag"])),
     )
     return F.when(entries.isNull(), F.lit(None)).otherwise(F.map_from_entries(kept))
 
