@@ -117,3 +117,23 @@ def classify_probes(nqa: DataFrame, types=PROBE_TYPES, high_threshold: int = HIG
 
 def any_of(conditions: list[Column]) -> Column:
     return reduce(or_, conditions) if conditions else F.lit(False)
+
+
+def description_conditions(actions=DEFAULT_ACTIONS, pairs=DEFAULT_TAG_PAIRS) -> list[Rule]:
+    """Rules that require every relevant field the feed descriptions list, all at once.
+
+    Monitoring alarms: an action in ``actions``, a relevant trigger name and a
+    relevant tag pair. Cloud alarms: an action in ``actions`` and a relevant
+    trigger name. Probes: a listed probe type reporting down.
+    """
+    out = []
+    for feed, named in ALARM_RULE_PATTERNS.items():
+        for name, pattern in named:
+            cond = ((F.col("feed") == F.lit(feed)) & equals_any(F.col("zabbix_action"), actions)
+                    & fits(F.col("trigger_name"), pattern))
+            if feed == S.ZABBIX:
+                cond = cond & (F.size(tag_pairs_present(F.col("tags"), pairs)) > 0)
+            out.append(Rule(feed, name, cond))
+    out.append(Rule(S.NQA, "probe_down", (F.col("feed") == F.lit(S.NQA)) & (F.col("value") == F.lit(0))
+                    & equals_any(F.col("metrictype"), PROBE_TYPES)))
+    return out

@@ -241,3 +241,11 @@ def probe_value_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame
     """Ping samples scored against their path's learned baseline (median and MAD)."""
     samples = _samples(spark, tables_dir)
     return P.score_pings(samples, P.fit_ping_baseline(samples))
+
+
+def source_trigger_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signals meeting all relevant-field conditions of their feed at once (action, trigger name, tags)."""
+    events = unify_events(spark, tables_dir)
+    matched = rules.match_rules(events, rules.description_conditions(),
+                                keep=("feed", "zabbix_action", "site", "entity", "event_id", "event_time"))
+    return matched.select("feed", "rule", "zabbix_action", "site", "entity", "event_id", "event_time")
