@@ -56,15 +56,36 @@ def fits_boolean(value: Column, t: Column) -> Column:
     return _null_or(t, t == F.lit("BOOLEAN"))
 
 
+# Type text of an object whose members are all strings or null. Member names that need quoting
+# appear in backticks; they are replaced by a plain name before matching.
+_QUOTED_NAME = r"`(?:[^`]|``)*`"
+_TEXT_OBJECT = r"^OBJECT<(|[^:<>,` ]+: (STRING|VOID)(, [^:<>,` ]+: (STRING|VOID))*)>$"
+# Type text of an array of objects holding only tag and value, both strings or null.
+_TAG_VALUE_ARRAY = r"^ARRAY<OBJECT<(|tag: (STRING|VOID)(, value: (STRING|VOID))?|value: (STRING|VOID))>>$"
+
+
 def fits_tag_map(value: Column, t: Column) -> Column:
-    """An object whose member values are strings or null."""
+    """An object whose member values are strings or null.
+
+    The JSON type text settles the common case without visiting members; only
+    objects whose text does not show that shape are checked member by member.
+    """
+    plain = F.regexp_replace(t, _QUOTED_NAME, "k")
     members = F.try_variant_get(value, "$", "map<string,variant>")
-    all_text = F.forall(F.map_values(members), lambda v: fits_string(v, json_type(v)))
-    return _null_or(t, F.when(t.startswith("OBJECT<"), all_text).otherwise(F.lit(False)))
+    exact = F.forall(F.map_values(members), lambda v: fits_string(v, json_type(v)))
+    return _null_or(t, F.when(plain.rlike(_TEXT_OBJECT), F.lit(True))
+                    .when(t.startswith("OBJECT<"), exact).otherwise(F.lit(False)))
 
 
 def fits_tag_array(value: Column, t: Column) -> Column:
-    """An array of objects whose ``tag`` and ``value`` members are strings or null."""
+    """An array of objects whose ``tag`` and ``value`` members are strings or null.
+
+    The array's type text merges its elements and hides null elements, so the
+    fast path also checks that the typed array has no null entry. Other shapes
+    are checked element by element.
+    """
+    typed = F.try_variant_get(value, "$", "array<struct<tag:string,value:string>>")
+    no_null_entries = F.size(typed) == F.size(F.array_compact(typed))
     elements = F.try_variant_get(value, "$", "array<variant>")
 
     def entry_fits(e: Column) -> Column:
@@ -72,7 +93,8 @@ def fits_tag_array(value: Column, t: Column) -> Column:
         return (F.coalesce(json_type(e).startswith("OBJECT<"), F.lit(False))
                 & fits_string(tag, json_type(tag)) & fits_string(val, json_type(val)))
 
-    return _null_or(t, F.when(t.startswith("ARRAY<"), F.forall(elements, entry_fits)).otherwise(F.lit(False)))
+    return _null_or(t, F.when(t.rlike(_TAG_VALUE_ARRAY) & F.coalesce(no_null_entries, F.lit(False)), F.lit(True))
+                    .when(t.startswith("ARRAY<"), F.forall(elements, entry_fits)).otherwise(F.lit(False)))
 
 
 _FITS = {

@@ -14,13 +14,19 @@ def tag_entries_to_map(entries: Column) -> Column:
     empty map and a null array gives null. Names and values keep their case and
     white space.
     """
+    names = entries.getField("tag")
+    plain = (F.size(names) == F.size(F.array_compact(names))) & (F.size(names) == F.size(F.array_distinct(names)))
     kept = F.filter(
         entries,
         lambda e, i: e["tag"].isNotNull()
         & ~F.exists(F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(0))),
                     lambda later: later["tag"].eqNullSafe(e["tag"])),
     )
-    return F.when(entries.isNull(), F.lit(None)).otherwise(F.map_from_entries(kept))
+    # Most tag arrays have distinct, named entries and convert directly; only
+    # the others go through the entry-by-entry filter.
+    return (F.when(entries.isNull(), F.lit(None))
+            .when(plain, F.map_from_entries(entries))
+            .otherwise(F.map_from_entries(kept)))
 
 
 def tag_pairs(tags: Column) -> Column:

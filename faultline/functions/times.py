@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 text to the second, with an optional zone: Z, +HH:MM, +HHMM or +HH.
-_ISO_NO_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
+# Text of 19 characters has no zone; anything else that is not such a time fails to parse.
 _ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[XXX][X]"
 _ISO_OUT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
@@ -27,7 +27,7 @@ def parse_iso_time(text: Column) -> Column:
     A missing zone is made explicit before parsing, so the result never depends
     on the session time zone, and unreadable text yields null, not an error.
     """
-    explicit = F.when(text.rlike(_ISO_NO_ZONE), F.concat(text, F.lit("Z"))).otherwise(text)
+    explicit = F.when(F.length(text) == 19, F.concat(text, F.lit("Z"))).otherwise(text)
     return F.try_to_timestamp(explicit, F.lit(_ISO_PATTERN))
 
 
