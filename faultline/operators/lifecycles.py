@@ -33,10 +33,12 @@ def _is(action: str) -> Column:
 def lifecycles(actions: DataFrame) -> DataFrame:
     """Each problem's first create paired with the first close at or after it.
 
-    Two aggregations on (feed, event_id) joined on the same key: the opened
-    side is already partitioned by the key, and a hot key's close rows are
-    split by adaptive skew-join handling. Repeated rows change nothing since
-    only minima are taken.
+    One aggregation gives each problem's opening; its distinct close times are
+    joined to it and a second aggregation on the same key picks the first one
+    at or after the opening. Both aggregations and the join share the
+    partitioning by (feed, event_id); a hot key's close rows are split by
+    adaptive skew-join handling. Repeated rows change nothing since only
+    minima are taken.
     """
     keyed = actions.where(F.col("event_id").isNotNull())
     opened = (keyed.where(_is(CREATE))
@@ -45,10 +47,10 @@ def lifecycles(actions: DataFrame) -> DataFrame:
               .where(F.col("opened").isNotNull()))
     closes = (keyed.where(_is(CLOSE) & F.col("event_time").isNotNull())
               .select("feed", "event_id", F.col("event_time").alias("close_time")).distinct())
-    closed = (closes.join(opened.select("feed", "event_id", "opened"), ["feed", "event_id"])
-              .where(F.col("close_time") >= F.col("opened"))
-              .groupBy("feed", "event_id").agg(F.min("close_time").alias("closed")))
-    out = opened.join(closed, ["feed", "event_id"], "left")
+    paired = opened.join(closes, ["feed", "event_id"], "left")
+    out = paired.groupBy("feed", "event_id").agg(
+        F.first("host_name").alias("host_name"), F.first("opened").alias("opened"),
+        F.min(F.when(F.col("close_time") >= F.col("opened"), F.col("close_time"))).alias("closed"))
     return out.select("feed", "event_id", "host_name", "opened", "closed",
                       seconds_between(F.col("closed"), F.col("opened")).alias("duration_s"))
 

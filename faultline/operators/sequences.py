@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.times import MICROS_PER_DAY
+from faultline.session import shared_dir
 
 DEFAULT_BUCKET_MICROS = MICROS_PER_DAY
 
@@ -35,6 +36,11 @@ def nearest_marked(points: DataFrame, keys: list[str], time_col: str, marks: dic
     """
     us = "__nm_us"
     b = "__nm_bucket"
+    if not points.isStreaming:
+        # The points feed both the in-bucket window and the bucket summary; store
+        # them once in the shared folder instead of computing them twice.
+        shared_dir(points.sparkSession)
+        points = points.checkpoint()
     df = points.withColumn(us, F.unix_micros(F.col(time_col))).withColumn(b, _bucket(F.col(us), bucket_micros))
     for name, mark in marks.items():
         df = df.withColumn(f"__nm_mark_{name}", F.when(mark, F.col(us)))
