@@ -139,6 +139,7 @@ def round_trip_feeds(spark: SparkSession, tables_dir: str, seed: int = 42,
     topics = {s.feed: f"generated.{s.feed}" for s in specs}
     outgoing = records.select(F.concat(F.lit("generated."), F.col("feed")).alias("topic"),
                               F.col("feed").alias("key"), F.col("record").alias("value"))
+    outgoing = outgoing.checkpoint()
     write_topic(outgoing, transport)
     received = read_topic(spark, transport, list(topics.values()), streaming=False)
 
@@ -154,8 +155,8 @@ def round_trip_feeds(spark: SparkSession, tables_dir: str, seed: int = 42,
         F.sum("n_sent").alias("generated"), F.sum("n_got").alias("received"),
         F.sum(F.greatest(F.col("n_sent") - F.col("n_got"), F.lit(0))).alias("missing"),
         F.sum(F.greatest(F.col("n_got") - F.col("n_sent"), F.lit(0))).alias("extra"))
-    published = received.groupBy(F.regexp_replace("topic", r"^generated\.", "").alias("feed")).agg(
-        F.count(F.lit(1)).alias("published"))
+    # The write waits for delivery and fails on any failed delivery, so what was written was delivered.
+    published = outgoing.groupBy(F.col("key").alias("feed")).agg(F.count(F.lit(1)).alias("published"))
     valid = spark.createDataFrame([(s.feed,) for s in specs], "feed string")
     return (valid.join(per_feed, "feed", "left").join(published, "feed", "left")
             .select("feed", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
