@@ -127,3 +127,26 @@ def cast_to(value: Column, kind: str) -> Column:
 def extract(value: Column, kind: str, t: Column | None = None) -> Column:
     """The value as the kind's Spark type; null when it does not fit."""
     return F.when(fits(value, kind, t), cast_to(value, kind))
+
+
+# Kinds a flat record contract may name, in JSON Schema terms.
+def fits_number(value: Column, t: Column) -> Column:
+    return _null_or(t, t.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL("))
+
+
+def fits_object(value: Column, t: Column) -> Column:
+    return _null_or(t, t.startswith("OBJECT<"))
+
+
+def fits_array(value: Column, t: Column) -> Column:
+    return _null_or(t, t.startswith("ARRAY<"))
+
+
+CONTRACT_KINDS = {
+    "integer": fits_bigint,
+    "number": fits_number,
+    "string": fits_string,
+    "boolean": fits_boolean,
+    "object": fits_object,
+    "array": fits_array,
+}

@@ -225,3 +225,29 @@ def multiplex_feeds(zabbix: DataFrame, tci: DataFrame, nqa: DataFrame) -> DataFr
     return (encode_messages(zabbix, F.col("host_name"))
             .unionByName(encode_messages(tci, F.col("host_name")))
             .unionByName(encode_messages(nqa, path)))
+
+
+def check_contract(messages: DataFrame, contract: dict[str, str], allow_extra: bool = False) -> DataFrame:
+    """Check message values against a flat record contract, listing every violation.
+
+    ``contract`` maps each allowed top-level field to a JSON kind: integer,
+    number, string, boolean, object or array. No field is required, JSON null
+    fits any kind, and fields outside the contract are violations unless
+    ``allow_extra``. A value that is not one JSON object gets ``not_json_object``.
+    """
+    text = utf8_text(F.col("value"))
+    df = messages.withColumn("_keys", F.json_object_keys(text)).withColumn("_record", F.try_parse_json(text))
+    record = F.col("_record")
+    checks = []
+    for name, kind in contract.items():
+        value = J.member(record, name)
+        checks.append(F.when(~J.CONTRACT_KINDS[kind](value, J.json_type(value)), F.lit(f"type:{name}")))
+    found = F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")
+    if not allow_extra:
+        allowed = F.array(*[F.lit(n) for n in contract]) if contract else F.array().cast("array<string>")
+        found = F.concat(F.transform(F.array_except(F.col("_keys"), allowed), lambda k: F.concat(F.lit("extra:"), k)),
+                         found)
+    readable = F.col("_keys").isNotNull() & record.isNotNull()
+    violations = F.when(readable, F.array_sort(F.array_distinct(found))).otherwise(F.array(F.lit(NOT_JSON_OBJECT)))
+    return (df.withColumn("violations", violations).withColumn("valid", F.size("violations") == 0)
+            .drop("_keys", "_record"))

@@ -92,13 +92,17 @@ def tag_pairs_present(tags: Column, pairs=DEFAULT_TAG_PAIRS) -> Column:
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*hits))))
 
 
-def filter_tags(df: DataFrame, feed: str, pairs=DEFAULT_TAG_PAIRS) -> DataFrame:
-    """Alarms whose tags hold at least one of ``pairs``, with the matching pairs."""
+def filter_tags(df: DataFrame, feed: str, pairs=DEFAULT_TAG_PAIRS, mode: str = "any") -> DataFrame:
+    """Alarms whose tags hold ``pairs``, with the matching pairs.
+
+    ``mode`` "any" keeps a row holding at least one pair, "all" only rows holding every pair.
+    """
     tags = F.col("event_tags") if feed == S.ZABBIX else tag_entries_to_map(F.col("event_tags"))
     out = df.select(F.lit(feed).alias("feed"), "event_id", "zabbix_action", "host_name", "trigger_name",
                     tags.alias("tags"))
     out = out.withColumn("matched", tag_pairs_present(F.col("tags"), pairs))
-    return out.where(F.size("matched") > 0)
+    needed = len({f"{k}:{v}" for k, v in pairs}) if mode == "all" else 1
+    return out.where(F.size("matched") >= needed)
 
 
 def probe_status(value: Column, high_threshold: int = HIGH_THRESHOLD) -> Column:

@@ -14,7 +14,7 @@ from faultline.operators.events import unified_columns
 from faultline.session import fresh_dir, use_utc
 from faultline.sources import envelopes as E
 from faultline.sources.tables import read_feed, read_table
-from faultline.sources.topics import Transport, read_topic, write_topic
+from faultline.sources.topics import Transport, write_topic
 
 DEFAULT_SEED = 42
 GENERATED_SCHEMA = "feed string, record_id bigint, record string"

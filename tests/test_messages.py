@@ -109,3 +109,14 @@ def test_multiplex_round_trip(spark, sf0001):
     back = (msgs.select(F.from_json("value", S.feed_schema(S.NQA)).alias("r"), "value")
             .where(F.col("value").contains('"metrictype"')).select("r.*"))
     assert back.exceptAll(nqa).count() == 0 and nqa.exceptAll(back).count() == 0
+
+
+def test_flat_contract(spark):
+    # The sample contract: optional integer, number and string fields, nothing else.
+    contract = {"myField1": "integer", "myField2": "number", "myField3": "string"}
+    values = [b'{"myField1": 1, "myField2": 2.5, "myField3": "x"}', b'{"myField1": 1.0}', b"{}",
+              b'{"myField1": 1.5}', b'{"myField1": "1"}', b'{"myField1": true}', b'{"myField1": null}',
+              b'{"myField3": "x", "other": 1}', b'{"myField1": 1, "myField1": 2}', b"[1]"]
+    rows = M.check_contract(_messages(spark, values), contract).orderBy("offset").collect()
+    assert [r.violations for r in rows] == [[], [], [], ["type:myField1"], ["type:myField1"], ["type:myField1"], [],
+                                            ["extra:other"], ["not_json_object"], ["not_json_object"]]

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from faultline.functions.times import MICROS_PER_MINUTE
 from faultline.operators import probes as P

@@ -12,7 +12,6 @@ from faultline.plans import streams as SP
 from faultline.sources.tables import read_messages
 from faultline.sources.topics import Transport, read_topic
 from faultline.streaming import basic as B
-from faultline.streaming import stateful as ST
 from faultline.streaming import upsert as U
 
 
