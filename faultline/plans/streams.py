@@ -78,7 +78,10 @@ def stream_windowed_fault_counts(spark: SparkSession, tables_dir: str, run_dir:
                                "window_end timestamp, signals long").parquet(f"{run_dir}/windows")
     watermark = (query.lastProgress or {}).get("eventTime", {}).get("watermark", "1970-01-01T00:00:00.000Z")
     wm = F.to_timestamp(F.lit(watermark))
-    messages = read_topic(spark, stored_topic(tables_dir), streaming=False)
+    # Only the topic's tail can hold events of still-open windows: read messages that arrived no
+    # earlier than a day before the oldest open window (a filter the file scan applies).
+    messages = read_topic(spark, stored_topic(tables_dir), streaming=False).where(
+        F.col("timestamp") >= wm - F.expr("INTERVAL 1 DAY 15 MINUTES"))
     still_open = windowed_counts(B.signal_stream(messages)).where(F.col("window_end") > wm)
     return closed.where(F.col("window_end") <= wm).unionByName(still_open)
 

@@ -69,11 +69,13 @@ def write_ingest(classified: DataFrame, events_path: str, quarantine_path: str)
 def ingest_monitoring_topic(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Route, validate and parse every message into the event table, quarantining the rest.
 
-    The messages are classified once and stored in the shared folder, and the
-    two tables are written from that copy. Returns the event table as stored.
+    The two tables are written by two passes over the topic, each parsing the
+    messages again: classification is deterministic, and parsing twice costs
+    less than storing and re-reading a parsed copy of the whole topic.
+    Returns the event table as stored.
     """
     out_dir = out_dir or fresh_dir(spark, "ingest")
-    classified = M.classify_messages(_messages(spark, tables_dir)).checkpoint()
+    classified = M.classify_messages(_messages(spark, tables_dir))
     write_ingest(classified, f"{out_dir}/events", f"{out_dir}/quarantine")
     stored = spark.read.parquet(f"{out_dir}/events")
     return stored.select(*M.COORDINATES, *EVENT_FIELDS)
@@ -110,7 +112,7 @@ def demultiplex_topic(spark: SparkSession, tables_dir: str, transport: Transport
 
     Messages keep their key, so one key stays on one target partition.
     """
-    split = TR.demultiplex(_messages(spark, tables_dir)).checkpoint()
+    split = TR.demultiplex(_messages(spark, tables_dir))
     transport = transport or Transport("parquet", fresh_dir(spark, "topics"))
     write_topic(split.select(F.col("target_topic").alias("topic"), "key", "value"), transport)
     return split
@@ -139,7 +141,6 @@ def round_trip_feeds(spark: SparkSession, tables_dir: str, seed: int = 42,
     topics = {s.feed: f"generated.{s.feed}" for s in specs}
     outgoing = records.select(F.concat(F.lit("generated."), F.col("feed")).alias("topic"),
                               F.col("feed").alias("key"), F.col("record").alias("value"))
-    outgoing = outgoing.checkpoint()
     write_topic(outgoing, transport)
     received = read_topic(spark, transport, list(topics.values()), streaming=False)
 
