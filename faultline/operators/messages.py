@@ -97,7 +97,10 @@ def _with_members(routed: DataFrame) -> DataFrame:
 def _feed_violations(feed: str) -> Column:
     fields = S.FEED_FIELDS[feed]
     allowed = F.array(*[F.lit(n) for n, _ in fields])
-    extras = F.transform(F.array_except(F.col("_keys"), allowed), lambda k: F.concat(F.lit("extra:"), k))
+    outside = F.array_except(F.col("_keys"), allowed)
+    # Extra fields are rare; label them only when there are some.
+    extras = F.when(F.size(outside) == 0, F.array().cast("array<string>")).otherwise(
+        F.transform(outside, lambda k: F.concat(F.lit("extra:"), k)))
     types = F.array_compact(F.array(*[
         F.when(~J.fits(F.col(_m(n)), kind, F.col(_t(n))), F.lit(f"type:{n}")) for n, kind in fields]))
     return F.concat(extras, types)

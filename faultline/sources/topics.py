@@ -68,10 +68,19 @@ def write_topic(df: DataFrame, transport: Transport, topic: str | None = None) -
      .partitionBy("topic").format(transport.format).save(transport.path))
 
 
+def delivery_metrics(messages: DataFrame, name: str = "delivery") -> DataFrame:
+    """Attach per-batch message and byte counts, reported in the query's progress as ``observedMetrics``."""
+    return messages.observe(name, F.count(F.lit(1)).alias("messages"),
+                            F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("bytes"))
+
+
 def write_topic_stream(df: DataFrame, transport: Transport, checkpoint: str, topic: str | None = None,
                        trigger: dict | None = None, query_name: str | None = None):
-    """Start a stream publishing messages; returns the running query."""
-    messages = as_messages(df, topic)
+    """Start a stream publishing messages; returns the running query.
+
+    Each micro-batch's message and byte counts appear in the query progress.
+    """
+    messages = delivery_metrics(as_messages(df, topic))
     if transport.is_kafka:
         writer = messages.writeStream.format("kafka").options(**transport.options)
     else:

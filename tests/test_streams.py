@@ -92,3 +92,38 @@ def test_stream_outages_close_to_batch(spark, sf001):
     batch = {tuple(r) for r in P.outages(samples).select(*S.PROBE_PATH, "outage_start", "outage_end",
                                                          "down_samples").collect()}
     assert len(stream & batch) >= 0.8 * len(batch)
+
+
+def _run_in_two_deliveries(spark, sf, scratch, start):
+    msgs = read_messages(spark, sf)
+    cut = msgs.selectExpr("percentile_approx(unix_micros(timestamp), 0.5) AS m").first().m
+    topic = f"{scratch}/topic"
+    msgs.where(F.unix_micros("timestamp") <= cut).write.parquet(f"{topic}/a")
+    start(_stream(spark, topic), f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+    msgs.where(F.unix_micros("timestamp") > cut).write.parquet(f"{topic}/b")
+    start(_stream(spark, topic), f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+    whole = f"{scratch}/whole"
+    msgs.write.parquet(f"{whole}/all")
+    start(_stream(spark, whole), f"{scratch}/out-whole", f"{scratch}/cp-whole").awaitTermination()
+    return f"{scratch}/out", f"{scratch}/out-whole"
+
+
+def test_outage_state_survives_restart(spark, sf001, scratch):
+    from faultline.streaming import stateful
+    split, whole = _run_in_two_deliveries(spark, sf001, scratch, stateful.probe_outages)
+    cols = [*S.PROBE_PATH, "outage_start", "outage_end", "down_samples"]
+    keys = [*S.PROBE_PATH, "outage_start"]
+    a = stateful.latest_versions(spark.read.schema(stateful.OUTAGE_OUT).parquet(split), keys, cols)
+    b = stateful.latest_versions(spark.read.schema(stateful.OUTAGE_OUT).parquet(whole), keys, cols)
+    assert a.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_lifecycle_state_survives_restart(spark, sf001, scratch):
+    from faultline.streaming import stateful
+    split, whole = _run_in_two_deliveries(spark, sf001, scratch, stateful.alarm_lifecycles)
+    cols = ["feed", "event_id", "host_name", "opened", "closed", "duration_s"]
+    a = stateful.latest_versions(spark.read.schema(stateful.LIFECYCLE_OUT).parquet(split), ["feed", "event_id"], cols)
+    b = stateful.latest_versions(spark.read.schema(stateful.LIFECYCLE_OUT).parquet(whole), ["feed", "event_id"], cols)
+    assert a.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
