@@ -79,17 +79,32 @@ class FeedSpec:
     tokens: dict[str, str]                 # field -> time token
     amount: int
     period: tuple[int, int] | None = None  # [start, end) in epoch microseconds
-    extra: dict = field(default_factory=dict)
+    epoch_unit: str = "ms"                 # unit of RAND_TIME_MILLI values: "ms" or "s"
 
 
 def _compact(value) -> str:
     return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
-def load_specs(spark: SparkSession, specs: DataFrame) -> list[FeedSpec]:
+def _fill_wildcards(value, fill: str):
+    # Replace the pattern wildcard % in every text of a pool element.
+    if isinstance(value, str):
+        return value.replace("%", fill)
+    if isinstance(value, list):
+        return [_fill_wildcards(v, fill) for v in value]
+    if isinstance(value, dict):
+        return {k: _fill_wildcards(v, fill) for k, v in value.items()}
+    return value
+
+
+def load_specs(spark: SparkSession, specs: DataFrame, wildcard_fill: str | None = None,
+               epoch_unit: str = "ms") -> list[FeedSpec]:
     """The valid specs, checked before any generation starts.
 
     Invalid specs are reported by :func:`validate_specs` and produce nothing.
+    Pool texts keep a literal ``%`` unless ``wildcard_fill`` is given, which
+    replaces it (pools often hold match patterns rather than values).
+    ``epoch_unit`` "s" makes RAND_TIME_MILLI fields whole epoch seconds.
     """
     checked = validate_specs(specs).where("valid").select("feed")
     rows = (specs.join(checked, "feed", "left_semi")
@@ -106,12 +121,13 @@ def load_specs(spark: SparkSession, specs: DataFrame) -> list[FeedSpec]:
             if name not in template:
                 continue
             if isinstance(rule, list):
-                pools[name] = [_compact(v) for v in rule]
+                pools[name] = [_compact(v if wildcard_fill is None else _fill_wildcards(v, wildcard_fill))
+                               for v in rule]
             else:
                 tokens[name] = rule
         period = (r["start_us"], r["end_us"]) if r["start_us"] is not None else None
         out.append(FeedSpec(r["feed"], [(k, _compact(v)) for k, v in template.items()], pools, tokens,
-                            int(r["amount"]), period))
+                            int(r["amount"]), period, epoch_unit))
     return out
 
 
@@ -146,6 +162,9 @@ def time_range_micros(spec: FeedSpec, now_us: int) -> tuple[int, int]:
 
 
 def random_epoch_millis(spec: FeedSpec, name: str, seed: int, row_id: Column, now_us: int) -> Column:
+    """A random epoch time in the range, in milliseconds (or whole seconds when the spec says so)."""
+    if spec.epoch_unit == "s":
+        return random_iso_seconds(spec, name, seed, row_id, now_us)
     lo, hi = time_range_micros(spec, now_us)
     lo_ms, hi_ms = -(-lo // 1000), -(-hi // 1000)
     span = max(hi_ms - lo_ms, 1)

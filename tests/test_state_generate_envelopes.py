@@ -137,3 +137,17 @@ def test_write_envelope_files_rank_order(spark, sf001, scratch):
     assert non_null == sorted(non_null) and ids[:len(non_null)] == non_null
     files = E.read_binary_files(spark, scratch, "*.txt")
     assert files.count() == (len(placed) + 99) // 100
+
+
+def test_wildcard_fill_and_epoch_seconds(spark):
+    specs = spark.createDataFrame(
+        [("f", '{"name": "", "t": 0}', '{"name": ["%Unavailable%"], "t": "RAND_TIME_MILLI"}', 20,
+          dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 3))],
+        "feed string, template string, field_spec string, amount long, period_start timestamp, period_end timestamp")
+    kept = G.load_specs(spark, specs)
+    filled = G.load_specs(spark, specs, wildcard_fill="host-1 ", epoch_unit="s")
+    a = [json.loads(r.record) for r in G.generate_feed(spark, kept[0], 1, 0).collect()]
+    b = [json.loads(r.record) for r in G.generate_feed(spark, filled[0], 1, 0).collect()]
+    assert {x["name"] for x in a} == {"%Unavailable%"} and {x["name"] for x in b} == {"host-1 Unavailablehost-1 "}
+    lo = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc).timestamp()
+    assert all(lo <= x["t"] < lo + 86400 for x in b)
