@@ -16,7 +16,7 @@ from faultline.operators.events import normalize_alarm_tags as _normalize_tags
 from faultline.operators.events import normalize_event_time as _normalize_time
 from faultline.operators.events import unify_events as _unify
 from faultline.plans.signals import fault_signals
-from faultline.session import use_utc
+from faultline.session import fresh_dir, use_utc
 from faultline.sources.tables import read_feed, read_feeds
 
 
@@ -148,16 +148,21 @@ def flapping_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.flapping(_cycles(spark, tables_dir))
 
 
-def alarm_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current state of every alarm problem, merged from both alarm feeds.
+def alarm_state_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The current state of every alarm problem, merged delivery by delivery into a stored table.
 
-    The stored feeds form one delivery; streams and repeated deliveries use
-    :func:`faultline.operators.lifecycles.merge_state`, which gives the same
-    table whatever the split of rows into deliveries.
+    Each alarm feed's table is one delivery. Every delivery is merged into the
+    state table by (feed, event_id): new problems are inserted, known ones
+    updated, and rows already seen are not counted again, so replaying a
+    delivery leaves the table unchanged. The stream job uses the same merge.
     """
+    from faultline.streaming.upsert import merge_batch, read_state
     z, t = _alarms(spark, tables_dir)
-    facts = L.state_facts(z, S.ZABBIX).unionByName(L.state_facts(t, S.TCI))
-    return L.state_from_facts(facts).select(*L.STATE_COLUMNS)
+    out_dir = out_dir or fresh_dir(spark, "alarm-state")
+    deliveries = [L.state_facts(z, S.ZABBIX), L.state_facts(t, S.TCI)]
+    for number, facts in enumerate(deliveries):
+        merge_batch(spark, facts, number, f"{out_dir}/state", f"{out_dir}/seen")
+    return read_state(spark, f"{out_dir}/state").select(*L.STATE_COLUMNS)
 
 
 def severity_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:

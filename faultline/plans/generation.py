@@ -130,13 +130,17 @@ def publish_feed_files(spark: SparkSession, tables_dir: str, topic: str = "netmo
     """Publish every record of the envelope files as one keyed message on a shared topic.
 
     Returns the published messages with where each came from. Delivery is
-    waited for, and a failed delivery fails the job.
+    waited for, and a failed delivery fails the job. Unreadable files publish
+    nothing and are listed, with the reason, beside the run's output.
     """
-    records = read_envelope_files(spark, tables_dir)
-    messages = records.select(F.lit(topic).alias("topic"), F.lit(key).alias("key"), F.col("record").alias("value"),
-                              F.col("path").alias("source_path"), "envelope_key", "position")
-    transport = transport or Transport("parquet", fresh_dir(spark, "topics"))
+    files = _envelope_files(spark, tables_dir)
+    messages = E.read_envelopes(files).select(
+        F.lit(topic).alias("topic"), F.lit(key).alias("key"), F.col("record").alias("value"),
+        F.col("path").alias("source_path"), "envelope_key", "position")
+    run_dir = fresh_dir(spark, "publish")
+    transport = transport or Transport("parquet", f"{run_dir}/topics")
     write_topic(messages, transport)
+    E.unreadable_files(files).write.mode("overwrite").parquet(f"{run_dir}/unreadable_files")
     return messages
 
 

@@ -17,10 +17,9 @@ from faultline.operators import lifecycles as L
 from faultline.operators import messages as M
 from faultline.streaming.basic import AVAILABLE_NOW
 
-SEEN_BUCKETS = 64
 _STATE_SCHEMA = ("feed string, event_id bigint, state string, state_time timestamp, state_rank int, "
                  "first_seen timestamp, distinct_rows bigint")
-_SEEN_SCHEMA = "feed string, event_id bigint, row_hash string, bucket int"
+_SEEN_SCHEMA = "feed string, event_id bigint, row_hash string"
 
 
 def _committed_versions(spark: SparkSession, root: str, prefix: str) -> list[int]:
@@ -65,14 +64,14 @@ def alarm_facts(messages: DataFrame) -> DataFrame:
 
 def merge_batch(spark: SparkSession, facts: DataFrame, batch_id: int, state_root: str, seen_root: str) -> None:
     """Merge one batch of facts into state version ``batch_id`` (replaces any earlier attempt)."""
-    bucket = F.pmod(F.xxhash64("feed", "event_id"), F.lit(SEEN_BUCKETS)).cast("int")
+    # The delivery is read by several steps of the merge; keep it for the duration.
+    facts = facts.persist()
     seen = _read_seen(spark, seen_root, batch_id)
-    batch_keys = facts.select("feed", "event_id").distinct().withColumn("bucket", bucket)
-    relevant_seen = seen.join(batch_keys, ["feed", "event_id", "bucket"], "left_semi").drop("bucket")
+    relevant_seen = seen.join(facts.select("feed", "event_id").distinct(), ["feed", "event_id"], "left_semi")
     new_state, new_rows = L.merge_state(read_state(spark, state_root, batch_id), relevant_seen, facts)
-    new_rows.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(
-        f"{seen_root}/batch={batch_id}")
+    new_rows.write.mode("overwrite").parquet(f"{seen_root}/batch={batch_id}")
     new_state.write.mode("overwrite").parquet(f"{state_root}/v={batch_id}")
+    facts.unpersist()
 
 
 def alarm_state(messages: DataFrame, state_root: str, seen_root: str, checkpoint: str,
