@@ -29,9 +29,11 @@ from faultline.streaming import upsert as U
 EVENT_FIELDS = [n for n, _ in S.EVENT_COLUMNS]
 
 
-def _source(spark: SparkSession, tables_dir: str, max_per_trigger: int | None = None) -> DataFrame:
+def _source(spark: SparkSession, tables_dir: str, max_per_trigger: int | None = None,
+            max_files_per_trigger: int | None = None) -> DataFrame:
     use_utc(spark)
-    return read_topic(spark, stored_topic(tables_dir), streaming=True, max_per_trigger=max_per_trigger)
+    return read_topic(spark, stored_topic(tables_dir), streaming=True, max_per_trigger=max_per_trigger,
+                      max_files_per_trigger=max_files_per_trigger)
 
 
 def _run(query) -> None:
@@ -41,18 +43,29 @@ def _run(query) -> None:
 
 
 def consume_alarm_topic(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Every message of the topic with key and value decoded to text, stored with checkpointed progress."""
+    """Every message of the topic with key and value decoded to text, stored with checkpointed progress.
+
+    Running again with the same ``run_dir`` resumes after the stored progress;
+    a new ``run_dir`` (the default) is a reset that replays from the earliest
+    offset into a new sink and checkpoint.
+    """
     run_dir = run_dir or fresh_dir(spark, "consume")
     _run(B.consume_topic(_source(spark, tables_dir), f"{run_dir}/messages", f"{run_dir}/checkpoint"))
     return spark.read.parquet(f"{run_dir}/messages")
 
 
 def stream_ingest_topic(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
-                        max_per_trigger: int | None = None) -> DataFrame:
-    """The event table and quarantine kept up to date from the topic, exactly once across restarts."""
+                        max_per_trigger: int = 1_000_000, max_files_per_trigger: int = 100) -> DataFrame:
+    """The event table and quarantine kept up to date from the topic, exactly once across restarts.
+
+    Each micro-batch takes at most ``max_per_trigger`` messages from Kafka (or
+    ``max_files_per_trigger`` files from a file topic), so a backlog is worked
+    off in bounded steps.
+    """
     run_dir = run_dir or fresh_dir(spark, "stream-ingest")
-    _run(B.ingest_events(_source(spark, tables_dir, max_per_trigger), f"{run_dir}/events", f"{run_dir}/cp-events"))
-    _run(B.ingest_quarantine(_source(spark, tables_dir, max_per_trigger), f"{run_dir}/quarantine",
+    limits = (max_per_trigger, max_files_per_trigger)
+    _run(B.ingest_events(_source(spark, tables_dir, *limits), f"{run_dir}/events", f"{run_dir}/cp-events"))
+    _run(B.ingest_quarantine(_source(spark, tables_dir, *limits), f"{run_dir}/quarantine",
                              f"{run_dir}/cp-quarantine"))
     return spark.read.parquet(f"{run_dir}/events").select("topic", "partition", "offset", *EVENT_FIELDS)
 

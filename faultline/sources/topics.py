@@ -93,11 +93,14 @@ def write_topic_stream(df: DataFrame, transport: Transport, checkpoint: str, top
 
 
 def read_topic(spark: SparkSession, transport: Transport, topics: list[str] | None = None,
-               streaming: bool = True, max_per_trigger: int | None = None) -> DataFrame:
+               streaming: bool = True, max_per_trigger: int | None = None,
+               max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages in the Kafka source layout, from the earliest offset when no progress is stored.
 
     For Kafka, authorization errors fail the query, while lost or expired
-    offsets are logged and skipped (``failOnDataLoss`` false).
+    offsets are logged and skipped (``failOnDataLoss`` false), and
+    ``max_per_trigger`` caps the messages of one micro-batch. File topics cap
+    a micro-batch by ``max_files_per_trigger`` files instead.
     """
     if transport.is_kafka:
         reader = spark.readStream if streaming else spark.read
@@ -110,8 +113,8 @@ def read_topic(spark: SparkSession, transport: Transport, topics: list[str] | No
         return reader.load().select(*S.MESSAGE_SCHEMA.fieldNames())
     if streaming:
         reader = spark.readStream.schema(_file_schema(spark, transport)).options(**transport.options)
-        if max_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         df = reader.format(transport.format).load(transport.path)
     else:
         df = spark.read.options(**transport.options).format(transport.format).load(transport.path)
