@@ -149,19 +149,18 @@ def flapping_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alarm_state_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The current state of every alarm problem, merged delivery by delivery into a stored table.
+    """The current state of every alarm problem, merged into a stored state table.
 
-    Each alarm feed's table is one delivery. Every delivery is merged into the
-    state table by (feed, event_id): new problems are inserted, known ones
-    updated, and rows already seen are not counted again, so replaying a
-    delivery leaves the table unchanged. The stream job uses the same merge.
+    The stored alarm feeds form one delivery, merged into the state table by
+    (feed, event_id): new problems are inserted, known ones updated, and rows
+    already seen are not counted again, so replaying a delivery leaves the
+    table unchanged. Later deliveries and the stream job use the same merge.
     """
     from faultline.streaming.upsert import merge_batch, read_state
     z, t = _alarms(spark, tables_dir)
     out_dir = out_dir or fresh_dir(spark, "alarm-state")
-    deliveries = [L.state_facts(z, S.ZABBIX), L.state_facts(t, S.TCI)]
-    for number, facts in enumerate(deliveries):
-        merge_batch(spark, facts, number, f"{out_dir}/state", f"{out_dir}/seen")
+    delivery = L.state_facts(z, S.ZABBIX).unionByName(L.state_facts(t, S.TCI))
+    merge_batch(spark, delivery, 0, f"{out_dir}/state", f"{out_dir}/seen")
     return read_state(spark, f"{out_dir}/state").select(*L.STATE_COLUMNS)
 
 
