@@ -146,13 +146,18 @@ def parse_feed_messages(messages: DataFrame, feed: str, keep: tuple[str, ...] =
     return keep_where(routed, F.col("feed") == F.lit(feed), [*keep, corrupt.alias("corrupt"), *typed])
 
 
-def _unified_from_record() -> list[Column]:
+EVENT_NAMES = tuple(n for n, _ in S.EVENT_COLUMNS)
+
+
+def _unified_from_record(columns: tuple[str, ...] = EVENT_NAMES) -> list[Column]:
     # Only valid messages keep these columns, and their values fit by then.
     kinds = {feed: dict(S.FEED_FIELDS[feed]) for feed in S.FEEDS}
     per_feed = {feed: unified_columns(feed, lambda n, f=feed: J.cast_to(F.col(_m(n)), kinds[f][n]))
                 for feed in S.FEEDS}
     out = []
     for name, dtype in S.EVENT_COLUMNS:
+        if name not in columns:
+            continue
         if name == "feed":
             out.append(F.col("feed"))
             continue
@@ -164,17 +169,20 @@ def _unified_from_record() -> list[Column]:
     return out
 
 
-def classify_messages(messages: DataFrame, extra_fields: tuple[str, ...] = ()) -> DataFrame:
+def classify_messages(messages: DataFrame, extra_fields: tuple[str, ...] = (),
+                      event_columns: tuple[str, ...] = EVENT_NAMES) -> DataFrame:
     """Every message with its routing, validation and, as the struct ``event``, its unified columns.
 
-    ``extra_fields`` names wire fields to keep as text columns as well (null
-    for messages of feeds without them).
+    ``event_columns`` limits the struct to the unified columns a job needs, so
+    unused ones (time parsing, tag maps) are never computed. ``extra_fields``
+    names wire fields to keep as text columns as well (null for messages of
+    feeds without them).
     """
     checked = with_validation(with_route(messages))
     extras = [F.try_variant_get(F.col(_m(n)), "$", "string").alias(n) for n in extra_fields]
+    event = F.struct(*_unified_from_record(tuple(event_columns)))
     return checked.select(*messages.columns, F.col("feed").alias("route_feed"), "reason", "violations",
-                          "valid", F.when(F.col("valid"), F.struct(*_unified_from_record())).alias("event"),
-                          *extras)
+                          "valid", F.when(F.col("valid"), event).alias("event"), *extras)
 
 
 def probe_events_from_messages(messages: DataFrame, keep: tuple[str, ...] = COORDINATES) -> DataFrame:
@@ -196,11 +204,12 @@ def keep_where(df: DataFrame, condition, columns) -> DataFrame:
     return df.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
 
 
-def events_from_messages(messages: DataFrame, keep: tuple[str, ...] = COORDINATES) -> DataFrame:
-    """Valid messages as unified events, with the message columns in ``keep``."""
-    classified = classify_messages(messages)
-    return keep_where(classified, F.col("valid"),
-                      [*keep, *[F.col(f"event.{n}").alias(n) for n, _ in S.EVENT_COLUMNS]])
+def events_from_messages(messages: DataFrame, keep: tuple[str, ...] = COORDINATES,
+                         columns: tuple[str, ...] = EVENT_NAMES) -> DataFrame:
+    """Valid messages as unified events (the unified ``columns``), with the message columns in ``keep``."""
+    columns = tuple(n for n in EVENT_NAMES if n in columns)
+    classified = classify_messages(messages, event_columns=columns)
+    return keep_where(classified, F.col("valid"), [*keep, *[F.col(f"event.{n}").alias(n) for n in columns]])
 
 
 def quarantine(messages: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def fault_signal_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     aggregate before the shuffle, so hot sites cost no more than others.
     """
     use_utc(spark)
-    events = events_from_messages(read_messages(spark, tables_dir), keep=())
+    needed = ("feed", "site", "trigger_name", "zabbix_action", "metrictype", "value")
+    events = events_from_messages(read_messages(spark, tables_dir), keep=(), columns=needed)
     return count_signals(match_rules(events, keep=("feed", "site")))
 
 
