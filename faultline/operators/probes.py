@@ -39,7 +39,7 @@ def outages(samples: DataFrame) -> DataFrame:
 
     Each down time is labelled with the latest up time before it; all down
     times sharing that label form one run. The neighbour search is bucketed by
-    day, so a busy path does not end up in a single task.
+    hour, so a busy path does not end up in a single task.
     """
     points = nearest_marked(path_points(samples), PATH, "t", {"up": ~F.col("down")})
     return (points.where("down")

@@ -7,6 +7,8 @@ into buckets: a window over (key, bucket) finds neighbours inside the bucket,
 and a small per-bucket summary, carried forward and backward across the key's
 buckets, supplies neighbours from other buckets. Every task then holds at most
 one bucket of one key, and the summary holds one row per (key, bucket).
+Buckets are an hour wide by default, so even a site or path holding a large
+share of all rows is spread over as many tasks as its data has hours.
 """
 
 from __future__ import annotations
@@ -14,10 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.functions.times import MICROS_PER_DAY
+from faultline.functions.times import MICROS_PER_HOUR
 from faultline.session import shared_dir
 
-DEFAULT_BUCKET_MICROS = MICROS_PER_DAY
+# One hour of one key per task; the summary carried across buckets has one row per key and hour.
+DEFAULT_BUCKET_MICROS = MICROS_PER_HOUR
 
 
 def _bucket(us: Column, bucket_micros: int) -> Column:
