@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from faultline import schemas as S
 from faultline.functions.times import MICROS_PER_SECOND
 from faultline.operators.graph import connected_components
-from faultline.operators.sequences import sessionize
+from faultline.operators.sequences import running_totals, sessionize
 
 WINDOW = "15 minutes"
 
@@ -23,38 +23,57 @@ def windowed_counts(signals: DataFrame, window: str = WINDOW) -> DataFrame:
                     F.col("w.end").alias("window_end"), "signals"))
 
 
-def _bucket(ts, seconds: int):
-    return F.floor(F.unix_micros(ts) / F.lit(seconds * MICROS_PER_SECOND))
-
-
 def cross_feed(signals: DataFrame, tolerance_seconds: int = 300) -> DataFrame:
     """Each alarm signal with the probe-down signals at its site within the tolerance.
 
-    A range join done as an equi-join on (site, time bucket): probe signals are
-    first reduced to distinct (site, time, entity) with a count, each alarm
-    looks into its own bucket and the two neighbours, and the exact distance is
-    checked after the join. Identical alarm signals are joined once and
-    expanded back afterwards.
+    Computed without pairing alarms with probe signals, so a site with very
+    many probe downs costs no more than a quiet one:
+
+    - probe_downs is the number of probe signals up to ``t + tol`` minus those
+      before ``t - tol`` (running counts per site);
+    - first_down is the first probe signal at or after ``t - tol``;
+    - probe_paths counts paths with a probe signal in the window. Each path's
+      down times are merged into coverage intervals ``[first - tol, last + tol]``
+      (times closer than ``2 * tol`` merge), disjoint per path, so the count is
+      the intervals started by ``t`` minus those ended before ``t``.
+
+    All three are bucketed running computations per site. Identical alarm
+    signals are answered once and kept as repeated rows.
     """
+    tol_us = tolerance_seconds * MICROS_PER_SECOND
     located = signals.where(F.col("site").isNotNull() & F.col("event_time").isNotNull())
     alarm_cols = ["feed", "rule", "event_id", "entity", "site", "event_time"]
-    alarms = (located.where(F.col("feed").isin(*S.ALARM_FEEDS))
-              .groupBy(*alarm_cols).agg(F.count(F.lit(1)).alias("_repeat")))
+    alarms = located.where(F.col("feed").isin(*S.ALARM_FEEDS)).select(*alarm_cols)
     probes = (located.where(F.col("rule") == "probe_down")
-              .groupBy("site", F.col("event_time").alias("probe_time"), F.col("entity").alias("probe_entity"))
-              .agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_bucket", _bucket(F.col("probe_time"), tolerance_seconds)))
-    probing = alarms.withColumn("_bucket", F.explode(F.sequence(
-        _bucket(F.col("event_time"), tolerance_seconds) - 1, _bucket(F.col("event_time"), tolerance_seconds) + 1)))
-    tol = tolerance_seconds * MICROS_PER_SECOND
-    pairs = (probing.join(probes, ["site", "_bucket"])
-             .where(F.abs(F.unix_micros("probe_time") - F.unix_micros("event_time")) <= F.lit(tol)))
-    per_alarm = pairs.groupBy(*alarm_cols, "_repeat").agg(
-        F.sum("_n").alias("probe_downs"), F.count_distinct("probe_entity").alias("probe_paths"),
-        F.min("probe_time").alias("first_down"))
-    expanded = per_alarm.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_repeat").cast("int"))))
-    return expanded.select("feed", "rule", "event_id", "entity", "site", F.col("event_time").alias("alarm_time"),
-                           "probe_downs", "probe_paths", "first_down")
+              .groupBy("site", F.col("event_time").alias("t"), "entity").agg(F.count(F.lit(1)).alias("n")))
+    points = probes.groupBy("site", "t").agg(F.sum("n").alias("n"))
+
+    def shifted(col: str, micros: int):
+        return F.timestamp_micros(F.unix_micros(F.col(col)) + F.lit(micros))
+
+    queries = (alarms.select("site", F.col("event_time").alias("t")).distinct()
+               .withColumn("hi", shifted("t", tol_us)).withColumn("lo", shifted("t", -tol_us)))
+    paths = probes.where(F.col("entity").isNotNull()).select("site", "entity", "t").distinct()
+    spans = (sessionize(paths, ["site", "entity"], "t", 2 * tolerance_seconds, out_col="_span")
+             .groupBy("site", "entity", "_span").agg(F.min("t").alias("_first"), F.max("t").alias("_last")))
+    zero = F.lit(0).cast("bigint")
+    events = (points.select("site", "t", F.col("n").alias("points"), zero.alias("starts"), zero.alias("ends"))
+              .unionByName(spans.select("site", shifted("_first", -tol_us).alias("t"), zero.alias("points"),
+                                        F.lit(1).cast("bigint").alias("starts"), zero.alias("ends")))
+              .unionByName(spans.select("site", shifted("_last", tol_us).alias("t"), zero.alias("points"),
+                                        zero.alias("starts"), F.lit(1).cast("bigint").alias("ends"))))
+    answered = (running_totals(events, queries, ["site"], "t", {
+        "_upto_hi": ("total", "points", "hi", False), "_before_lo": ("total", "points", "lo", True),
+        "_started": ("total", "starts", "t", False), "_ended": ("total", "ends", "t", True),
+        "first_down": ("first", "points", "lo", False)})
+                .select(F.col("site").alias("_qsite"), F.col("t").alias("_qt"),
+                        (F.col("_upto_hi") - F.col("_before_lo")).alias("probe_downs"),
+                        (F.col("_started") - F.col("_ended")).alias("probe_paths"), "first_down")
+                .where(F.col("probe_downs") > 0))
+    joined = alarms.join(answered, (F.col("site") == F.col("_qsite")) & (F.col("event_time") == F.col("_qt")))
+    return joined.select("feed", "rule", "event_id", "entity", "site", F.col("event_time").alias("alarm_time"),
+                         F.col("probe_downs").cast("bigint").alias("probe_downs"),
+                         F.col("probe_paths").cast("bigint").alias("probe_paths"), "first_down")
 
 
 def incidents(signals: DataFrame, gap_seconds: int = 600) -> DataFrame:

@@ -96,3 +96,73 @@ def sessionize(points: DataFrame, keys: list[str], time_col: str, gap_seconds: f
     labelled = nearest_marked(starts, keys, time_col, {"_start": F.col("_starts")}, bucket_micros,
                               inclusive=True)
     return labelled.withColumnRenamed("_start_before", out_col).drop("_start_after", "_starts", "_prev_before")
+
+
+def running_totals(events: DataFrame, queries: DataFrame, keys: list[str], time_col: str,
+                   asks: dict[str, tuple[str, str, str, bool]],
+                   bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+    """Answer several questions about the key's events around each query's time, in one pass.
+
+    ``events`` has ``keys``, ``time_col`` and numeric weight columns. ``asks``
+    maps an output column to (kind, weight column, query time column, strict):
+
+    - kind "total": the summed weight of events at or before the query time
+      (strictly before when ``strict``);
+    - kind "first": the time of the first event with positive weight at or
+      after the query time (strictly after when ``strict``).
+
+    Events and all questions are put in one time order per key and scanned
+    inside (key, bucket) windows; what lies in the key's other buckets is
+    carried in from a one-row-per-bucket summary. ``queries`` keeps its
+    columns and gains one column per ask.
+    """
+    us, b, order, qid, ask = "__rt_us", "__rt_bucket", "__rt_order", "__rt_qid", "__rt_ask"
+    weights = sorted({w for _, w, _, _ in asks.values()})
+    shared_dir(queries.sparkSession)
+    q = queries.withColumn(qid, F.monotonically_increasing_id()).checkpoint()
+    ev = events.select(*keys, F.unix_micros(F.col(time_col)).alias(us), F.lit(0).alias(order),
+                       F.lit(None).cast("bigint").alias(qid), F.lit(None).cast("string").alias(ask),
+                       *[F.col(w).cast("bigint").alias(w) for w in weights])
+
+    def position(kind: str, strict: bool) -> int:
+        # Where a question sits among events at its own time.
+        if kind == "total":
+            return -1 if strict else 1
+        return 1 if strict else -1
+
+    questions = [q.select(*keys, F.unix_micros(F.col(tcol)).alias(us), F.lit(position(kind, strict)).alias(order),
+                          F.col(qid), F.lit(name).alias(ask), *[F.lit(0).cast("bigint").alias(w) for w in weights])
+                 for name, (kind, _, tcol, strict) in asks.items()]
+    rows = ev
+    for part in questions:
+        rows = rows.unionByName(part)
+    rows = rows.withColumn(b, _bucket(F.col(us), bucket_micros))
+    w_in = Window.partitionBy(*keys, b).orderBy(us, order)
+    upto = w_in.rowsBetween(Window.unboundedPreceding, 0)
+    onward = w_in.rowsBetween(0, Window.unboundedFollowing)
+    running = rows.select(*keys, b, qid, ask,
+                          *[F.sum(w).over(upto).alias(f"__rt_in_{w}") for w in weights],
+                          *[F.min(F.when(F.col(w) > 0, F.col(us))).over(onward).alias(f"__rt_next_{w}") for w in weights])
+    totals = rows.groupBy(*keys, b).agg(*[F.sum(w).alias(f"__rt_tot_{w}") for w in weights],
+                                        *[F.min(F.when(F.col(w) > 0, F.col(us))).alias(f"__rt_min_{w}") for w in weights])
+    before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*keys).orderBy(b).rowsBetween(1, Window.unboundedFollowing)
+    carried = totals.select(*keys, b,
+                            *[F.coalesce(F.sum(f"__rt_tot_{w}").over(before), F.lit(0)).alias(f"__rt_c_{w}")
+                              for w in weights],
+                            *[F.min(f"__rt_min_{w}").over(after).alias(f"__rt_later_{w}") for w in weights])
+    answers = running.where(F.col(qid).isNotNull()).join(carried, [*keys, b], "left")
+    value = None
+    for name, (kind, w, _, _) in asks.items():
+        if kind == "total":
+            v = F.col(f"__rt_in_{w}") + F.coalesce(F.col(f"__rt_c_{w}"), F.lit(0))
+        else:
+            v = F.coalesce(F.col(f"__rt_next_{w}"), F.col(f"__rt_later_{w}"))
+        value = F.when(F.col(ask) == name, v) if value is None else value.when(F.col(ask) == name, v)
+    per_query = (answers.select(qid, ask, value.alias("__rt_v"))
+                 .groupBy(qid).agg(*[F.max(F.when(F.col(ask) == name, F.col("__rt_v"))).alias(name) for name in asks]))
+    out = q.join(per_query, qid).drop(qid)
+    for name, (kind, _, _, _) in asks.items():
+        if kind == "first":
+            out = out.withColumn(name, F.timestamp_micros(F.col(name)))
+    return out

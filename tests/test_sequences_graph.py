@@ -126,3 +126,35 @@ def test_fault_clusters_link_through_chains(spark):
     got = {(r.feed, r.entity): (r.component, r.component_size) for r in fault_clusters(df).collect()}
     assert got == {("zabbix", "a"): ("tci:b", 3), ("tci", "b"): ("tci:b", 3), ("zabbix", "c"): ("tci:b", 3),
                    ("zabbix", "d"): ("zabbix:d", 1)}
+
+
+def test_cross_feed_matches_pairwise_counts(spark):
+    from faultline.operators.correlation import cross_feed
+    rng = random.Random(5)
+    rows = []
+    for i in range(300):
+        t = T0 + dt.timedelta(seconds=rng.randrange(0, 2 * 3600))
+        rows.append(("nqa", "probe_down", rng.choice(["s1", "s2"]), rng.choice(["p1", "p2", "p3", None]), None, t))
+    for i in range(120):
+        t = T0 + dt.timedelta(seconds=rng.randrange(0, 2 * 3600))
+        rows.append(("zabbix", "icmp_unavailable", rng.choice(["s1", "s2", "s3"]), f"h{i % 7}", i, t))
+    # Exact-boundary partners and a repeated alarm.
+    edge = T0 + dt.timedelta(hours=3)
+    rows += [("tci", "compute_agent", "s1", "h", 999, edge), ("tci", "compute_agent", "s1", "h", 999, edge),
+             ("nqa", "probe_down", "s1", "p9", None, edge + dt.timedelta(seconds=300)),
+             ("nqa", "probe_down", "s1", "p8", None, edge - dt.timedelta(seconds=300)),
+             ("nqa", "probe_down", "s1", "p7", None, edge + dt.timedelta(seconds=301))]
+    df = spark.createDataFrame(rows, "feed string, rule string, site string, entity string, event_id long, "
+                                     "event_time timestamp")
+    got = sorted((r.feed, r.event_id, r.site, r.alarm_time, r.probe_downs, r.probe_paths, r.first_down)
+                 for r in cross_feed(df).collect())
+    probes = [r for r in rows if r[1] == "probe_down"]
+    expected = []
+    for feed, _, site, _, event_id, t in rows:
+        if feed == "nqa":
+            continue
+        near = [p for p in probes if p[2] == site and abs((p[5] - t).total_seconds()) <= 300]
+        if near:
+            expected.append((feed, event_id, site, t, len(near), len({p[3] for p in near if p[3] is not None}),
+                             min(p[5] for p in near)))
+    assert got == sorted(expected)
