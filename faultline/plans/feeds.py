@@ -35,6 +35,14 @@ def unify_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _unify(*_feeds(spark, tables_dir))
 
 
+def store_unified_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the unified event table partitioned by feed and UTC event date; returns it as stored."""
+    out_dir = out_dir or fresh_dir(spark, "events")
+    events = unify_events(spark, tables_dir).withColumn("event_date", utc_day(F.col("event_time")))
+    events.write.mode("overwrite").partitionBy("feed", "event_date").parquet(out_dir)
+    return spark.read.parquet(out_dir).select(*[n for n, _ in S.EVENT_COLUMNS])
+
+
 def normalize_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feed row's raw time text, its UTC event time and ISO rendering."""
     z, t, n = _feeds(spark, tables_dir)

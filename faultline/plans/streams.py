@@ -71,9 +71,10 @@ def stream_ingest_topic(spark: SparkSession, tables_dir: str, run_dir: str | Non
 
 
 def stream_fault_signals(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Fault signals appended to a signal table as messages arrive."""
+    """Fault signals appended to a signal table as messages arrive; unreadable or invalid ones are quarantined."""
     run_dir = run_dir or fresh_dir(spark, "stream-signals")
     _run(B.fault_signals(_source(spark, tables_dir), f"{run_dir}/signals", f"{run_dir}/checkpoint"))
+    _run(B.ingest_quarantine(_source(spark, tables_dir), f"{run_dir}/quarantine", f"{run_dir}/cp-quarantine"))
     return spark.read.parquet(f"{run_dir}/signals")
 
 

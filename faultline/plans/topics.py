@@ -46,9 +46,15 @@ def parse_nqa_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.parse_feed_messages(_messages(spark, tables_dir), S.NQA)
 
 
-def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages that cannot be routed or fail validation, unchanged, with their reasons."""
-    return M.quarantine(_messages(spark, tables_dir))
+def quarantine_bad_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Messages that cannot be routed or fail validation, unchanged, with their reasons.
+
+    The quarantine is stored under ``out_dir`` (a fresh folder in the shared folder by default) and
+    returned as stored.
+    """
+    out_dir = out_dir or fresh_dir(spark, "quarantine")
+    M.quarantine(_messages(spark, tables_dir)).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def write_ingest(classified: DataFrame, events_path: str, quarantine_path: str) -> None:

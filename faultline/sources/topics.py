@@ -112,7 +112,9 @@ def read_topic(spark: SparkSession, transport: Transport, topics: list[str] | No
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
         return reader.load().select(*S.MESSAGE_SCHEMA.fieldNames())
     if streaming:
-        reader = spark.readStream.schema(_file_schema(spark, transport)).options(**transport.options)
+        # Files that cannot be read are logged and skipped rather than stopping the stream.
+        reader = (spark.readStream.schema(_file_schema(spark, transport)).options(**transport.options)
+                  .option("ignoreCorruptFiles", "true"))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         df = reader.format(transport.format).load(transport.path)

@@ -14,7 +14,7 @@ from tests.compare import diff, duck_rows, multiset, spark_rows
 SQL_DIR = Path(__file__).resolve().parent.parent / "faultline" / "plans" / "sql"
 JOBS = {**{n: getattr(feeds, n) for n in dir(feeds) if not n.startswith("_")},
         **{n: getattr(topics, n) for n in dir(topics) if not n.startswith("_")},
-        "fault_signal_counts": signals.fault_signal_counts}
+        "fault_signal_counts": signals.fault_signal_counts, "unify_events": feeds.store_unified_events}
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
