@@ -51,7 +51,9 @@ def with_route(messages: DataFrame) -> DataFrame:
     df = df.withColumn("_keys", F.json_object_keys("_text")).withColumn("_record", F.try_parse_json("_text"))
     keys = F.col("_keys")
     repeated = keys.isNotNull() & (F.size(keys) > F.size(F.array_distinct(keys)))
-    readable = F.col("_record").isNotNull() & keys.isNotNull() & ~repeated
+    # The parser stops after the first complete value; text after the closing brace is not one object.
+    one_object = F.rtrim(F.col("_text"), F.lit(" \t\n\r")).endswith("}")
+    readable = F.col("_record").isNotNull() & keys.isNotNull() & ~repeated & F.coalesce(one_object, F.lit(False))
     feed = F.when(~readable, F.lit(UNKNOWN))
     for name, marker in ROUTE_MARKERS:
         feed = feed.when(F.array_contains(keys, marker), F.lit(name))

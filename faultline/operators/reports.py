@@ -131,9 +131,13 @@ def field_profile(df: DataFrame, table_name: str, skip: tuple[str, ...] = ("even
         [], [f.name for f in cols], "column_name", "cell")
     per_value = long.groupBy("column_name", "cell").agg(F.count(F.lit(1)).alias("n"))
     is_text = F.col("column_name").isin(*text_cols) if text_cols else F.lit(False)
-    return per_value.groupBy("column_name").agg(
+    profile = per_value.groupBy("column_name").agg(
         F.sum("n").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("cell").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
         F.coalesce(F.sum(F.when(is_text & (F.col("cell") == ""), F.col("n"))), F.lit(0)).alias("empty"),
-        F.count("cell").alias("distinct_values"),
-    ).select(F.lit(table_name).alias("table_name"), "column_name", "rows", "nulls", "empty", "distinct_values")
+        F.count("cell").alias("distinct_values"))
+    # Every column gets a row, with zeros when the table is empty.
+    names = df.sparkSession.createDataFrame([(f.name,) for f in cols], "column_name string")
+    return names.join(profile, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows", "nulls", "empty", "distinct_values")])

@@ -120,3 +120,18 @@ def test_flat_contract(spark):
     rows = M.check_contract(_messages(spark, values), contract).orderBy("offset").collect()
     assert [r.violations for r in rows] == [[], [], [], ["type:myField1"], ["type:myField1"], ["type:myField1"], [],
                                             ["extra:other"], ["not_json_object"], ["not_json_object"]]
+
+
+def test_text_after_the_object_is_not_one_object(spark):
+    # Made-up message values for the test.
+    values = [b'{"metrictype": "x"} extra', b'{"metrictype": "x"}\n  ', b'{"metrictype": "x"} {"a": 1}']
+    rows = M.route_messages(_messages(spark, values)).orderBy("offset").collect()
+    assert [(r.feed, r.reason) for r in rows] == [("unknown", "not_json_object"), ("nqa", None),
+                                                  ("nqa", None)]
+
+
+def test_profile_of_empty_table(spark):
+    from faultline.operators.reports import field_profile
+    empty = spark.createDataFrame([], "a string, b long")
+    rows = sorted(tuple(r) for r in field_profile(empty, "t").collect())
+    assert rows == [("t", "a", 0, 0, 0, 0), ("t", "b", 0, 0, 0, 0)]
