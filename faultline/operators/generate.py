@@ -207,8 +207,14 @@ def record_json(spec: FeedSpec, seed: int, row_id: Column, now_us: int) -> Colum
 
 
 def now_micros() -> int:
-    """The run's start, fixed once on the driver so every task uses the same bound."""
-    return int(time.time() * 1_000_000)
+    """The run's start, rounded down to the UTC day, fixed once on the driver.
+
+    Every task uses the same bound, and jobs started on the same day (the file
+    generator and the generated stream, say) make identical records.
+    """
+    day = 86_400 * 1_000_000
+    now = int(time.time() * 1_000_000)
+    return now - now % day
 
 
 def expand(spark: SparkSession, spec: FeedSpec, amount: int | None = None, num_partitions: int | None = None) -> DataFrame:
