@@ -68,3 +68,25 @@ def test_pool_draws_are_even_and_independent(spark, sf001):
             .groupBy("row_id").agg(F.count_distinct("feed").alias("feeds"), F.count_distinct("value").alias("values"))
             .where("feeds > 1").agg(F.avg((F.col("values") > 1).cast("double"))).first()[0])
     assert same is None or same > 0.3
+
+
+def test_generated_stream_continues_ids_and_matches_batch(spark, scratch):
+    from faultline.sources.topics import Transport
+    from faultline.streaming import generated as GS
+    specs_df = spark.createDataFrame(
+        [("f", '{"k": "x", "t": 0}', '{"k": ["a", "b"], "t": "RAND_TIME_MILLI"}', 40, None, None),
+         ("g", '{"k": "x"}', '{"k": ["c", {"o": 1}]}', 10, dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 3))],
+        "feed string, template string, field_spec string, amount long, period_start timestamp, period_end timestamp")
+    specs = G.load_specs(spark, specs_df)
+    transport = Transport("parquet", f"{scratch}/topics")
+    for _ in range(3):  # three starts of the same stream, one micro-batch each
+        records = GS.generated_stream(spark, specs, 7, 15, NOW_US)
+        GS.publish_generated(records, transport, f"{scratch}/cp", "generated").awaitTermination()
+    got = {(r.key.decode(), r.value.decode()) for r in spark.read.parquet(transport.path).collect()}
+    assert len(got) == 2 * 45
+    batch = {}
+    for s in specs:
+        s45 = G.FeedSpec(s.feed, s.fields, s.pools, s.tokens, 45, s.period, s.epoch_unit)
+        for r in G.generate_feed(spark, s45, 7, NOW_US).collect():
+            batch[f"{r.feed}:{r.record_id}"] = r.record
+    assert {k: v for k, v in got} == batch
