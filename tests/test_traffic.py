@@ -40,3 +40,24 @@ def test_hot_keys_and_audit(spark):
     assert audit == {b"a": (2, 2, 0, 1), b"b": (2, 3, 0, 0), None: (1, 0, 1, 0), b"\xff": (1, 1, 0, 0)}
     dedup = {(r.key, r.value): (r.offset, r.copies) for r in TR.dedupe_redelivered(msgs).collect()}
     assert dedup[(b"a", b"1")] == (0, 2) and dedup[(None, None)] == (3, 1)
+
+
+def test_file_topic_layout_and_key_placement(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from faultline.sources.topics import Transport, read_topic, write_topic
+    msgs = spark.createDataFrame([(f"k{i % 5}", f'{{"n": {i}}}') for i in range(50)] + [(None, "{}")],
+                                 "key string, value string")
+    transport = Transport("parquet", f"{scratch}/topics", partitions=4)
+    write_topic(msgs, transport, "t1")
+    back = read_topic(spark, transport, ["t1"], streaming=False)
+    assert back.columns == [f.name for f in S.MESSAGE_SCHEMA.fields]
+    assert back.count() == 51
+    placement = {}
+    for r in back.collect():
+        placement.setdefault(r.key, set()).add(r.partition)
+    assert all(len(p) == 1 for p in placement.values())
+    with pytest.raises(AnalysisException, match="(?i)kafka"):
+        read_topic(spark, Transport("kafka", options={"kafka.bootstrap.servers": "broker.invalid:9092"}),
+                   ["t1"], streaming=False)
