@@ -8,12 +8,11 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from faultline.plans import feeds, signals, topics
+from faultline.plans import feeds, generation, signals, streams, topics
 from tests.compare import diff, duck_rows, multiset, spark_rows
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "faultline" / "plans" / "sql"
-JOBS = {**{n: getattr(feeds, n) for n in dir(feeds) if not n.startswith("_")},
-        **{n: getattr(topics, n) for n in dir(topics) if not n.startswith("_")},
+JOBS = {**{n: getattr(m, n) for m in (feeds, topics, generation, streams) for n in dir(m) if not n.startswith("_")},
         "fault_signal_counts": signals.fault_signal_counts, "unify_events": feeds.store_unified_events}
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
