@@ -41,10 +41,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def with_route(messages: DataFrame) -> DataFrame:
-    """Adds the parsed record and its routing: ``feed`` and ``reason``.
+    """Adds each message's routing, ``feed`` and ``reason``, and its looked-up fields.
 
-    Internal columns ``_keys`` and ``_record`` hold the top-level member names
-    and the parsed value; later steps read them instead of parsing again.
+    The value is parsed once. Internal columns keep what later steps need so
+    they never parse again: ``_keys`` (the top-level member names), and for
+    every wire field of the message's feed ``_m_<field>`` (its value) and
+    ``_t_<field>`` (its JSON type).
     """
     text = utf8_text(F.col("value"))
     df = messages.withColumn("_text", text)
