@@ -158,3 +158,34 @@ def test_cross_feed_matches_pairwise_counts(spark):
             expected.append((feed, event_id, site, t, len(near), len({p[3] for p in near if p[3] is not None}),
                              min(p[5] for p in near)))
     assert got == sorted(expected)
+
+
+def test_fault_clusters_on_stored_feeds(spark, data_root):
+    import os
+
+    from faultline.plans import feeds
+    for scale in ("sf0.01", "odd"):
+        tables = os.path.join(data_root, scale)
+        signals = [r for r in feeds.match_fault_rules(spark, tables).collect()
+                   if r.feed in ("zabbix", "tci") and r.site is not None and r.entity is not None
+                   and r.event_time is not None]
+        nodes = sorted({f"{r.feed}:{r.entity}" for r in signals})
+        by_site = {}
+        for r in signals:
+            by_site.setdefault(r.site, []).append((r.event_time, f"{r.feed}:{r.entity}"))
+        edges = []
+        for points in by_site.values():
+            points.sort()
+            for i, (t, a) in enumerate(points):
+                for t2, b in points[i + 1:]:
+                    if (t2 - t).total_seconds() > 60:
+                        break
+                    if a != b:
+                        edges.append((a, b))
+        expected = _union_find(nodes, edges)
+        sizes = {}
+        for n, c in expected.items():
+            sizes[c] = sizes.get(c, 0) + 1
+        got = {f"{r.feed}:{r.entity}": (r.component, r.component_size)
+               for r in feeds.alarm_correlation_components(spark, tables).collect()}
+        assert got == {n: (c, sizes[c]) for n, c in expected.items()}
