@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from faultline import schemas as S
 from faultline.functions.times import MICROS_PER_SECOND
 from faultline.operators.graph import connected_components
-from faultline.operators.sequences import running_totals, sessionize
+from faultline.operators.sequences import nearest_marked, running_totals, sessionize
 
 WINDOW = "15 minutes"
 
@@ -53,15 +53,20 @@ def cross_feed(signals: DataFrame, tolerance_seconds: int = 300) -> DataFrame:
 
     queries = (alarms.select("site", F.col("event_time").alias("t")).distinct()
                .withColumn("hi", shifted("t", tol_us)).withColumn("lo", shifted("t", -tol_us)))
+    # A path's point opens a coverage interval when its previous point is more than 2 * tol
+    # earlier (or there is none), and closes one when its next point is more than 2 * tol later.
     paths = probes.where(F.col("entity").isNotNull()).select("site", "entity", "t").distinct()
-    spans = (sessionize(paths, ["site", "entity"], "t", 2 * tolerance_seconds, out_col="_span")
-             .groupBy("site", "entity", "_span").agg(F.min("t").alias("_first"), F.max("t").alias("_last")))
+    neighbours = nearest_marked(paths, ["site", "entity"], "t", {"_p": F.lit(True)})
+    gap = 2 * tol_us
+    opens = F.col("_p_before").isNull() | ((F.unix_micros("t") - F.unix_micros("_p_before")) > F.lit(gap))
+    closes = F.col("_p_after").isNull() | ((F.unix_micros("_p_after") - F.unix_micros("t")) > F.lit(gap))
     zero = F.lit(0).cast("bigint")
+    one = F.lit(1).cast("bigint")
     events = (points.select("site", "t", F.col("n").alias("points"), zero.alias("starts"), zero.alias("ends"))
-              .unionByName(spans.select("site", shifted("_first", -tol_us).alias("t"), zero.alias("points"),
-                                        F.lit(1).cast("bigint").alias("starts"), zero.alias("ends")))
-              .unionByName(spans.select("site", shifted("_last", tol_us).alias("t"), zero.alias("points"),
-                                        zero.alias("starts"), F.lit(1).cast("bigint").alias("ends"))))
+              .unionByName(neighbours.where(opens).select("site", shifted("t", -tol_us).alias("t"), zero.alias("points"),
+                                                          one.alias("starts"), zero.alias("ends")))
+              .unionByName(neighbours.where(closes).select("site", shifted("t", tol_us).alias("t"), zero.alias("points"),
+                                                           zero.alias("starts"), one.alias("ends"))))
     answered = (running_totals(events, queries, ["site"], "t", {
         "_upto_hi": ("total", "points", "hi", False), "_before_lo": ("total", "points", "lo", True),
         "_started": ("total", "starts", "t", False), "_ended": ("total", "ends", "t", True),

@@ -120,6 +120,8 @@ def running_totals(events: DataFrame, queries: DataFrame, keys: list[str], time_
     weights = sorted({w for _, w, _, _ in asks.values()})
     shared_dir(queries.sparkSession)
     q = queries.withColumn(qid, F.monotonically_increasing_id()).checkpoint()
+    # The events feed both the running window and the bucket summary; store them once.
+    events = events.checkpoint()
     ev = events.select(*keys, F.unix_micros(F.col(time_col)).alias(us), F.lit(0).alias(order),
                        F.lit(None).cast("bigint").alias(qid), F.lit(None).cast("string").alias(ask),
                        *[F.col(w).cast("bigint").alias(w) for w in weights])
