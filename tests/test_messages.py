@@ -135,3 +135,14 @@ def test_profile_of_empty_table(spark):
     empty = spark.createDataFrame([], "a string, b long")
     rows = sorted(tuple(r) for r in field_profile(empty, "t").collect())
     assert rows == [("t", "a", 0, 0, 0, 0), ("t", "b", 0, 0, 0, 0)]
+
+
+def test_nested_repeated_key_is_readable(spark):
+    # Made-up message values for the test.
+    values = [b'{"action_datetime": "2026-03-02T00:00:00Z", "event_tags": {"A": "1", "A": "2"}}',
+              b'{"action_datetime": "x", "action_datetime": "y"}']
+    msgs = _messages(spark, values)
+    assert [(r.feed, r.reason) for r in M.route_messages(msgs).orderBy("offset").collect()] == [
+        ("zabbix", None), ("unknown", "repeated_key")]
+    assert [r.tags for r in M.events_from_messages(msgs).collect()] == [{"A": "2"}]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys", "false") == "false"
