@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.operators.ordering import global_rank
-from faultline.operators.messages import utf8_text
+from faultline.operators.messages import _setting, utf8_text
 
 BINARY_FILE_COLUMNS = ("path", "modificationTime", "length", "content")
 
@@ -24,20 +24,21 @@ def read_binary_files(spark: SparkSession, path: str, glob: str = "*.json") -> D
 
 def _document(files: DataFrame) -> DataFrame:
     text = utf8_text(F.col("content"))
-    return files.select("path", text.alias("_text")).select(
-        "path", "_text", F.json_object_keys("_text").alias("_keys"), F.try_parse_json("_text").alias("_doc"))
-
-
-def _readable(doc: DataFrame) -> Column:
-    return F.col("_keys").isNotNull() & F.col("_doc").isNotNull()
+    docs = files.select("path", text.alias("_text")).select("path", "_text", F.json_object_keys("_text").alias("_keys"))
+    # Keys repeated inside records keep their last value; repeated top-level names are checked below.
+    with _setting(files.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        docs = docs.withColumn("_doc", F.try_parse_json("_text"))
+    repeated = F.size("_keys") > F.size(F.array_distinct("_keys"))
+    one_object = F.coalesce(F.rtrim(F.col("_text"), F.lit(" \t\n\r")).endswith("}"), F.lit(False))
+    reason = (F.when(F.col("_text").isNull(), F.lit("invalid_utf8"))
+              .when(F.col("_keys").isNull() | F.col("_doc").isNull() | ~one_object, F.lit("not_json_object"))
+              .when(repeated, F.lit("repeated_key")))
+    return docs.withColumn("_reason", reason)
 
 
 def unreadable_files(files: DataFrame) -> DataFrame:
-    """Files that are not UTF-8 text holding one JSON object, with the reason."""
-    doc = _document(files)
-    reason = (F.when(F.col("_text").isNull(), F.lit("invalid_utf8"))
-              .otherwise(F.lit("not_json_object")))
-    return doc.where(~_readable(doc)).select("path", reason.alias("reason"))
+    """Files that are not UTF-8 text holding one JSON object with distinct top-level names, with the reason."""
+    return _document(files).where(F.col("_reason").isNotNull()).select("path", F.col("_reason").alias("reason"))
 
 
 def read_envelopes(files: DataFrame) -> DataFrame:
@@ -47,14 +48,15 @@ def read_envelopes(files: DataFrame) -> DataFrame:
     reader, which copies nested values verbatim in compact form; elements that
     are not objects or arrays are rendered from the parsed value.
     """
-    doc = _document(files).where(F.col("_keys").isNotNull() & F.col("_doc").isNotNull())
+    doc = _document(files).where(F.col("_reason").isNull())
     members = doc.select("path", F.posexplode(F.from_json("_text", "map<string,string>")).alias("_m", "envelope_key", "_raw"))
     arrays = members.where(F.col("_raw").startswith("["))
-    elements = arrays.select(
-        "path", "envelope_key",
-        F.posexplode(F.arrays_zip(F.from_json("_raw", "array<string>").alias("text"),
-                                  F.try_variant_get(F.try_parse_json("_raw"), "$", "array<variant>").alias("parsed")))
-        .alias("position", "_e"))
+    with _setting(files.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        elements = arrays.select(
+            "path", "envelope_key",
+            F.posexplode(F.arrays_zip(F.from_json("_raw", "array<string>").alias("text"),
+                                      F.try_variant_get(F.try_parse_json("_raw"), "$", "array<variant>").alias("parsed")))
+            .alias("position", "_e"))
     text = F.col("_e.text")
     structured = F.coalesce(text.startswith("{") | text.startswith("["), F.lit(False))
     record = F.when(structured, text).otherwise(F.to_json(F.col("_e.parsed")))

@@ -151,3 +151,15 @@ def test_wildcard_fill_and_epoch_seconds(spark):
     assert {x["name"] for x in a} == {"%Unavailable%"} and {x["name"] for x in b} == {"host-1 Unavailablehost-1 "}
     lo = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc).timestamp()
     assert all(lo <= x["t"] < lo + 86400 for x in b)
+
+
+def test_envelope_with_repeated_names_is_reported(spark):
+    # Made-up envelope documents for the test.
+    docs = [("a", b'{"x_generated": [{"a": 1}], "x_generated": [{"a": 2}]}'),
+            ("b", b'{"x_generated": [{"a": 1, "a": 2}]} trailing'), ("c", b'{"x_generated": [{"t": {"k": 1, "k": 2}}]}')]
+    files = spark.createDataFrame([(p, dt.datetime(2026, 1, 1), len(c), c) for p, c in docs],
+                                  "path string, modificationTime timestamp, length long, content binary")
+    assert sorted((r.path, r.reason) for r in E.unreadable_files(files).collect()) == [
+        ("a", "repeated_key"), ("b", "not_json_object")]
+    rows = E.read_envelopes(files).collect()
+    assert [(r.path, json.loads(r.record)) for r in rows] == [("c", {"t": {"k": 2}})]
