@@ -7,14 +7,13 @@ so a whole topic is handled in a single projection with no shuffle.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline import schemas as S
 from faultline.functions import jsonvalues as J
 from faultline.operators.events import unified_columns
+from faultline.session import temporary_setting
 
 UNKNOWN = "unknown"
 COORDINATES = ("topic", "partition", "offset")
@@ -30,20 +29,6 @@ NOT_JSON_OBJECT = "not_json_object"
 NO_FEED_FIELDS = "no_feed_fields"
 
 
-@contextmanager
-def _setting(spark, key: str, value: str):
-    """Build expressions under a session setting; the setting is fixed into them when they are resolved."""
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-
-
 def utf8_text(data: Column) -> Column:
     """Bytes as UTF-8 text; null for null or for bytes that are not valid UTF-8."""
     return F.try_validate_utf8(data.cast("string"))
@@ -69,7 +54,7 @@ def with_route(messages: DataFrame) -> DataFrame:
     df = df.withColumn("_keys", F.json_object_keys("_text"))
     # Repeated top-level keys are caught from the key list; a key repeated inside a nested object
     # does not make the message unreadable, and its last value counts.
-    with _setting(messages.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+    with temporary_setting(messages.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
         df = df.withColumn("_record", F.try_parse_json("_text"))
     keys = F.col("_keys")
     repeated = keys.isNotNull() & (F.size(keys) > F.size(F.array_distinct(keys)))

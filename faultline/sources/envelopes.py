@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.operators.ordering import global_rank
-from faultline.operators.messages import _setting, utf8_text
+from faultline.operators.messages import utf8_text
+from faultline.session import temporary_setting
 
 BINARY_FILE_COLUMNS = ("path", "modificationTime", "length", "content")
 
@@ -26,7 +27,7 @@ def _document(files: DataFrame) -> DataFrame:
     text = utf8_text(F.col("content"))
     docs = files.select("path", text.alias("_text")).select("path", "_text", F.json_object_keys("_text").alias("_keys"))
     # Keys repeated inside records keep their last value; repeated top-level names are checked below.
-    with _setting(files.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+    with temporary_setting(files.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
         docs = docs.withColumn("_doc", F.try_parse_json("_text"))
     repeated = F.size("_keys") > F.size(F.array_distinct("_keys"))
     one_object = F.coalesce(F.rtrim(F.col("_text"), F.lit(" \t\n\r")).endswith("}"), F.lit(False))
@@ -51,7 +52,7 @@ def read_envelopes(files: DataFrame) -> DataFrame:
     doc = _document(files).where(F.col("_reason").isNull())
     members = doc.select("path", F.posexplode(F.from_json("_text", "map<string,string>")).alias("_m", "envelope_key", "_raw"))
     arrays = members.where(F.col("_raw").startswith("["))
-    with _setting(files.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+    with temporary_setting(files.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
         elements = arrays.select(
             "path", "envelope_key",
             F.posexplode(F.arrays_zip(F.from_json("_raw", "array<string>").alias("text"),
