@@ -66,9 +66,14 @@ def merge_batch(spark: SparkSession, facts: DataFrame, batch_id: int, state_root
     """Merge one batch of facts into state version ``batch_id`` (replaces any earlier attempt)."""
     # The delivery is read by several steps of the merge; keep it for the duration.
     facts = facts.persist()
-    seen = _read_seen(spark, seen_root, batch_id)
-    relevant_seen = seen.join(facts.select("feed", "event_id").distinct(), ["feed", "event_id"], "left_semi")
-    new_state, new_rows = L.merge_state(read_state(spark, state_root, batch_id), relevant_seen, facts)
+    if not [v for v in _committed_versions(spark, state_root, "v=") if v < batch_id]:
+        # The first delivery: its own state, and all its rows are new.
+        new_state = L.state_from_facts(facts)
+        new_rows = facts.select("feed", "event_id", "row_hash").distinct()
+    else:
+        seen = _read_seen(spark, seen_root, batch_id)
+        relevant_seen = seen.join(facts.select("feed", "event_id").distinct(), ["feed", "event_id"], "left_semi")
+        new_state, new_rows = L.merge_state(read_state(spark, state_root, batch_id), relevant_seen, facts)
     new_rows.write.mode("overwrite").parquet(f"{seen_root}/batch={batch_id}")
     new_state.write.mode("overwrite").parquet(f"{state_root}/v={batch_id}")
     facts.unpersist()
