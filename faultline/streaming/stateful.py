@@ -11,9 +11,11 @@ settled and no longer kept.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +34,12 @@ OUTAGE_OUT = ("tenantId string, vrf string, source_ip string, destination_ip str
 OUTAGE_STATE = ("settled long, anchor_down boolean, anchor_start long, anchor_count long, pending string, "
                 "emitted string, seq long")
 
+# The state functions below run in Python workers. Shipping this module's code with them (rather
+# than a reference to it) lets them run on executors where the library is not installed; they use
+# only this module, pandas and the standard library.
+_PATH_FIELDS = tuple(S.PROBE_PATH)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _micros(series: pd.Series) -> list:
     """Timestamps as epoch microseconds (None for missing)."""
@@ -156,9 +164,9 @@ def _outage_step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterat
     state.update((settled, a_down, a_start, a_count, ",".join(f"{t}:{int(d)}" for t, d in points),
                   ";".join(f"{s}={sig}" for s, sig in keep.items()), seq))
     if rows:
-        path = dict(zip(S.PROBE_PATH, key))
+        path = dict(zip(_PATH_FIELDS, key))
         yield pd.DataFrame({
-            **{c: [path[c]] * len(rows) for c in S.PROBE_PATH},
+            **{c: [path[c]] * len(rows) for c in _PATH_FIELDS},
             "outage_start": [_ts(r[0]) for r in rows], "outage_end": [_ts(r[1]) for r in rows],
             "down_samples": [r[2] for r in rows], "deleted": [r[3] for r in rows], "seq": [r[4] for r in rows]})
 
