@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import exactdedup, mixing, packing, sharding, tokenfiles, topk, warc
+from faultline.llm import exactdedup, mixing, packing, quality, sharding, similar, tokenfiles, topk, warc
 from faultline.llm.tokens import ids_crc32
 from faultline.session import fresh_dir
 
@@ -38,6 +38,11 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tokenfiles.read_token_files(spark, path).select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
 
 
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group all documents that share at least 80 % of their five-word sequences."""
+    return similar.similar_groups(table(spark, sf_dir, "documents"))
+
+
 def web_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all pages to WARC archives and read the archives back; one row for each page."""
     files = warc.write_archives(table(spark, sf_dir, "pages"), fresh_dir(spark, "archives"))
@@ -59,6 +64,12 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
                                                F.lit(None).cast("int").alias("grown_shard"))
 
 
+def good_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sample the documents that resemble those labelled as good; one row for each document that stays."""
+    good = table(spark, sf_dir, "labels").where("quality = 1").select("doc_id")
+    return quality.sample_good(table(spark, sf_dir, "documents").select("doc_id", "text"), good).select("doc_id", "log_weight", "log_key")
+
+
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the five nearest vectors of every fiftieth one."""
     codes = table(spark, sf_dir, "embeddings").select(F.col("vec_id").alias("id"), topk.whole_codes(F.col("embedding")).alias("codes"))
