@@ -27,6 +27,8 @@ WORDS = 5
 BAND = 1.5
 #: Documents that may share a segment and still be compared pair by pair for it.
 MOST = 16
+#: Sets that a task compares with as many others at once, where links can't be told from rare segments.
+BLOCK = 256
 
 _M = 0x9E3779B97F4A7C15
 _POWERS = [pow(0xD6E8FEB86659FD93, i, 1 << 64) for i in range(WORDS)]
@@ -134,8 +136,8 @@ def _signed(documents: DataFrame) -> DataFrame:
 def _meetings(signed: DataFrame) -> DataFrame:
     """What sets share segments, from rows sorted by segment.
 
-    ``kind`` 'pair': ``a`` and ``b`` share ``n`` segments that few sets have. For a segment of more than ``MOST`` sets,
-    'next' links each set to the next one only, and 'common' gives each set (``a``) with the segment's key (``b``).
+    ``kind`` 'pair': ``a`` and ``b`` share ``n`` segments that few sets have. 'common': ``a`` has a segment that more than
+    ``MOST`` sets have, with the key ``b``.
     """
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, nodes, common = np.array([], dtype=np.int64), np.array([], dtype=np.int64), None
@@ -163,9 +165,6 @@ def _meetings(signed: DataFrame) -> DataFrame:
             if a:
                 pairs, n = np.unique(np.stack([np.concatenate(a), np.concatenate(b), np.concatenate(kind)]), axis=1, return_counts=True)
                 yield rows("pair", pairs[0], pairs[1], pairs[2], n)
-            at = np.flatnonzero((group[1:] == group[:-1]) & is_common[1:]) if end > 1 else np.array([], dtype=np.int64)
-            if len(at):
-                yield rows("next", nodes[at], nodes[at + 1], keys[at] & 3, np.ones(len(at), dtype=np.int64))
             at = np.flatnonzero(is_common)
             if len(at) and common is not None and keys[0] == common:
                 at = at[1:]  # carried over, so already given
@@ -191,6 +190,41 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
+def _links_in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Compare sets of the same ``hub`` but of different ``component``, ``BLOCK`` against ``BLOCK`` sets in a task.
+
+    Only links are returned, so a large group of texts that are almost similar costs arithmetic but no rows.
+    """
+    blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    dealt = (members.join(blocks, "hub").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "component").join(sets, "node"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        own, node, component = (group[c].to_numpy() for c in ("own", "node", "component"))
+        hashes = group["hashes"].combine_chunks()
+        sizes = np.diff(hashes.offsets.to_numpy())
+        _, element, times = np.unique(hashes.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        row, shared = np.repeat(np.arange(len(node)), sizes), times > 1
+        column = (np.cumsum(shared) - 1)[element]
+        row, column = row[shared[element]], column[shared[element]]
+        order = np.argsort(column, kind="stable")
+        row, column, common = row[order], column[order], np.zeros((len(node), len(node)), dtype=np.float32)
+        for first in range(0, int(shared.sum()), 4096):
+            a, b = np.searchsorted(column, [first, first + 4096])
+            has = np.zeros((len(node), 4096), dtype=np.float32)
+            has[row[a:b], column[a:b] - first] = 1
+            common += has @ has.T
+        alike = 100 * common >= 80 * (sizes[:, None] + sizes[None, :] - common)
+        alike &= (component[:, None] != component[None, :]) & (node[:, None] < node[None, :])
+        if group["i"][0] != group["j"][0]:
+            alike &= own[:, None] != own[None, :]
+        x, y = np.nonzero(alike)
+        return pa.table({"src": node[x], "dst": node[y]})
+
+    return dealt.groupBy("hub", "i", "j").applyInArrow(compare, "src long, dst long").distinct()
+
+
 def _sets(documents: DataFrame, nodes: DataFrame, described: DataFrame) -> DataFrame:
     """(``node``, ``hashes``) of the given sets, computed again from one document of each."""
     wanted = described.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
@@ -214,11 +248,11 @@ def similar_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     1. Documents with equal sets count as one from here on.
     2. Sets that share a segment few sets have are compared if they share as many as similar sets must.
-    3. In a segment that many sets share, such as that of a common passage, each set is compared to the next only.
-       That joins large groups of near copies in linear time.
+    3. In a segment that many sets share, all are compared to one: the set with the most such segments, usually the
+       text from which the others were copied. That joins large groups of near copies in linear time.
     4. A set that step 2 may have failed, because too few of its segments were rare, is compared to the other such
-       sets of its common segments, unless links already connect them. So only texts that consist mostly of
-       common passages without being alike cost more than linear time.
+       sets around the same text, block by block, unless links already connect them all. So only large groups of
+       texts that are almost similar cost more than linear time, and they make no more rows.
 
     Null and empty texts have no sequences and no links. Equal sequences are told by 64-bit hashes. Rows that share
     an id must share their text, or each may be grouped by the other's. Other columns are ignored; an empty table
@@ -242,7 +276,11 @@ def similar_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     rare = (meetings.where("kind = 'pair'").groupBy("a", "b", "band").agg(F.sum("n").alias("shared")).join(side("a"), "a").join(side("b"), "b")
             .where((5 * F.least("n_a", "n_b") >= 4 * F.greatest("n_a", "n_b"))
                    & (F.col("shared") >= F.greatest(counted("a"), counted("b")) - F.floor((F.col("n_a") + F.col("n_b")) / 9))))
-    pairs = stored(rare.select("a", "b").unionByName(meetings.where("kind = 'next'").select("a", "b")).distinct(), "pairs")
+    # The text from which near copies were made has the most common segments: every copy's untouched parts.
+    shared = common.groupBy("a", "band").count()
+    hubs = common.join(shared, ["a", "band"]).groupBy("b").agg(F.max(F.struct("count", F.col("a").alias("hub"))).alias("most"))
+    starred = common.select("a", "band", F.col("b").alias("key")).join(hubs.select(F.col("b").alias("key"), "most.hub"), "key").where("a != hub").select("a", "hub", "band").distinct()
+    pairs = stored(rare.select("a", "b").unionByName(starred.select(F.least("a", "hub").alias("a"), F.greatest("a", "hub").alias("b"))).distinct(), "pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(common.select(F.col("a").alias("node"))).distinct()
     sets = _sets(documents, involved, described)
     links = stored(_similar(pairs, sets), "links")
@@ -252,15 +290,12 @@ def similar_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
         F.struct(F.pmod("band", F.lit(4)).cast("long").alias("band"), (F.col("home") <= F.floor(F.col("n") / 4)).alias("unsure")),
         F.struct(F.pmod(F.col("band") - 1, F.lit(4)).cast("long").alias("band"),
                  ((F.col("filled_below") > 0) & (F.col("below") <= F.floor(F.col("n") / 4))).alias("unsure")))).alias("in")).where("in.unsure").select("node", "in.band")
-    left = (common.select(F.col("a").alias("node"), F.col("b").alias("key"), "band").join(unsure, ["node", "band"])
-            .join(groups.withColumnRenamed("id", "node"), "node").select("key", "node", "component"))
-    several = left.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("key")
-    left = stored(left.join(several, "key"), "left")
-    if not left.isEmpty():
-        other = left.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
-        rest = left.withColumnRenamed("node", "a").join(other, "key").where("a < b and component != other").select("a", "b").distinct()
-        links = links.unionByName(_similar(rest, sets))
-        groups = connected_components(involved.withColumnRenamed("node", "id"), stored(links, "links"))
+    left = (starred.select(F.explode(F.array("a", "hub")).alias("node"), "hub", "band").distinct().join(unsure, ["node", "band"])
+            .join(groups.withColumnRenamed("id", "node"), "node").select("hub", "node", "component").distinct())
+    several = left.groupBy("hub").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("hub")
+    more = stored(_links_in_blocks(stored(left.join(several, "hub"), "left"), sets), "more-links")
+    if not more.isEmpty():
+        groups = connected_components(involved.withColumnRenamed("node", "id"), links.unionByName(more))
 
     labelled = described.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     labelled = stored(labelled.select("doc_id", "n", "component"), "labelled")
