@@ -19,7 +19,8 @@ def pack_sequences(documents: DataFrame, tokenizer_path: str, length: int = 1024
     ``length``.
 
     Returns one row for each piece of a document: ``doc_id``, ``start`` (ids of the document before it),
-    ``length``, ``ids``, ``doc_tokens`` (with the end id), ``sequence_id`` and ``offset`` (its place there).
+    ``length``, ``ids`` (little-endian unsigned 32-bit integers as one binary value), ``doc_tokens`` (with the end id),
+    ``sequence_id`` and ``offset`` (its place there).
     Each id lies in exactly one piece. A null or empty text is the end id alone; repeated rows are packed as
     often as they occur; a null ``doc_id`` stays null; other columns are ignored; an empty table gives no rows.
     """
@@ -30,5 +31,5 @@ def pack_sequences(documents: DataFrame, tokenizer_path: str, length: int = 1024
     end = F.least((F.col("sequence_id") + 1) * length, F.col("position") + F.col("n_tokens"))
     return cut.select(
         "doc_id", (begin - F.col("position")).alias("start"), (end - begin).alias("length"),
-        F.slice("ids", (begin - F.col("position") + 1).cast("int"), (end - begin).cast("int")).alias("ids"),
+        F.substring("ids", (4 * (begin - F.col("position")) + 1).cast("int"), (4 * (end - begin)).cast("int")).alias("ids"),
         F.col("n_tokens").alias("doc_tokens"), "sequence_id", (begin - F.col("sequence_id") * length).alias("offset"))

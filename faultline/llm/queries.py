@@ -28,7 +28,7 @@ def tokenizer_file(name: str) -> str:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1024 byte-level BPE ids; one row for each piece of a document."""
     pieces = packing.pack_sequences(table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
-    return pieces.select("doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
     """
     rows = documents.select(documents[f"`{doc_id}`"].alias("doc_id"), documents[f"`{text}`"].alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    encoded(ordered, tokenizer_path, end_id).write.options(**FILE_OPTIONS).parquet(path)
+    encoded(ordered, tokenizer_path, end_id, lists=True).write.options(**FILE_OPTIONS).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -23,8 +24,11 @@ from pyspark.sql import types as T
 _SPACE = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 _LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: Pieces of text that end where every tokenizer that splits at white space splits as well: between a
-#: character that isn't white space and white space, or between a letter and a full stop or comma.
-_PIECES = re.compile(f" ?[{_LETTER}]+(?=[ \n.,])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: character that isn't white space and white space, between a letter and a full stop or comma, and between a
+#: single new line and a letter.
+_PIECES = re.compile(f" ?[{_LETTER}]+(?=[ \n.,])|\n(?=[{_LETTER}])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_WORD = re.compile(f" ?[{_LETTER}]+")
+_LETTERS = [c for c in map(chr, range(256)) if re.fullmatch(f"[{_LETTER}]", c)]
 
 #: Rows that are encoded before their ids go back to Spark.
 _ROWS = 200
@@ -33,27 +37,43 @@ _ROWS = 200
 class WordTokenizer(dict):
     """Ids of texts for a tokenizer whose tokens never reach across the start of white space.
 
-    That holds for the BPE tokenizers that split text into words first. The dictionary maps pieces of text
-    to their ids as little-endian unsigned 32-bit integers. It is emptied at ``most`` pieces, which bounds a
-    worker's memory and changes no result. Strings of special tokens are ordinary text.
+    That holds for the BPE tokenizers that split text into words first. The dictionary maps pieces of text to
+    their ids as little-endian unsigned 32-bit integers. At ``most`` pieces it puts them aside and starts anew, taking
+    over those it meets again; so it keeps ``2 * most`` at the most, which bounds a worker's memory and changes no
+    result. Strings of special tokens are ordinary text.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker on each core
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
-        self._encode, self._most = tokenizer.encode, most
+        self._encode, self._model, self._most, self._before = tokenizer.encode, tokenizer.model, most, {}
+        # What the tokenizer hands to its model for a space before a word, and for each letter.
+        def handed(text: str) -> str | None:
+            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            words = [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else []
+            return words[0][:-1] if len(words) == 1 else None
+
+        self._letters = {" ": handed(" a")} | {c: handed(f"{c}a") for c in _LETTERS}
+        self._letters = None if None in self._letters.values() else str.maketrans(self._letters)
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self._encode(piece, None, False, False).ids, dtype="<u4").tobytes()
+        ids = self._before.get(piece)
+        if ids is None:
+            if self._letters and _WORD.fullmatch(piece):
+                found = [t.id for t in self._model.tokenize(piece.translate(self._letters))]
+            else:
+                found = self._encode(piece, None, False, False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
         if len(piece) <= 40:
             self[piece] = ids
         return ids
 
     def ids(self, text: str) -> bytes:
         if len(self) > self._most:
+            self._before = self.copy()
             self.clear()
         return b"".join(map(self.__getitem__, _PIECES.findall(text)))
 
@@ -64,19 +84,19 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def encoded(documents: DataFrame, tokenizer_path: str, end_id: int, doc_id: str = "doc_id",
-            text: str = "text") -> DataFrame:
+def encoded(documents: DataFrame, tokenizer_path: str, end_id: int, doc_id: str = "doc_id", text: str = "text",
+            lists: bool = False) -> DataFrame:
     """Encode every whole text and append ``end_id``; a null text counts as empty.
 
-    Returns ``doc_id``, ``ids`` (array of int), ``n_tokens``, ``task`` (the Spark task that encoded the row)
-    and ``task_start`` (ids of the rows before it in that task). Store the result before using the last two:
-    they hold for one run.
+    Returns ``doc_id``, ``ids`` (little-endian unsigned 32-bit integers as one binary value, or an array of int with
+    ``lists``), ``n_tokens``, ``task`` (the Spark task that encoded the row) and ``task_start`` (ids of the rows before
+    it in that task). Store the result before using the last two: they hold for one run.
     """
     rows = documents.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
-    schema = T.StructType([rows.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType(), False)),
+    schema = T.StructType([rows.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType(), False) if lists else T.BinaryType()),
                            T.StructField("n_tokens", T.LongType()), T.StructField("task", T.IntegerType()),
                            T.StructField("task_start", T.LongType())])
-    end = np.array([end_id], dtype="<u4").tobytes()
+    end = struct.pack("<I", end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, task, before = word_tokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
@@ -86,9 +106,11 @@ def encoded(documents: DataFrame, tokenizer_path: str, end_id: int, doc_id: str
                 found = [tokenizer.ids(x or "") + end for x in batch.column(1).to_pylist()]
                 counts = np.fromiter((len(x) // 4 for x in found), dtype=np.int64, count=len(found))
                 ends = np.cumsum(counts)
-                ids = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], ends]).astype(np.int32)),
-                    pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
+                if lists:
+                    ids = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)),
+                                                   pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
+                else:
+                    ids = pa.array(found, pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), ids, pa.array(counts), pa.array(np.full(len(found), task, dtype=np.int32)),
                      pa.array(before + ends - counts)], names=schema.names)

@@ -52,7 +52,7 @@ def test_remembered_words_change_no_ids(name):
     plain, words = plain_ids(name), WordTokenizer(tokenizer(name), most=50)
 
     @settings(max_examples=300, deadline=None)
-    @given(st.text(st.one_of(st.sampled_from("ab Z.,'!-\n\t\r  \x85\x1c12é"), st.characters(exclude_categories=["Cs"])), max_size=40))
+    @given(st.text(st.one_of(st.sampled_from("abcde Z.,'!-\n\t\r  \x85\x1c12é"), st.characters(exclude_categories=["Cs"])), max_size=40))
     def same(text):
         assert np.frombuffer(words.ids(text), dtype="<u4").tolist() == plain(text)
 
@@ -63,12 +63,12 @@ def test_remembered_words_change_no_ids(name):
 
 def test_packing_keeps_every_id_once(documents):
     plain = plain_ids("byte_bpe_50k.json")
-    pieces = packing.pack_sequences(documents, tokenizer("byte_bpe_50k.json"), length=64).withColumn("crc", ids_crc32("ids")).collect()
+    pieces = packing.pack_sequences(documents, tokenizer("byte_bpe_50k.json"), length=64).collect()
     found, sequences = defaultdict(list), defaultdict(list)
     for p in pieces:
-        assert len(p["ids"]) == p["length"] > 0
-        assert p["crc"] == zlib.crc32(np.array(p["ids"], dtype="<u4").tobytes())
-        found[p["doc_id"]].append((p["start"], p["ids"], p["doc_tokens"]))
+        ids = np.frombuffer(p["ids"], dtype="<u4").tolist()
+        assert len(ids) == p["length"] > 0
+        found[p["doc_id"]].append((p["start"], ids, p["doc_tokens"]))
         sequences[p["sequence_id"]].append((p["offset"], p["length"]))
     for row in documents.collect():
         ids = [x for _, part, _ in sorted(found[row["doc_id"]]) for x in part]
@@ -88,11 +88,12 @@ def test_token_files_round_trip(spark, documents):
 
     plain, path = plain_ids("word_bpe_49k.json"), fresh_dir(spark, "files")
     tokenfiles.write_token_files(documents, path, tokenizer("word_bpe_49k.json"))
-    rows = {r["doc_id"]: r for r in tokenfiles.read_token_files(spark, path).collect()}
+    rows = {r["doc_id"]: r for r in tokenfiles.read_token_files(spark, path).withColumn("crc", ids_crc32("ids")).collect()}
     before = 0
     for row in sorted(documents.collect(), key=lambda r: r["doc_id"]):
         ids = plain(row["text"]) + [2]
         assert (rows[row["doc_id"]]["start"], rows[row["doc_id"]]["ids"]) == (before, ids)
+        assert rows[row["doc_id"]]["crc"] == zlib.crc32(np.array(ids, dtype="<u4").tobytes())
         before += len(ids)
     assert len(rows) == documents.count()
     name = next(f for f in sorted(os.listdir(path.removeprefix("file://"))) if f.endswith(".parquet"))
