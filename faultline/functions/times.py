@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 text to the second, with an optional zone: Z, +HH:MM, +HHMM or +HH.
-# Text of 19 characters has no zone; anything else that is not such a time fails to parse.
+_ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}(:?\d{2})?)?$"
 _ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[XXX][X]"
 _ISO_OUT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
@@ -28,12 +28,12 @@ def parse_iso_time(text: Column) -> Column:
     on the session time zone, and unreadable text yields null, not an error.
     """
     explicit = F.when(F.length(text) == 19, F.concat(text, F.lit("Z"))).otherwise(text)
-    return F.try_to_timestamp(explicit, F.lit(_ISO_PATTERN))
+    return F.when(text.rlike(_ISO_SHAPE), F.try_to_timestamp(explicit, F.lit(_ISO_PATTERN)))
 
 
 def epoch_millis_time(millis: Column) -> Column:
-    """Epoch milliseconds to an instant (values that look like seconds stay milliseconds)."""
-    return F.timestamp_millis(millis)
+    """Epoch milliseconds to an instant; null outside the years 1 to 9999 (seconds are read as milliseconds)."""
+    return F.when(millis.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(millis))
 
 
 def iso_utc(ts: Column) -> Column:

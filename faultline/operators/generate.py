@@ -40,10 +40,18 @@ BAD_AMOUNT = "bad_amount"
 _ISO_OUT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
 
+def _object_keys(name: str) -> Column:
+    """Member names of a text that holds exactly one JSON object; null for any other text.
+
+    The key reader stops after the first object. So the text must also be one element of an array of two.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(name), F.lit(",0]"))) == 2
+    return F.when(alone, F.json_object_keys(name))
+
+
 def validate_specs(specs: DataFrame) -> DataFrame:
     """One row per spec: valid, the sorted reasons it is rejected, and the spec keys the template lacks."""
-    template_keys = F.json_object_keys(F.col("template"))
-    spec_keys = F.json_object_keys(F.col("field_spec"))
+    template_keys, spec_keys = _object_keys("template"), _object_keys("field_spec")
     spec_values = F.map_values(F.try_variant_get(F.try_parse_json(F.col("field_spec")), "$", "map<string,variant>"))
 
     def is_pool(v: Column) -> Column:
@@ -133,7 +141,7 @@ def load_specs(spark: SparkSession, specs: DataFrame, wildcard_fill: str | None
 
 def load_templates(spark: SparkSession, specs: DataFrame) -> list[FeedSpec]:
     """Every spec whose template is a JSON object, with only its template (the field spec is ignored)."""
-    rows = (specs.where(F.json_object_keys(F.col("template")).isNotNull())
+    rows = (specs.where(_object_keys("template").isNotNull())
             .select("feed", "template", "amount").orderBy("feed").collect())
     out = []
     for r in rows:

@@ -55,12 +55,10 @@ def with_route(messages: DataFrame) -> DataFrame:
     # Repeated top-level keys are caught from the key list; a key repeated inside a nested object
     # does not make the message unreadable, and its last value counts.
     with temporary_setting(messages.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
-        df = df.withColumn("_record", F.try_parse_json("_text"))
+        df = df.withColumn("_record", J.whole_object(F.col("_text")))
     keys = F.col("_keys")
     repeated = keys.isNotNull() & (F.size(keys) > F.size(F.array_distinct(keys)))
-    # The parser stops after the first complete value; text after the closing brace is not one object.
-    one_object = F.rtrim(F.col("_text"), F.lit(" \t\n\r")).endswith("}")
-    readable = F.col("_record").isNotNull() & keys.isNotNull() & ~repeated & F.coalesce(one_object, F.lit(False))
+    readable = F.col("_record").isNotNull() & keys.isNotNull() & ~repeated
     feed = F.when(~readable, F.lit(UNKNOWN))
     for name, marker in ROUTE_MARKERS:
         feed = feed.when(F.array_contains(keys, marker), F.lit(name))
@@ -257,7 +255,7 @@ def check_contract(messages: DataFrame, contract: dict[str, str], allow_extra: b
     ``allow_extra``. A value that is not one JSON object gets ``not_json_object``.
     """
     text = utf8_text(F.col("value"))
-    df = messages.withColumn("_keys", F.json_object_keys(text)).withColumn("_record", F.try_parse_json(text))
+    df = messages.withColumn("_keys", F.json_object_keys(text)).withColumn("_record", J.whole_object(text))
     record = F.col("_record")
     checks = []
     for name, kind in contract.items():

@@ -49,7 +49,8 @@ def nearest_marked(points: DataFrame, keys: list[str], time_col: str, marks: dic
         df = df.withColumn(f"__nm_mark_{name}", F.when(mark, F.col(us)))
     w = Window.partitionBy(*keys, b).orderBy(us)
     before = w.rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    after = w.rangeBetween(1, Window.unboundedFollowing)
+    # Backwards in time, so that the window grows row by row; one that ends at the last row is summed anew for each.
+    after = Window.partitionBy(*keys, b).orderBy(F.desc(us)).rangeBetween(Window.unboundedPreceding, -1)
     for name in marks:
         df = (df.withColumn(f"__nm_in_before_{name}", F.max(f"__nm_mark_{name}").over(before))
                 .withColumn(f"__nm_in_after_{name}", F.min(f"__nm_mark_{name}").over(after)))
@@ -59,13 +60,14 @@ def nearest_marked(points: DataFrame, keys: list[str], time_col: str, marks: dic
         summary_aggs += [F.max(f"__nm_mark_{name}").alias(f"__nm_bmax_{name}"), F.min(f"__nm_mark_{name}").alias(f"__nm_bmin_{name}")]
     summary = df.groupBy(*keys, b).agg(*summary_aggs)
     wb = Window.partitionBy(*keys).orderBy(b)
+    back = Window.partitionBy(*keys).orderBy(F.desc(b))
     carried = summary
     for name in marks:
         carried = (carried
                    .withColumn(f"__nm_carry_before_{name}",
                                F.max(f"__nm_bmax_{name}").over(wb.rowsBetween(Window.unboundedPreceding, -1)))
                    .withColumn(f"__nm_carry_after_{name}",
-                               F.min(f"__nm_bmin_{name}").over(wb.rowsBetween(1, Window.unboundedFollowing))))
+                               F.min(f"__nm_bmin_{name}").over(back.rowsBetween(Window.unboundedPreceding, -1))))
     carried = carried.select(*keys, b, *[c for name in marks
                                          for c in (f"__nm_carry_before_{name}", f"__nm_carry_after_{name}")])
     joined = df.join(carried, on=[*keys, b], how="left")
@@ -141,14 +143,14 @@ def running_totals(events: DataFrame, queries: DataFrame, keys: list[str], time_
     rows = rows.withColumn(b, _bucket(F.col(us), bucket_micros))
     w_in = Window.partitionBy(*keys, b).orderBy(us, order)
     upto = w_in.rowsBetween(Window.unboundedPreceding, 0)
-    onward = w_in.rowsBetween(0, Window.unboundedFollowing)
+    onward = Window.partitionBy(*keys, b).orderBy(F.desc(us), F.desc(order)).rowsBetween(Window.unboundedPreceding, 0)
     running = rows.select(*keys, b, qid, ask,
                           *[F.sum(w).over(upto).alias(f"__rt_in_{w}") for w in weights],
                           *[F.min(F.when(F.col(w) > 0, F.col(us))).over(onward).alias(f"__rt_next_{w}") for w in weights])
     totals = rows.groupBy(*keys, b).agg(*[F.sum(w).alias(f"__rt_tot_{w}") for w in weights],
                                         *[F.min(F.when(F.col(w) > 0, F.col(us))).alias(f"__rt_min_{w}") for w in weights])
     before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy(*keys).orderBy(b).rowsBetween(1, Window.unboundedFollowing)
+    after = Window.partitionBy(*keys).orderBy(F.desc(b)).rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(*keys, b,
                             *[F.coalesce(F.sum(f"__rt_tot_{w}").over(before), F.lit(0)).alias(f"__rt_c_{w}")
                               for w in weights],

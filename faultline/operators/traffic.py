@@ -24,12 +24,14 @@ def delivery_audit(messages: DataFrame) -> DataFrame:
 
     Messages are first counted per distinct (topic, key, value), a map-side
     aggregation that collapses copies, so a hot key is never gathered whole.
+    Values are told apart by a SHA-256 hash; the payloads stay where they are.
     """
-    per_value = messages.groupBy("topic", "key", "value").agg(
+    hashed = messages.select("topic", "key", "timestamp", _value_bytes().alias("bytes"), F.sha2("value", 256).alias("value"))
+    per_value = hashed.groupBy("topic", "key", "value", "bytes").agg(
         F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"))
     return per_value.groupBy("topic", "key").agg(
         F.sum("n").alias("messages"),
-        F.sum(F.col("n") * _value_bytes()).alias("bytes"),
+        F.sum(F.col("n") * F.col("bytes")).alias("bytes"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_values"),
         (F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)) - F.count("value")).alias("repeated"),
         F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))

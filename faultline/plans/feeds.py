@@ -40,7 +40,7 @@ def store_unified_events(spark: SparkSession, tables_dir: str, out_dir: str | No
     out_dir = out_dir or fresh_dir(spark, "events")
     events = unify_events(spark, tables_dir).withColumn("event_date", utc_day(F.col("event_time")))
     events.write.mode("overwrite").partitionBy("feed", "event_date").parquet(out_dir)
-    return spark.read.parquet(out_dir).select(*[n for n, _ in S.EVENT_COLUMNS])
+    return spark.read.schema(events.schema).parquet(out_dir).select(*[n for n, _ in S.EVENT_COLUMNS])
 
 
 def normalize_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,11 +164,11 @@ def alarm_state_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None
     already seen are not counted again, so replaying a delivery leaves the
     table unchanged. Later deliveries and the stream job use the same merge.
     """
-    from faultline.streaming.upsert import merge_batch, read_state
+    from faultline.streaming.upsert import merge_batch, next_version, read_state
     z, t = _alarms(spark, tables_dir)
     out_dir = out_dir or fresh_dir(spark, "alarm-state")
     delivery = L.state_facts(z, S.ZABBIX).unionByName(L.state_facts(t, S.TCI))
-    merge_batch(spark, delivery, 0, f"{out_dir}/state", f"{out_dir}/seen")
+    merge_batch(spark, delivery, next_version(spark, f"{out_dir}/state"), f"{out_dir}/state", f"{out_dir}/seen")
     return read_state(spark, f"{out_dir}/state").select(*L.STATE_COLUMNS)
 
 

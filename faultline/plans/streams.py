@@ -30,10 +30,10 @@ EVENT_FIELDS = [n for n, _ in S.EVENT_COLUMNS]
 
 
 def _source(spark: SparkSession, tables_dir: str, max_per_trigger: int | None = None,
-            max_files_per_trigger: int | None = None) -> DataFrame:
+            max_files_per_trigger: int | None = None, skip_errors: bool = False) -> DataFrame:
     use_utc(spark)
     return read_topic(spark, stored_topic(tables_dir), streaming=True, max_per_trigger=max_per_trigger,
-                      max_files_per_trigger=max_files_per_trigger)
+                      max_files_per_trigger=max_files_per_trigger, skip_errors=skip_errors)
 
 
 def _run(query) -> None:
@@ -50,7 +50,7 @@ def consume_alarm_topic(spark: SparkSession, tables_dir: str, run_dir: str | Non
     offset into a new sink and checkpoint.
     """
     run_dir = run_dir or fresh_dir(spark, "consume")
-    _run(B.consume_topic(_source(spark, tables_dir), f"{run_dir}/messages", f"{run_dir}/checkpoint"))
+    _run(B.consume_topic(_source(spark, tables_dir, skip_errors=True), f"{run_dir}/messages", f"{run_dir}/checkpoint"))
     return spark.read.parquet(f"{run_dir}/messages")
 
 
@@ -83,7 +83,7 @@ def stream_windowed_fault_counts(spark: SparkSession, tables_dir: str, run_dir:
 
     Windows the watermark has closed are written by the stream, once each.
     When the topic is drained, the windows still open are finalised from the
-    stored topic in one bounded batch pass, so every window is reported.
+    stored topic in one batch pass, so every window is reported.
     """
     run_dir = run_dir or fresh_dir(spark, "stream-windows")
     query = B.windowed_fault_counts(_source(spark, tables_dir), f"{run_dir}/windows", f"{run_dir}/checkpoint")
@@ -92,10 +92,8 @@ def stream_windowed_fault_counts(spark: SparkSession, tables_dir: str, run_dir:
                                "window_end timestamp, signals long").parquet(f"{run_dir}/windows")
     watermark = (query.lastProgress or {}).get("eventTime", {}).get("watermark", "1970-01-01T00:00:00.000Z")
     wm = F.to_timestamp(F.lit(watermark))
-    # Only the topic's tail can hold events of still-open windows: read messages that arrived no
-    # earlier than a day before the oldest open window (a filter the file scan applies).
-    messages = read_topic(spark, stored_topic(tables_dir), streaming=False).where(
-        F.col("timestamp") >= wm - F.expr("INTERVAL 1 DAY 15 MINUTES"))
+    # An event may be dated well after its arrival, so open windows are picked by event time alone.
+    messages = read_topic(spark, stored_topic(tables_dir), streaming=False)
     still_open = windowed_counts(B.signal_stream(messages)).where(F.col("window_end") > wm)
     return closed.where(F.col("window_end") <= wm).unionByName(still_open)
 

@@ -83,8 +83,9 @@ def ingest_monitoring_topic(spark: SparkSession, tables_dir: str, out_dir: str |
     out_dir = out_dir or fresh_dir(spark, "ingest")
     classified = M.classify_messages(_messages(spark, tables_dir))
     write_ingest(classified, f"{out_dir}/events", f"{out_dir}/quarantine")
-    stored = spark.read.parquet(f"{out_dir}/events")
-    return stored.select(*M.COORDINATES, *EVENT_FIELDS)
+    # With no valid message there are no files to take a schema from.
+    schema = classified.select(*M.COORDINATES, *[F.col(f"event.{n}").alias(n) for n in EVENT_FIELDS]).schema
+    return spark.read.schema(schema).parquet(f"{out_dir}/events")
 
 
 def delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultline.functions.jsonvalues import json_type, whole_object
 from faultline.operators.ordering import global_rank
 from faultline.operators.messages import utf8_text
 from faultline.session import temporary_setting
@@ -28,11 +29,10 @@ def _document(files: DataFrame) -> DataFrame:
     docs = files.select("path", text.alias("_text")).select("path", "_text", F.json_object_keys("_text").alias("_keys"))
     # Keys repeated inside records keep their last value; repeated top-level names are checked below.
     with temporary_setting(files.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
-        docs = docs.withColumn("_doc", F.try_parse_json("_text"))
+        docs = docs.withColumn("_doc", whole_object(F.col("_text")))
     repeated = F.size("_keys") > F.size(F.array_distinct("_keys"))
-    one_object = F.coalesce(F.rtrim(F.col("_text"), F.lit(" \t\n\r")).endswith("}"), F.lit(False))
     reason = (F.when(F.col("_text").isNull(), F.lit("invalid_utf8"))
-              .when(F.col("_keys").isNull() | F.col("_doc").isNull() | ~one_object, F.lit("not_json_object"))
+              .when(F.col("_keys").isNull() | F.col("_doc").isNull(), F.lit("not_json_object"))
               .when(repeated, F.lit("repeated_key")))
     return docs.withColumn("_reason", reason)
 
@@ -42,6 +42,10 @@ def unreadable_files(files: DataFrame) -> DataFrame:
     return _document(files).where(F.col("_reason").isNotNull()).select("path", F.col("_reason").alias("reason"))
 
 
+def _has_type(value: Column, kind: str) -> Column:
+    return F.coalesce(json_type(value).startswith(kind), F.lit(False))
+
+
 def read_envelopes(files: DataFrame) -> DataFrame:
     """One row per element of every top-level array: path, envelope_key, position, record.
 
@@ -50,8 +54,9 @@ def read_envelopes(files: DataFrame) -> DataFrame:
     are not objects or arrays are rendered from the parsed value.
     """
     doc = _document(files).where(F.col("_reason").isNull())
-    members = doc.select("path", F.posexplode(F.from_json("_text", "map<string,string>")).alias("_m", "envelope_key", "_raw"))
-    arrays = members.where(F.col("_raw").startswith("["))
+    members = doc.select("path", F.try_variant_get("_doc", "$", "map<string,variant>").alias("_values"),
+                         F.posexplode(F.from_json("_text", "map<string,string>")).alias("_m", "envelope_key", "_raw"))
+    arrays = members.where(_has_type(F.try_element_at("_values", F.col("envelope_key")), "ARRAY<"))
     with temporary_setting(files.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
         elements = arrays.select(
             "path", "envelope_key",
@@ -59,7 +64,7 @@ def read_envelopes(files: DataFrame) -> DataFrame:
                                       F.try_variant_get(F.try_parse_json("_raw"), "$", "array<variant>").alias("parsed")))
             .alias("position", "_e"))
     text = F.col("_e.text")
-    structured = F.coalesce(text.startswith("{") | text.startswith("["), F.lit(False))
+    structured = _has_type(F.col("_e.parsed"), "OBJECT<") | _has_type(F.col("_e.parsed"), "ARRAY<")
     record = F.when(structured, text).otherwise(F.to_json(F.col("_e.parsed")))
     return elements.select("path", "envelope_key", F.col("position").cast("bigint"), record.alias("record"))
 

@@ -26,20 +26,5 @@ def read_feeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFra
 
 
 def read_messages(spark: SparkSession, tables_dir: str, name: str = "monitor_messages") -> DataFrame:
-    """A stored topic in the Kafka source layout, spread over the cores for parsing."""
-    return spread(read_table(spark, tables_dir, name).select(*S.MESSAGE_SCHEMA.fieldNames()))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy row work at least one partition per core.
-
-    Large inputs already arrive in many splits and pass through unchanged; a
-    small input read as a couple of splits is spread round-robin over the
-    cores (a cheap shuffle of few bytes) before per-row parsing.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    """A stored topic in the Kafka source layout."""
+    return read_table(spark, tables_dir, name).select(*S.MESSAGE_SCHEMA.fieldNames())

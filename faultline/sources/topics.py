@@ -94,27 +94,25 @@ def write_topic_stream(df: DataFrame, transport: Transport, checkpoint: str, top
 
 def read_topic(spark: SparkSession, transport: Transport, topics: list[str] | None = None,
                streaming: bool = True, max_per_trigger: int | None = None,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None, skip_errors: bool = False) -> DataFrame:
     """Messages in the Kafka source layout, from the earliest offset when no progress is stored.
 
-    For Kafka, authorization errors fail the query, while lost or expired
-    offsets are logged and skipped (``failOnDataLoss`` false), and
-    ``max_per_trigger`` caps the messages of one micro-batch. File topics cap
+    Lost or expired offsets and damaged files fail the query; with
+    ``skip_errors`` they are logged and skipped. For Kafka, ``max_per_trigger`` caps the messages of one micro-batch. File topics cap
     a micro-batch by ``max_files_per_trigger`` files instead.
     """
     if transport.is_kafka:
         reader = spark.readStream if streaming else spark.read
         reader = (reader.format("kafka").options(**transport.options)
-                  .option("startingOffsets", "earliest").option("failOnDataLoss", "false"))
+                  .option("startingOffsets", "earliest").option("failOnDataLoss", str(not skip_errors).lower()))
         if topics:
             reader = reader.option("subscribe", ",".join(topics))
         if max_per_trigger and streaming:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
         return reader.load().select(*S.MESSAGE_SCHEMA.fieldNames())
     if streaming:
-        # Files that cannot be read are logged and skipped rather than stopping the stream.
         reader = (spark.readStream.schema(_file_schema(spark, transport)).options(**transport.options)
-                  .option("ignoreCorruptFiles", "true"))
+                  .option("ignoreCorruptFiles", str(skip_errors).lower()))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         df = reader.format(transport.format).load(transport.path)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from faultline import schemas as S
 from faultline.operators import lifecycles as L
 from faultline.operators import messages as M
+from faultline.session import temporary_setting
 from faultline.streaming.basic import AVAILABLE_NOW
 
 _STATE_SCHEMA = ("feed string, event_id bigint, state string, state_time timestamp, state_rank int, "
@@ -44,6 +45,11 @@ def read_state(spark: SparkSession, state_root: str, before: int | None = None)
     return spark.read.parquet(f"{state_root}/v={versions[-1]}")
 
 
+def next_version(spark: SparkSession, state_root: str) -> int:
+    """The number for a delivery that comes after all that the state table holds."""
+    return max(_committed_versions(spark, state_root, "v="), default=-1) + 1
+
+
 def _read_seen(spark: SparkSession, seen_root: str, before: int) -> DataFrame:
     batches = [v for v in _committed_versions(spark, seen_root, "batch=") if v < before]
     if not batches:
@@ -55,7 +61,10 @@ def alarm_facts(messages: DataFrame) -> DataFrame:
     """Counted alarm actions of valid messages, with a hash identifying the whole message record."""
     events = M.events_from_messages(messages.withColumn("raw_value", F.col("value")), keep=("raw_value",))
     alarms = events.where(F.col("feed").isin(*S.ALARM_FEEDS))
-    record = F.to_json(F.try_parse_json(F.col("raw_value").cast("string")))
+    # Of a key repeated inside the record the last value counts, as when the record is read.
+    with temporary_setting(messages.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        alarms = alarms.withColumn("record", F.try_parse_json(F.col("raw_value").cast("string")))
+    record = F.to_json("record")
     return (alarms.select("feed", "event_id", "event_time", F.col("zabbix_action").alias("action"),
                           F.sha2(record, 256).alias("row_hash"))
             .where(F.col("event_id").isNotNull() & F.col("event_time").isNotNull()

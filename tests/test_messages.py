@@ -127,7 +127,7 @@ def test_text_after_the_object_is_not_one_object(spark):
     values = [b'{"metrictype": "x"} extra', b'{"metrictype": "x"}\n  ', b'{"metrictype": "x"} {"a": 1}']
     rows = M.route_messages(_messages(spark, values)).orderBy("offset").collect()
     assert [(r.feed, r.reason) for r in rows] == [("unknown", "not_json_object"), ("nqa", None),
-                                                  ("nqa", None)]
+                                                  ("unknown", "not_json_object")]
 
 
 def test_profile_of_empty_table(spark):
