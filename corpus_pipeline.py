@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.llm.exactdedup import find_copies, split_at_middle
-from faultline.llm.frames import stored
+from faultline.llm.frames import broadcast_up_to, stored
 from faultline.llm.mixing import mix_documents
 from faultline.llm.packing import pack_sequences
 from faultline.llm.quality import sample_good
@@ -24,7 +24,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(stored(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(docs.columns)
+    """The documents whose ids aren't in ``dropped``; their texts stay where they are while these are a million at most."""
+    dropped = broadcast_up_to(stored(dropped.select("doc_id"), "dropped"), 1_000_000)
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
