@@ -103,8 +103,7 @@ def stream_alarm_lifecycles(spark: SparkSession, tables_dir: str, run_dir: str |
     run_dir = run_dir or fresh_dir(spark, "stream-lifecycles")
     _run(ST.alarm_lifecycles(_source(spark, tables_dir), f"{run_dir}/changes", f"{run_dir}/checkpoint"))
     changes = spark.read.schema(ST.LIFECYCLE_OUT).parquet(f"{run_dir}/changes")
-    return ST.latest_versions(changes, ["feed", "event_id"],
-                              ["feed", "event_id", "host_name", "opened", "closed", "duration_s"])
+    return ST.current_lifecycles(changes)
 
 
 def stream_probe_outages(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:

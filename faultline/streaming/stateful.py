@@ -4,9 +4,9 @@ Both keep a small state per key with ``applyInPandasWithState`` and append a
 changelog: every time a key's result changes, a new version of the row is
 written with a growing sequence number (outages also write retractions when
 a late sample moves or splits a provisional outage). The current result is
-the latest version of each row, see :func:`latest_versions`. State is
-bounded by the late-data allowance: data older than the watermark is
-settled and no longer kept.
+the latest version of each row, see :func:`current_lifecycles` and
+:func:`latest_versions`. State holds the problems still open and, of the rest,
+only what data within the late-data allowance can still change.
 """
 
 from __future__ import annotations
@@ -59,12 +59,9 @@ def _lifecycle_step(allowance_ms: int):
             return
         opened, host, closes_s, sig, seq = state.get if state.exists else (None, None, "", "", 0)
         closes = {int(x) for x in closes_s.split(",") if x}
-        latest = None
         for pdf in pdfs:
             times = _micros(pdf["event_time"])
             for action, entity, t in zip(pdf["zabbix_action"], pdf["entity"], times):
-                if t is not None:
-                    latest = t if latest is None else max(latest, t)
                 if action == "create":
                     if isinstance(entity, str):
                         host = entity if host is None else min(host, entity)
@@ -76,22 +73,31 @@ def _lifecycle_step(allowance_ms: int):
         if closed is not None:
             closes = {c for c in closes if c <= closed}
         new_sig = f"{opened}|{closed}|{host}"
-        if opened is not None and new_sig != sig:
+        if (opened is not None or host is not None) and new_sig != sig:
             seq += 1
             duration = None if closed is None else (closed - opened) // 1_000_000
             yield pd.DataFrame({"feed": [feed], "event_id": [event_id], "host_name": [host],
                                 "opened": [_ts(opened)], "closed": [_ts(closed)],
                                 "duration_s": pd.array([duration], dtype="Int64"), "seq": [seq]})
             sig = new_sig
+        if opened is None and not closes:
+            if state.exists:
+                state.remove()
+            return
         state.update((opened, host, ",".join(str(c) for c in sorted(closes)), sig, seq))
-        horizon = max(state.getCurrentWatermarkMs(), (latest or 0) // 1000)
-        state.setTimeoutTimestamp(horizon + allowance_ms + 1)
+        if opened is None or closed is not None:
+            # Once the watermark has passed the last close, no on-time row can change the lifecycle.
+            settled = max(state.getCurrentWatermarkMs(), max(closes) // 1000)
+            state.setTimeoutTimestamp(settled + allowance_ms + 1)
     return step
 
 
 def alarm_lifecycles(messages: DataFrame, sink: str, checkpoint: str, allowance: str = "6 hours",
                      trigger: dict | None = None) -> StreamingQuery:
-    """Changelog of alarm lifecycles: a new version whenever a problem's open, close or host changes."""
+    """Changelog of alarm lifecycles: a new version whenever a problem's open, close or host changes.
+
+    A problem stays in state until it is closed, however long that takes.
+    """
     allowance_ms = int(pd.Timedelta(allowance).total_seconds() * 1000)
     events = M.events_from_messages(messages, keep=())
     alarms = (events.where(F.col("feed").isin(*S.ALARM_FEEDS) & F.col("event_id").isNotNull())
@@ -186,6 +192,21 @@ def probe_outages(messages: DataFrame, sink: str, checkpoint: str, allowance: st
             .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
+def current_lifecycles(changelog: DataFrame) -> DataFrame:
+    """One row per problem from the changelog of :func:`alarm_lifecycles`.
+
+    A problem whose state was released after its close may be created again and
+    then starts a new run of versions. Its earliest opening counts, with that
+    opening's newest version, and the least host name of all its creates.
+    """
+    first_and_newest = F.struct(-F.unix_micros("opened"), "seq")
+    return (changelog.groupBy("feed", "event_id")
+            .agg(F.min("host_name").alias("host_name"), F.min("opened").alias("opened"),
+                 F.max_by(F.struct("closed", "duration_s"), first_and_newest).alias("_end"))
+            .where(F.col("opened").isNotNull())
+            .select("feed", "event_id", "host_name", "opened", "_end.closed", "_end.duration_s"))
+
+
 def latest_versions(changelog: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """The newest version of each keyed row of a changelog, without retracted rows."""
     cols = [c for c in columns if c not in keys]

@@ -123,7 +123,7 @@ def test_lifecycle_state_survives_restart(spark, sf001, scratch):
     from faultline.streaming import stateful
     split, whole = _run_in_two_deliveries(spark, sf001, scratch, stateful.alarm_lifecycles)
     cols = ["feed", "event_id", "host_name", "opened", "closed", "duration_s"]
-    a = stateful.latest_versions(spark.read.schema(stateful.LIFECYCLE_OUT).parquet(split), ["feed", "event_id"], cols)
-    b = stateful.latest_versions(spark.read.schema(stateful.LIFECYCLE_OUT).parquet(whole), ["feed", "event_id"], cols)
+    a = stateful.current_lifecycles(spark.read.schema(stateful.LIFECYCLE_OUT).parquet(split))
+    b = stateful.current_lifecycles(spark.read.schema(stateful.LIFECYCLE_OUT).parquet(whole))
     assert a.count() > 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
