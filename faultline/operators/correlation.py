@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline import schemas as S
@@ -23,6 +23,51 @@ def windowed_counts(signals: DataFrame, window: str = WINDOW) -> DataFrame:
                     F.col("w.end").alias("window_end"), "signals"))
 
 
+def site_anomalies(signals: DataFrame, window: str = WINDOW, history_hours: int = 24, factor: float = 3) -> DataFrame:
+    """Windows in which a site has far more signals than in its windows of the hours before.
+
+    ``level`` is the mean of the site's earlier windows that hold signals and start at most ``history_hours``
+    before. Signals are counted first, so a site has one row per window however busy it is.
+    """
+    located = signals.where(F.col("site").isNotNull() & F.col("event_time").isNotNull())
+    counts = (located.groupBy("site", F.window("event_time", window).alias("w")).agg(F.count(F.lit(1)).alias("signals"))
+              .select("site", F.col("w.start").alias("window_start"), "signals"))
+    recent = (Window.partitionBy("site").orderBy(F.unix_seconds("window_start")).rangeBetween(-history_hours * 3600, -1))
+    return (counts.withColumn("level", F.coalesce(F.avg("signals").over(recent), F.lit(0.0)))
+            .where(F.col("signals") > F.greatest(F.col("level"), F.lit(1.0)) * F.lit(float(factor)))
+            .select("site", "window_start", "signals", "level"))
+
+
+def leaders(signals: DataFrame, lag_seconds: int = 300) -> DataFrame:
+    """How often each host or probe path has a signal shortly before others at its site, and how often after them.
+
+    For each signal, running counts of the site's signals tell how many come within ``lag_seconds`` after and
+    before it; those of the same host or path are taken off. So no pairs are made.
+    """
+    node = ["site", "feed", "entity"]
+    points = (signals.where(F.col("site").isNotNull() & F.col("entity").isNotNull() & F.col("event_time").isNotNull())
+              .select(*node, F.col("event_time").alias("t")).distinct())
+    shifted = lambda seconds: F.timestamp_micros(F.unix_micros("t") + F.lit(seconds * MICROS_PER_SECOND))
+
+    def neighbours(keys: list[str]) -> DataFrame:
+        times = points.groupBy(*keys, "t").agg(F.count(F.lit(1)).alias("n"))
+        asked = times.select(*keys, "t", shifted(-lag_seconds).alias("since"), shifted(lag_seconds).alias("until"))
+        found = running_totals(times, asked, keys, "t", {
+            "_until": ("total", "n", "until", False), "_at": ("total", "n", "t", False),
+            "_before": ("total", "n", "t", True), "_since": ("total", "n", "since", True)})
+        return found.select(*keys, "t", (F.col("_until") - F.col("_at")).alias("later"),
+                            (F.col("_before") - F.col("_since")).alias("earlier"))
+
+    def total(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(*node, F.lit(max(sign, 0)).alias("signals"), (F.col("later") * sign).alias("led"),
+                           (F.col("earlier") * sign).alias("followed"))
+
+    at_site = points.join(neighbours(["site"]), ["site", "t"])
+    sums = (total(at_site, 1).unionByName(total(neighbours(node), -1)).groupBy(*node)
+            .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("signals", "led", "followed")]))
+    return sums.withColumn("lead_share", F.try_divide(F.col("led"), F.col("led") + F.col("followed")))
+
+
 def cross_feed(signals: DataFrame, tolerance_seconds: int = 300) -> DataFrame:
     """Each alarm signal with the probe-down signals at its site within the tolerance.
 

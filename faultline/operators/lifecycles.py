@@ -7,13 +7,15 @@ close count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline import schemas as S
 from faultline.functions.rows import row_hash
 from faultline.functions.times import seconds_between, utc_hour
 from faultline.operators.events import event_time_of
+from faultline.operators.rules import default_rules, matched_rules
+from faultline.operators.sequences import sessionize
 
 CREATE, UPDATE, CLOSE = "create", "update", "close"
 
@@ -36,8 +38,7 @@ def lifecycles(actions: DataFrame) -> DataFrame:
     One aggregation gives each problem's opening; its distinct close times are
     joined to it and a second aggregation on the same key picks the first one
     at or after the opening. Both aggregations and the join share the
-    partitioning by (feed, event_id); a hot key's close rows are split by
-    adaptive skew-join handling. Repeated rows change nothing since only
+    partitioning by (feed, event_id); a problem's different close times are few. Repeated rows change nothing since only
     minima are taken.
     """
     keyed = actions.where(F.col("event_id").isNotNull())
@@ -166,3 +167,30 @@ def merge_state(state: DataFrame, seen: DataFrame, facts: DataFrame) -> tuple[Da
     agg = combined.groupBy("feed", "event_id").agg(latest.alias("_latest"), F.min("first_seen").alias("first_seen"),
                                                    F.sum("n").alias("distinct_rows"))
     return _finish_state(agg), new_rows.select("feed", "event_id", "row_hash")
+
+
+def suppress_flaps(events: DataFrame, hold_down_seconds: int = 3600) -> DataFrame:
+    """One fault signal per rule for each burst of an alarm's creates and closes.
+
+    ``events`` are unified events. An alarm is a trigger on a host; its rows form a burst as long as each comes at
+    most ``hold_down_seconds`` after the one before. A row without host, trigger or time is a burst of its own.
+    ``signals`` counts the creates that the signal stands for.
+    """
+    rows = (events.where(F.col("feed").isin(*S.ALARM_FEEDS) & F.col("zabbix_action").isin("create", "close"))
+            .select("feed", F.col("entity").alias("host_name"), "trigger_id", "site", "event_time",
+                    matched_rules(default_rules()).alias("rules")))
+    alarm = ["feed", "host_name", "trigger_id"]
+    known = F.col("host_name").isNotNull() & F.col("trigger_id").isNotNull() & F.col("event_time").isNotNull()
+    alone = (rows.where(~known).select(F.explode("rules").alias("rule"), *alarm, "site", F.col("event_time").alias("signal_time"),
+                                       F.col("event_time").alias("burst_end"), F.lit(1).cast("bigint").alias("signals")))
+    bursts = sessionize(rows.where(known), alarm, "event_time", hold_down_seconds, out_col="burst")
+    # A null among the rules stands for the row itself, which may end the burst without matching any rule.
+    each = bursts.withColumn("rule", F.explode(F.array_append("rules", F.lit(None).cast("string"))))
+    first = F.min(F.struct("event_time", F.col("site").isNull().alias("unknown"), "site"))
+    per_rule = (each.groupBy(*alarm, "burst", "rule")
+                .agg(first.alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("signals"))
+                .withColumn("burst_end", F.max("last").over(Window.partitionBy(*alarm, "burst")))
+                .where(F.col("rule").isNotNull()))
+    columns = ["feed", "rule", "host_name", "trigger_id", "site", "signal_time", "burst_end", "signals"]
+    return (per_rule.select(*alarm, "rule", F.col("first.site").alias("site"), F.col("first.event_time").alias("signal_time"),
+                            "burst_end", "signals").select(*columns).unionByName(alone.select(*columns)))

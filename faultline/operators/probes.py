@@ -8,12 +8,14 @@ milliseconds. Value 0 is down; 1 or more is a ping time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline import schemas as S
+from faultline.functions.patterns import equals_any
 from faultline.functions.times import epoch_millis_time, utc_day, utc_hour
-from faultline.operators.rules import HIGH_THRESHOLD
+from faultline.operators.events import unified_columns
+from faultline.operators.rules import HIGH_THRESHOLD, PROBE_TYPES
 from faultline.operators.sequences import nearest_marked
 
 PATH = list(S.PROBE_PATH)
@@ -84,32 +86,64 @@ def value_quantiles(samples: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("_q")[2].alias("p99")))
 
 
-def fit_ping_baseline(samples: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Each path's normal ping behaviour: median and median absolute deviation of its ping values.
+def _ping_counts(samples: DataFrame) -> DataFrame:
+    """How often each path has each ping value; a busy path shrinks to its different values."""
+    return samples.where(F.col("value") >= 1).groupBy(*PATH, "value").agg(F.count(F.lit(1)).alias("n"))
 
-    Two grouped approximate-percentile passes; both are mergeable sketches, so
-    a busy path is aggregated map-side rather than in one task.
-    """
-    pings = samples.where(F.col("value") >= 1)
-    medians = pings.groupBy(*PATH).agg(F.count(F.lit(1)).alias("pings"),
-                                       F.percentile_approx("value", 0.5, accuracy).alias("median"))
-    deviations = (pings.join(medians.select(*PATH, "median"), PATH)
-                  .withColumn("dev", F.abs(F.col("value") - F.col("median")))
-                  .groupBy(*PATH).agg(F.percentile_approx("dev", 0.5, accuracy).alias("mad")))
+
+def fit_ping_baseline(samples: DataFrame) -> DataFrame:
+    """Each path's normal ping behaviour: median and median absolute deviation of its ping values."""
+    counts = _ping_counts(samples)
+    medians = counts.groupBy(*PATH).agg(F.sum("n").alias("pings"), F.percentile("value", 0.5, F.col("n")).alias("median"))
+    deviations = (counts.join(medians.select(*PATH, "median"), PATH)
+                  .groupBy(*PATH).agg(F.percentile(F.abs(F.col("value") - F.col("median")), 0.5, F.col("n")).alias("mad")))
     return medians.join(deviations, PATH)
 
 
-def score_pings(samples: DataFrame, baseline: DataFrame, k: float = 5.0, min_pings: int = 10,
-                fallback_threshold: int = HIGH_THRESHOLD) -> DataFrame:
+def score_pings(samples: DataFrame, baseline: DataFrame, k: float = 5.0, prior_pings: int = 10,
+                prior_threshold: int = HIGH_THRESHOLD) -> DataFrame:
     """Flag ping values far above their path's baseline.
 
-    The threshold is median + k * max(MAD, 1) (a robust z-score; MAD is scaled
-    by 1.4826 to match a standard deviation). Paths with fewer than
-    ``min_pings`` pings fall back to the fixed threshold.
+    A path's own threshold is median + k * max(MAD, 1) (a robust z-score; MAD is
+    scaled by 1.4826 to match a standard deviation). It is averaged with
+    ``prior_threshold``, which weighs as much as ``prior_pings`` pings, so a path
+    with few pings leans on the general threshold and one with many on its own.
     """
-    scale = F.greatest(F.col("mad") * F.lit(1.4826), F.lit(1.0))
-    learned = F.col("median") + F.lit(k) * scale
-    threshold = F.when(F.col("pings") >= min_pings, learned).otherwise(F.lit(float(fallback_threshold)))
+    own = F.col("median") + F.lit(k) * F.greatest(F.col("mad") * F.lit(1.4826), F.lit(1.0))
+    threshold = (own * F.col("pings") + F.lit(float(prior_threshold * prior_pings))) / (F.col("pings") + F.lit(prior_pings))
     return (samples.where(F.col("value") >= 1).join(baseline, PATH, "left")
             .select(*PATH, F.col("t").alias("event_time"), "value", "median", "mad",
                     threshold.alias("threshold"), (F.col("value") > threshold).alias("anomalous")))
+
+
+def lower_medians(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key the least ``value`` that at least half of its values don't exceed, as ``baseline``.
+
+    ``counts`` has ``keys``, a positive whole ``value`` and how often it occurs (``n``). Values are first summed by
+    their eight leading bits; only those that share the median's are then put in order, so no task sorts all
+    values of a key.
+    """
+    low_bits = "greatest(length(bin(value)) - 8, 0)"
+    counts = counts.withColumn("_lead", F.expr(f"shiftleft(shiftright(value, {low_bits}), {low_bits})"))
+    leads = counts.groupBy(*keys, "_lead").agg(F.sum("n").alias("_in"))
+    upto = Window.partitionBy(*keys).orderBy("_lead").rowsBetween(Window.unboundedPreceding, 0)
+    middle = (leads.select(*keys, "_lead", "_in", F.sum("_in").over(upto).alias("_upto"),
+                           F.sum("_in").over(Window.partitionBy(*keys)).alias("_all"))
+              .where((F.col("_upto") * 2 >= F.col("_all")) & ((F.col("_upto") - F.col("_in")) * 2 < F.col("_all")))
+              .select(*keys, "_lead", (F.col("_upto") - F.col("_in")).alias("_before"), "_all"))
+    within = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    return (counts.join(middle, [*keys, "_lead"])
+            .withColumn("_upto", F.col("_before") + F.sum("n").over(within))
+            .where(F.col("_upto") * 2 >= F.col("_all"))
+            .groupBy(*keys).agg(F.min("value").alias("baseline")))
+
+
+def high_latency_signals(samples: DataFrame, high_threshold: int = HIGH_THRESHOLD, factor: int = 3) -> DataFrame:
+    """A signal for each ping above ``high_threshold`` and above ``factor`` times its path's median ping."""
+    exact = lambda c: F.col(c).cast("decimal(20,0)")  # the product may exceed 64 bits
+    baseline = lower_medians(_ping_counts(samples), PATH)
+    high = samples.where(equals_any(F.col("metrictype"), PROBE_TYPES) & (F.col("value") > high_threshold))
+    columns = unified_columns(S.NQA, F.col)
+    return (high.join(baseline, PATH).where(exact("value") > exact("baseline") * F.lit(factor))
+            .select(columns["feed"].alias("feed"), F.lit("probe_high_latency").alias("rule"),
+                    *[columns[c].alias(c) for c in ("site", "entity", "event_id", "event_time")], "value", "baseline"))

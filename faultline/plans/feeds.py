@@ -261,3 +261,23 @@ def source_trigger_conditions(spark: SparkSession, tables_dir: str) -> DataFrame
     matched = rules.match_rules(events, rules.description_conditions(),
                                 keep=("feed", "zabbix_action", "site", "entity", "event_id", "event_time"))
     return matched.select("feed", "rule", "zabbix_action", "site", "entity", "event_id", "event_time")
+
+
+def probe_high_latency_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pings far above what is usual on their own probe path, as fault signals."""
+    return P.high_latency_signals(_samples(spark, tables_dir))
+
+
+def alarm_flap_suppression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One fault signal per rule for each burst of a flapping alarm."""
+    return L.suppress_flaps(unify_events(spark, tables_dir))
+
+
+def site_signal_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarter hours in which a site's fault signals jump far above their level of the day before."""
+    return C.site_anomalies(match_fault_rules(spark, tables_dir))
+
+
+def root_cause_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosts and probe paths that tend to fail shortly before others at their site."""
+    return C.leaders(match_fault_rules(spark, tables_dir))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from faultline.operators import probes as P
 
 
@@ -26,3 +28,13 @@ def test_anomaly_model_held_out_accuracy(spark):
     false_alarms = len(flagged - spike_times)
     assert caught == len(spike_times)
     assert false_alarms <= 0.01 * len(test)
+
+
+def test_lower_median_is_exact(spark):
+    rng = random.Random(2)
+    values = {"small": [1, 1, 2, 9], "even": [5, 6], "one": [2**62 + 1], "wide": [rng.randrange(1, 10 ** rng.randrange(1, 18)) for _ in range(999)],
+              "close": [10**12 + rng.randrange(50) for _ in range(500)]}
+    rows = [(k, v) for k, found in values.items() for v in found]
+    counts = spark.createDataFrame(rows, "k string, value long").groupBy("k", "value").agg(F.count("*").alias("n"))
+    found = {r["k"]: r["baseline"] for r in P.lower_medians(counts, ["k"]).collect()}
+    assert found == {k: sorted(v)[(len(v) - 1) // 2] for k, v in values.items()}
