@@ -48,6 +48,16 @@ def json_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
+def plain_type(value: Column) -> Column:
+    """The type of a VARIANT value in JSON terms; ``integer`` is any number without a fraction, such as 3 or 1.0."""
+    t, number = json_type(value), F.try_variant_get(value, "$", "double")
+    whole = t.isin(*_INTEGER_TYPES) | (t.startswith("DECIMAL(") & t.endswith(",0)")) | (
+        t.isin("DOUBLE", "FLOAT") & ((F.abs(number) >= F.lit(2.0 ** 53)) | (number == F.floor(number))))
+    return (F.when(t == "STRING", F.lit("string")).when(t == "BOOLEAN", F.lit("boolean")).when(t == "VOID", F.lit("null"))
+            .when(t.startswith("OBJECT<"), F.lit("object")).when(t.startswith("ARRAY<"), F.lit("array"))
+            .when(whole, F.lit("integer")).otherwise(F.lit("number")))
+
+
 def _null_or(t: Column, cond: Column) -> Column:
     return F.coalesce(t.isNull() | (t == F.lit("VOID")) | cond, F.lit(False))
 

@@ -7,7 +7,7 @@ so a whole topic is handled in a single projection with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline import schemas as S
@@ -41,14 +41,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
                            utf8_text(F.col("value")).alias("value"))
 
 
-def with_route(messages: DataFrame) -> DataFrame:
-    """Adds each message's routing, ``feed`` and ``reason``, and its looked-up fields.
-
-    The value is parsed once. Internal columns keep what later steps need so
-    they never parse again: ``_keys`` (the top-level member names), and for
-    every wire field of the message's feed ``_m_<field>`` (its value) and
-    ``_t_<field>`` (its JSON type).
-    """
+def _routed(messages: DataFrame) -> DataFrame:
+    """Adds ``feed`` and ``reason``, the parsed value (``_record``) and its top-level member names (``_keys``)."""
     text = utf8_text(F.col("value"))
     df = messages.withColumn("_text", text)
     df = df.withColumn("_keys", F.json_object_keys("_text"))
@@ -68,8 +62,36 @@ def with_route(messages: DataFrame) -> DataFrame:
               .when(repeated, F.lit(REPEATED_KEY))
               .when(~readable, F.lit(NOT_JSON_OBJECT))
               .when(feed == F.lit(UNKNOWN), F.lit(NO_FEED_FIELDS)))
-    df = df.withColumn("feed", feed).withColumn("reason", reason).drop("_text")
-    return _with_members(df)
+    return df.withColumn("feed", feed).withColumn("reason", reason).drop("_text")
+
+
+def with_route(messages: DataFrame) -> DataFrame:
+    """Adds each message's routing, ``feed`` and ``reason``, and its looked-up fields.
+
+    The value is parsed once. Internal columns keep what later steps need so
+    they never parse again: ``_keys`` (the top-level member names), and for
+    every wire field of the message's feed ``_m_<field>`` (its value) and
+    ``_t_<field>`` (its JSON type).
+    """
+    return _with_members(_routed(messages))
+
+
+def field_inventory(messages: DataFrame) -> DataFrame:
+    """Which top-level fields and JSON types each feed's readable messages carry, how often, and since when.
+
+    ``share`` is relative to all readable messages of the feed, also those that lack the field.
+    """
+    readable = _routed(messages).where(F.col("reason").isNull() | (F.col("reason") == NO_FEED_FIELDS))
+    members = F.map_entries(F.try_variant_get("_record", "$", "map<string,variant>"))
+    found = F.transform(members, lambda m: F.struct(m["key"].alias("field"), J.plain_type(m["value"]).alias("json_type")))
+    # An entry without a name stands for the message itself, to count the feed's messages in the same pass.
+    message = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("json_type")))
+    counts = (readable.select("feed", "timestamp", F.explode(F.concat(found, message)).alias("f"))
+              .groupBy("feed", "f.field", "f.json_type")
+              .agg(F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
+    of_feed = F.max(F.when(F.col("field").isNull(), F.col("messages"))).over(Window.partitionBy("feed"))
+    return (counts.withColumn("share", F.col("messages") / of_feed).where(F.col("field").isNotNull())
+            .select("feed", "field", "json_type", "messages", "share", "first_seen", "last_seen"))
 
 
 def _fields_by_name() -> dict[str, list[str]]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,7 +83,11 @@ def generate_feed_files(spark: SparkSession, tables_dir: str, seed: int = DEFAUL
     generated records; the documents go under ``out_dir`` (a fresh folder in
     the shared folder by default), replacing earlier output.
     """
-    specs, records = generated_records(spark, _specs(spark, tables_dir), seed)
+    return _write_feeds(spark, _specs(spark, tables_dir), seed, rows_per_file, out_dir)
+
+
+def _write_feeds(spark: SparkSession, specs_df: DataFrame, seed: int, rows_per_file: int, out_dir: str | None) -> DataFrame:
+    specs, records = generated_records(spark, specs_df, seed)
     out_dir = out_dir or fresh_dir(spark, "generated")
     for spec in specs:
         E.write_envelopes(spark, records.where(F.col("feed") == spec.feed), f"{out_dir}/{spec.feed}",
@@ -90,6 +95,30 @@ def generate_feed_files(spark: SparkSession, tables_dir: str, seed: int = DEFAUL
     return records
 
 
+def read_spec_folder(spark: SparkSession, folder: str, feeds: Iterable[str], amount: int) -> DataFrame:
+    """The specs of the chosen feeds from a folder that holds ``<feed>.json`` and ``<feed>_field.json`` for each.
+
+    A missing file stops the job with an error that names it.
+    """
+    def text(name: str) -> str:
+        return spark.read.text(f"{folder}/{name}", wholetext=True).agg(F.coalesce(F.max("value"), F.lit(""))).first()[0]
+
+    rows = [(feed, text(f"{feed}.json"), text(f"{feed}_field.json"), amount, None, None) for feed in feeds]
+    return spark.createDataFrame(rows, "feed string, template string, field_spec string, amount bigint, "
+                                       "period_start timestamp, period_end timestamp")
+
+
+def generate_from_spec_folder(spark: SparkSession, folder: str, feeds: Iterable[str] = ("nqa_raw", "TCI", "Zabbix_events"),
+                              amount: int = 1, seed: int = DEFAULT_SEED, rows_per_file: int = 10000,
+                              out_dir: str | None = None) -> DataFrame:
+    """Generate ``amount`` records of each chosen feed from template and field files, as envelope documents.
+
+    The files are read before anything is generated. Returns the records; see :func:`generate_feed_files`.
+    """
+    use_utc(spark)
+    return _write_feeds(spark, read_spec_folder(spark, folder, feeds, amount), seed, rows_per_file, out_dir)
+
+
 def tci_records(tci: DataFrame) -> DataFrame:
     """Cloud alarms as JSON records: the 18 fields in wire order, nulls written as null."""
     value = F.to_json(F.struct(*[F.col(n) for n, _ in S.TCI_FIELDS]), {"ignoreNullFields": "false"})

@@ -169,3 +169,8 @@ def round_trip_feeds(spark: SparkSession, tables_dir: str, seed: int = 42,
     return (valid.join(per_feed, "feed", "left").join(published, "feed", "left")
             .select("feed", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                               for c in ("generated", "published", "received", "missing", "extra")]))
+
+
+def topic_schema_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields and JSON types that each feed's messages really carry, to notice changes of their schema."""
+    return M.field_inventory(_messages(spark, tables_dir))

@@ -87,7 +87,7 @@ def envelope_documents(records: DataFrame, envelope_key: str, rows_per_file: int
 
 def write_envelopes(spark: SparkSession, records: DataFrame, path: str, envelope_key: str,
                     rows_per_file: int, order: str = "record_id") -> None:
-    """Write one document per shard under ``path`` (one folder per shard), replacing earlier output.
+    """Write each shard's document as a file of its own under ``path``, replacing earlier output.
 
     Zero records give a single empty envelope.
     """
@@ -95,7 +95,7 @@ def write_envelopes(spark: SparkSession, records: DataFrame, path: str, envelope
     if records.isEmpty():
         head = '{"' + envelope_key.replace("\\", "\\\\").replace('"', '\\"') + '":[]}'
         docs = spark.range(1).select(F.lit(0).cast("bigint").alias("shard"), F.lit(head).alias("document"))
-    docs.write.mode("overwrite").partitionBy("shard").text(path)
+    docs.select("document").write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
 
 
 def rank_records(records: DataFrame, order_cols: list[Column], rows_per_file: int) -> DataFrame:
