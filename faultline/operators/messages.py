@@ -248,6 +248,30 @@ def quarantine(messages: DataFrame) -> DataFrame:
                                                   F.col("violations").alias("reasons")])
 
 
+def _mended_fields() -> Column:
+    """Violations that need no guess to repair: a whole number that came as text where the feed has a number."""
+    mended = []
+    for name, feeds in _fields_by_name().items():
+        of_numbers = [f for f in feeds if dict(S.FEED_FIELDS[f])[name] == S.BIGINT]
+        if of_numbers:
+            text = F.when(F.col("feed").isin(*of_numbers) & (F.col(_t(name)) == "STRING"), J.cast_to(F.col(_m(name)), S.STRING))
+            mended.append(F.when(text.rlike(r"\A-?[0-9]+\z") & text.try_cast("bigint").isNotNull(), F.lit(f"type:{name}")))
+    return F.array_compact(F.array(*mended))
+
+
+def split_recoverable(quarantined: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Quarantined messages that can be mended, as unified events with their ``repairs``, and the others unchanged.
+
+    Two repairs are made: fields that the feed doesn't have are dropped, and whole numbers given as text
+    are read as numbers. A message with any other violation stays as it is.
+    """
+    checked = with_validation(with_route(quarantined))
+    wrong = F.filter("violations", lambda v: ~v.startswith("extra:"))
+    mended = (F.col("feed") != UNKNOWN) & ~F.col("valid") & (F.size(F.array_except(wrong, _mended_fields())) == 0)
+    recovered = keep_where(checked, mended, [*COORDINATES, *_unified_from_record(), F.col("violations").alias("repairs")])
+    return recovered, keep_where(checked, ~mended, quarantined.columns)
+
+
 def encode_messages(df: DataFrame, key: Column | str | None) -> DataFrame:
     """Rows as keyed JSON messages: every field in table order, nulls written as null."""
     key_col = F.lit(key) if isinstance(key, str) else (key if key is not None else F.lit(None))

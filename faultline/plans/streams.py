@@ -5,6 +5,8 @@ source in the Kafka layout) with ``availableNow``, so it processes all that
 is there and stops, exactly as a live job would after catching up. Sinks and
 checkpoints go to a fresh folder under the shared folder; running the query
 again with the same checkpoint would resume, and with a new one would replay.
+Each job reads the topic that ``source`` names instead when one is given, such
+as a Kafka topic.
 """
 
 from __future__ import annotations
@@ -29,10 +31,10 @@ from faultline.streaming import upsert as U
 EVENT_FIELDS = [n for n, _ in S.EVENT_COLUMNS]
 
 
-def _source(spark: SparkSession, tables_dir: str, max_per_trigger: int | None = None,
+def _source(spark: SparkSession, tables_dir: str, source: Transport | None, max_per_trigger: int | None = None,
             max_files_per_trigger: int | None = None, skip_errors: bool = False) -> DataFrame:
     use_utc(spark)
-    return read_topic(spark, stored_topic(tables_dir), streaming=True, max_per_trigger=max_per_trigger,
+    return read_topic(spark, source or stored_topic(tables_dir), streaming=True, max_per_trigger=max_per_trigger,
                       max_files_per_trigger=max_files_per_trigger, skip_errors=skip_errors)
 
 
@@ -42,7 +44,8 @@ def _run(query) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def consume_alarm_topic(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+def consume_alarm_topic(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                        source: Transport | None = None) -> DataFrame:
     """Every message of the topic with key and value decoded to text, stored with checkpointed progress.
 
     Running again with the same ``run_dir`` resumes after the stored progress;
@@ -50,12 +53,13 @@ def consume_alarm_topic(spark: SparkSession, tables_dir: str, run_dir: str | Non
     offset into a new sink and checkpoint.
     """
     run_dir = run_dir or fresh_dir(spark, "consume")
-    _run(B.consume_topic(_source(spark, tables_dir, skip_errors=True), f"{run_dir}/messages", f"{run_dir}/checkpoint"))
+    _run(B.consume_topic(_source(spark, tables_dir, source, skip_errors=True), f"{run_dir}/messages", f"{run_dir}/checkpoint"))
     return spark.read.parquet(f"{run_dir}/messages")
 
 
 def stream_ingest_topic(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
-                        max_per_trigger: int = 1_000_000, max_files_per_trigger: int = 100) -> DataFrame:
+                        max_per_trigger: int = 1_000_000, max_files_per_trigger: int = 100,
+                        source: Transport | None = None) -> DataFrame:
     """The event table and quarantine kept up to date from the topic, exactly once across restarts.
 
     Each micro-batch takes at most ``max_per_trigger`` messages from Kafka (or
@@ -64,21 +68,23 @@ def stream_ingest_topic(spark: SparkSession, tables_dir: str, run_dir: str | Non
     """
     run_dir = run_dir or fresh_dir(spark, "stream-ingest")
     limits = (max_per_trigger, max_files_per_trigger)
-    _run(B.ingest_events(_source(spark, tables_dir, *limits), f"{run_dir}/events", f"{run_dir}/cp-events"))
-    _run(B.ingest_quarantine(_source(spark, tables_dir, *limits), f"{run_dir}/quarantine",
+    _run(B.ingest_events(_source(spark, tables_dir, source, *limits), f"{run_dir}/events", f"{run_dir}/cp-events"))
+    _run(B.ingest_quarantine(_source(spark, tables_dir, source, *limits), f"{run_dir}/quarantine",
                              f"{run_dir}/cp-quarantine"))
     return spark.read.parquet(f"{run_dir}/events").select("topic", "partition", "offset", *EVENT_FIELDS)
 
 
-def stream_fault_signals(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_fault_signals(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                         source: Transport | None = None) -> DataFrame:
     """Fault signals appended to a signal table as messages arrive; unreadable or invalid ones are quarantined."""
     run_dir = run_dir or fresh_dir(spark, "stream-signals")
-    _run(B.fault_signals(_source(spark, tables_dir), f"{run_dir}/signals", f"{run_dir}/checkpoint"))
-    _run(B.ingest_quarantine(_source(spark, tables_dir), f"{run_dir}/quarantine", f"{run_dir}/cp-quarantine"))
+    _run(B.fault_signals(_source(spark, tables_dir, source), f"{run_dir}/signals", f"{run_dir}/checkpoint"))
+    _run(B.ingest_quarantine(_source(spark, tables_dir, source), f"{run_dir}/quarantine", f"{run_dir}/cp-quarantine"))
     return spark.read.parquet(f"{run_dir}/signals")
 
 
-def stream_windowed_fault_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_windowed_fault_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                                 source: Transport | None = None) -> DataFrame:
     """Fault signals per 15-minute window from the live topic, tolerating an hour of lateness.
 
     Windows the watermark has closed are written by the stream, once each.
@@ -86,56 +92,61 @@ def stream_windowed_fault_counts(spark: SparkSession, tables_dir: str, run_dir:
     stored topic in one batch pass, so every window is reported.
     """
     run_dir = run_dir or fresh_dir(spark, "stream-windows")
-    query = B.windowed_fault_counts(_source(spark, tables_dir), f"{run_dir}/windows", f"{run_dir}/checkpoint")
+    query = B.windowed_fault_counts(_source(spark, tables_dir, source), f"{run_dir}/windows", f"{run_dir}/checkpoint")
     _run(query)
     closed = spark.read.schema("site string, feed string, rule string, window_start timestamp, "
                                "window_end timestamp, signals long").parquet(f"{run_dir}/windows")
     watermark = (query.lastProgress or {}).get("eventTime", {}).get("watermark", "1970-01-01T00:00:00.000Z")
     wm = F.to_timestamp(F.lit(watermark))
     # An event may be dated well after its arrival, so open windows are picked by event time alone.
-    messages = read_topic(spark, stored_topic(tables_dir), streaming=False)
+    messages = read_topic(spark, source or stored_topic(tables_dir), streaming=False)
     still_open = windowed_counts(B.signal_stream(messages)).where(F.col("window_end") > wm)
     return closed.where(F.col("window_end") <= wm).unionByName(still_open)
 
 
-def stream_alarm_lifecycles(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_alarm_lifecycles(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                            source: Transport | None = None) -> DataFrame:
     """Alarm lifecycles built from the live topic, emitted as opens and closes become known."""
     run_dir = run_dir or fresh_dir(spark, "stream-lifecycles")
-    _run(ST.alarm_lifecycles(_source(spark, tables_dir), f"{run_dir}/changes", f"{run_dir}/checkpoint"))
+    _run(ST.alarm_lifecycles(_source(spark, tables_dir, source), f"{run_dir}/changes", f"{run_dir}/checkpoint"))
     changes = spark.read.schema(ST.LIFECYCLE_OUT).parquet(f"{run_dir}/changes")
     return ST.current_lifecycles(changes)
 
 
-def stream_probe_outages(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_probe_outages(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                         source: Transport | None = None) -> DataFrame:
     """Probe outages detected on the live topic; open ones have no end yet."""
     run_dir = run_dir or fresh_dir(spark, "stream-outages")
-    _run(ST.probe_outages(_source(spark, tables_dir), f"{run_dir}/changes", f"{run_dir}/checkpoint"))
+    _run(ST.probe_outages(_source(spark, tables_dir, source), f"{run_dir}/changes", f"{run_dir}/checkpoint"))
     changes = spark.read.schema(ST.OUTAGE_OUT).parquet(f"{run_dir}/changes")
     return ST.latest_versions(changes, [*S.PROBE_PATH, "outage_start"],
                               [*S.PROBE_PATH, "outage_start", "outage_end", "down_samples"])
 
 
-def stream_cross_feed_correlation(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_cross_feed_correlation(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                                  source: Transport | None = None) -> DataFrame:
     """Alarm and probe-down signal pairs at one site within five minutes, from the live topic."""
     run_dir = run_dir or fresh_dir(spark, "stream-correlation")
-    _run(J.alarm_probe_pairs(_source(spark, tables_dir), f"{run_dir}/pairs", f"{run_dir}/checkpoint"))
+    _run(J.alarm_probe_pairs(_source(spark, tables_dir, source), f"{run_dir}/pairs", f"{run_dir}/checkpoint"))
     return spark.read.parquet(f"{run_dir}/pairs")
 
 
-def stream_demultiplex_topic(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_demultiplex_topic(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                             source: Transport | None = None) -> DataFrame:
     """The mixed topic split continuously into per-feed topics and a dead-letter topic."""
     run_dir = run_dir or fresh_dir(spark, "stream-demux")
     transport = Transport("parquet", f"{run_dir}/topics")
-    _run(B.demultiplex(_source(spark, tables_dir), transport, f"{run_dir}/checkpoint"))
+    _run(B.demultiplex(_source(spark, tables_dir, source), transport, f"{run_dir}/checkpoint"))
     out = spark.read.parquet(transport.path)
     return out.select(F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"),
                       F.col("topic").alias("target_topic"), "key", "value")
 
 
-def stream_alarm_state_upsert(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_alarm_state_upsert(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                              source: Transport | None = None) -> DataFrame:
     """The alarm state table merged from the live topic, batch by batch, idempotently."""
     run_dir = run_dir or fresh_dir(spark, "stream-state")
-    _run(U.alarm_state(_source(spark, tables_dir), f"{run_dir}/state", f"{run_dir}/seen", f"{run_dir}/checkpoint"))
+    _run(U.alarm_state(_source(spark, tables_dir, source), f"{run_dir}/state", f"{run_dir}/seen", f"{run_dir}/checkpoint"))
     return U.read_state(spark, f"{run_dir}/state").select(*L.STATE_COLUMNS)
 
 

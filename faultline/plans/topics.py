@@ -88,6 +88,25 @@ def ingest_monitoring_topic(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.schema(schema).parquet(f"{out_dir}/events")
 
 
+def recover_quarantined_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest the topic, then mend the quarantined messages that need no guess and add them to the event table.
+
+    The others stay in the quarantine. A rerun replaces both tables, so it adds nothing. Returns the recovered
+    events with their repairs.
+    """
+    out_dir = out_dir or fresh_dir(spark, "ingest")
+    ingest_monitoring_topic(spark, tables_dir, out_dir)
+    recovered, rest = M.split_recoverable(spark.read.parquet(f"{out_dir}/quarantine"))
+    recovered.write.mode("overwrite").parquet(f"{out_dir}/recovered")
+    remaining = fresh_dir(spark, "remaining")  # a table can't be replaced while it is read
+    rest.write.parquet(remaining)
+    spark.read.parquet(remaining).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    recovered = spark.read.parquet(f"{out_dir}/recovered")
+    (recovered.drop("repairs").withColumn("event_date", utc_day(F.col("event_time")))
+     .write.mode("append").partitionBy("feed", "event_date").parquet(f"{out_dir}/events"))
+    return recovered
+
+
 def delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages, bytes, null values and repeated values per topic and key."""
     return TR.delivery_audit(_messages(spark, tables_dir))

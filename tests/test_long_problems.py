@@ -6,6 +6,7 @@ import json
 from datetime import datetime, timedelta
 
 from faultline import schemas as S
+from faultline.plans.streams import stream_alarm_lifecycles
 from faultline.sources.topics import Transport, read_topic
 from faultline.streaming.stateful import LIFECYCLE_OUT, alarm_lifecycles, current_lifecycles
 
@@ -36,5 +37,7 @@ def test_lifecycles_over_many_deliveries(spark, scratch):
         alarm_lifecycles(read_topic(spark, Transport("parquet", topic)), f"{scratch}/out", f"{scratch}/cp").awaitTermination()
     found = current_lifecycles(spark.read.schema(LIFECYCLE_OUT).parquet(f"{scratch}/out")).collect()
     hours = lambda t: None if t is None else (t - START).total_seconds() / 3600
+    at_once = stream_alarm_lifecycles(spark, "", f"{scratch}/at-once", Transport("parquet", topic)).collect()
+    assert set(at_once) == set(found)
     assert {r.event_id: (r.host_name, hours(r.opened), hours(r.closed)) for r in found} == {
         1: ("h1", 0, 22), 2: ("h0", 0.5, 1), 3: ("h1", 9, 40), 4: ("h1", 17, None)}
