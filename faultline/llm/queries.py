@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import exactdedup, mixing, packing, quality, sharding, similar, tokenfiles, topk, warc
+from faultline.llm import clustering, exactdedup, mixing, packing, quality, sharding, similar, tokenfiles, topk, warc
 from faultline.llm.tokens import ids_crc32
 from faultline.session import fresh_dir
 
@@ -79,3 +79,9 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mix all sources with weights 1, 2 and 3 in turn, using no document more than three times."""
     return mixing.plan_mix(table(spark, sf_dir, "documents"))
+
+
+def clustered_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Assign every vector to one of 16 clusters; one row for each vector with its cluster's figures."""
+    return clustering.cluster_vectors(table(spark, sf_dir, "embeddings")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", clustering.centroid_sha256("centroid").alias("centroid_sha256"))
