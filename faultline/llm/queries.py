@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import clustering, exactdedup, mixing, packing, quality, sharding, similar, tokenfiles, topk, warc
+from faultline.llm import clustering, exactdedup, mixing, packing, quality, repeats, sharding, similar, tokenfiles, topk, warc
 from faultline.llm.tokens import ids_crc32
 from faultline.session import fresh_dir
 
@@ -85,3 +85,10 @@ def clustered_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Assign every vector to one of 16 clusters; one row for each vector with its cluster's figures."""
     return clustering.cluster_vectors(table(spark, sf_dir, "embeddings")).select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", clustering.centroid_sha256("centroid").alias("centroid_sha256"))
+
+
+def unrepeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cut every passage of 200 bytes or more that stands anywhere else; one row for each document."""
+    return repeats.cut_repeats(table(spark, sf_dir, "documents")).select(
+        "doc_id", "n_bytes", F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["length"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
