@@ -2,10 +2,14 @@
 
 A suffix array would put all places of the corpus in the order of the text that follows them, and passages that
 repeat would be neighbours. Sorting all places moves many times the corpus. But as in induced sorting, a few places
-decide for most of the others. Of each string of the wanted length, the smallest of its short substrings is its
-anchor, so equal strings have equal anchors at the same place. Only stretches of text around one anchor are sorted:
-neighbours that agree as a whole repeat, and an anchor that occurs once means that nothing around it repeats. What
-that leaves open, mainly the ends of common passages, is then sorted string by string.
+decide for most of the others:
+
+1. Of each string of the wanted length, the smallest of its short substrings is its anchor, so equal strings have
+   equal anchors at the same place. Stretches of strings around one anchor are sorted by anchor and whole text.
+   Neighbours that agree as a whole repeat. Around an anchor that occurs once, nothing repeats.
+2. What that leaves open, mainly the ends of common passages, is sorted again in blocks of eight strings: by the
+   core that all eight share, then by the rest.
+3. Strings of blocks whose core repeats, but not the rest, are sorted one by one.
 """
 
 from __future__ import annotations
@@ -25,8 +29,16 @@ from faultline.llm.frames import stored
 PART = 1 << 20
 
 _BASE = 0xD6E8FEB86659FD93
-#: What a stretch (its first string, number of strings, in a row's text) turned out to be, or waits for.
+#: Strings in a block, one for each byte of a number.
+BLOCK = 8
+#: What some strings turned out to be, or wait for: repeated; not settled by this sort; their ``a`` occurs in one
+#: form only, once or several times; it occurs in several forms, all of which go to the next sort anyway.
 REPEATED, COMPARE, ALONE, SEVERAL, COMPARED = range(5)
+_FIELDS = ["state", "row", "first", "strings", "a", "b", "left", "right"]
+#: ``strings`` strings of a row's text, the first of which begins at ``first``. They are sorted by ``a``, then ``b``. Settled
+#: ones pass the sort with a random ``a``; those for the next sort keep theirs in ``b``.
+_SCHEMA = "state int, " + ", ".join(f"{f} long" for f in _FIELDS[1:])
+_REMOVED = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -46,8 +58,9 @@ class _Hashes:
     """Hashes of any stretches, of 8 bytes at least, of at most ``2 * PART`` bytes."""
 
     def __init__(self, text: bytes):
-        eights = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, dtype=np.uint8), 8)
-        terms = _mixed(np.ascontiguousarray(eights).view("<u8").ravel())
+        eights = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text + bytes(8), dtype=np.uint8), 8)
+        self.eights = np.ascontiguousarray(eights).view("<u8").ravel()  # the eight bytes that begin at each place
+        terms = _mixed(self.eights[:len(text) - 7])
         self.sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(terms * _powers(_BASE)[:len(terms)])])
 
     def of(self, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
@@ -58,24 +71,32 @@ class _Hashes:
         return _mixed((self.sums[length - 7:] - self.sums[:n]) * _powers(pow(_BASE, -1, 1 << 64))[:n])
 
 
-def _together(texts: Iterator[tuple[int, int, bytes]], length: int) -> Iterator[tuple[bytes, np.ndarray, np.ndarray, np.ndarray]]:
-    """Join short texts and cut long ones: (bytes, where each text begins there, its row, its place in the row's text)."""
+def _together(texts: Iterator[tuple[int, int, int, bytes]], length: int) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]:
+    """Join short texts and cut long ones: (bytes, where each text begins there, the three numbers given with each).
+
+    The second number is the text's place in its row and moves on in a text that is cut.
+    """
     held, size = [], 0
-    for row, place, text in chain(texts, [(0, 0, None)]):
+    for row, place, anchor, text in chain(texts, [(0, 0, 0, None)]):
         for at in range(0, max(1, len(text) - length + 1), PART - length) if text is not None else [None]:
             part = text[at:at + PART - 1] if at is not None else None
             if held and (part is None or size + len(part) > 2 * PART - 1):
-                yield (b"".join(p for *_, p in held), np.cumsum([0] + [len(p) for *_, p in held]),
-                       np.array([r for r, *_ in held]), np.array([p for _, p, _ in held]))
+                yield b"".join(p for *_, p in held), np.cumsum([0] + [len(p) for *_, p in held]), np.array([x[:3] for x in held]).T
                 held, size = [], 0
             if part is not None and len(part) >= length:
-                held.append((row, place + at, part))
+                held.append((row, place + at, anchor, part))
                 size += len(part)
 
 
-def _stretches(text: bytes, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Cut the strings of a text into stretches around one anchor: (hash of the anchor, hash of the whole, first, strings)."""
-    short = max(8, length // 6)
+def _strings(starts: np.ndarray, length: int) -> np.ndarray:
+    """Where the strings begin that lie in one text."""
+    ends = np.repeat(starts[1:], np.diff(starts))[:starts[-1] - length + 1]
+    return np.flatnonzero(np.arange(len(ends)) + length <= ends)
+
+
+def _stretches(text: bytes, starts: np.ndarray, _: np.ndarray, length: int) -> list[np.ndarray]:
+    """Stretches of strings with one anchor: (first, strings, anchor's hash, hash of the whole, anchor's place, 0)."""
+    short = max(8, length // 3)
     hashes, n, width = _Hashes(text), len(text) - length + 1, length - short + 1
     anchors = hashes.of_all(short)
     # The smallest anchor of each string, the first of equal ones: its place is kept in the lower half.
@@ -86,52 +107,94 @@ def _stretches(text: bytes, starts: np.ndarray, length: int) -> tuple[np.ndarray
     left, right = np.minimum.accumulate(blocks, axis=1).ravel(), np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     anchor = (np.minimum(right[:n], left[width - 1:width - 1 + n]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
-    own = np.repeat(starts[1:], np.diff(starts))[:n]  # where each string's text ends
-    string = np.flatnonzero(np.arange(n) + length <= own)
+    string = _strings(starts, length)
     anchor = anchor[string]
     new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (string[1:] != string[:-1] + 1)])[:len(string)])
-    first, strings = string[new], np.diff(np.append(new, len(string)))
-    shape = (anchor[new] - first).astype(np.uint64) << np.uint64(32) | strings.astype(np.uint64)
-    return anchors[anchor[new]], _mixed(hashes.of(first, strings + length - 1) ^ _mixed(shape)), first, strings
+    first, strings, place = string[new], np.diff(np.append(new, len(string))), anchor[new] - string[new]
+    whole = hashes.of(first, strings + length - 1) + _mixed(place.astype(np.uint64) << np.uint64(32) | strings.astype(np.uint64))
+    return [first, strings, anchors[anchor[new]], _mixed(whole), place, np.zeros(len(new), dtype=np.int64)]
 
 
-def _rows(state, row, first, strings, a=None, b=None) -> pa.RecordBatch:
-    a, b = (np.zeros(len(row), dtype=np.int64) if x is None else x.view(np.int64) for x in (a, b))
-    return pa.RecordBatch.from_arrays([pa.array(np.broadcast_to(np.int32(state), len(row)).astype(np.int32)), *map(pa.array, (row, first, strings, a, b))],
-                                      names=["state", "row", "first", "strings", "a", "b"])
+def _chained(x: np.ndarray, *more: np.ndarray) -> np.ndarray:
+    x = _mixed(x)
+    for y in more:
+        x = _mixed(x + y.astype(np.uint64))
+    return x
 
 
-_REMOVED = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
-_SCHEMA = "state int, row long, first long, strings long, a long, b long"
+def _low_bytes(x: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The first ``n`` of eight bytes, 7 at most."""
+    return x & ((np.uint64(1) << (8 * n).astype(np.uint64)) - np.uint64(1))
 
 
-def _joined(row: np.ndarray, first: np.ndarray, strings: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Put stretches together where one ends as the next one begins."""
-    order = np.lexsort((first, row))
-    row, first, strings = row[order], first[order], strings[order]
+def _blocks(text: bytes, starts: np.ndarray, anchors: np.ndarray, length: int) -> list[np.ndarray]:
+    """Blocks of strings by their distance from the anchor: (first, strings, core's hash, hash of the rest, left, right).
+
+    A block's strings differ in the few bytes ``left`` and ``right`` of the core. The last byte of ``left`` tells how many
+    strings are missing before the first.
+    """
+    hashes, string = _Hashes(text), _strings(starts, length)
+    owner = np.searchsorted(starts, string, side="right") - 1
+    place = BLOCK - 1 - (anchors[owner] - (string - starts[owner])) % BLOCK
+    new = np.flatnonzero((place == 0) | np.concatenate([[True], owner[1:] != owner[:-1]])[:len(owner)])
+    first, missing, strings = string[new], place[new], np.diff(np.append(new, len(string)))
+    begin = first - missing
+    core = hashes.of(begin + BLOCK - 1, length - BLOCK + 1)
+    left = _low_bytes(hashes.eights[first], BLOCK - 1 - missing) | missing.astype(np.uint64) << np.uint64(56)
+    right = _low_bytes(hashes.eights[begin + length], missing + strings - 1)
+    return [first, strings, core, _chained(left, right, strings), left, right]
+
+
+def _single(rows: list[np.ndarray]) -> list[np.ndarray]:
+    """The strings of blocks one by one, told by their core and what they have on its left and right."""
+    row, first, _, _, core, left, right = (np.repeat(x, rows[2]) for x in rows)
+    at = np.arange(len(row)) - np.repeat(np.cumsum(rows[2]) - rows[2], rows[2])
+    left, right, core = (x.view(np.uint64) for x in (left, right, core))
+    place = (left >> np.uint64(56)).astype(np.int64) + at
+    text = _low_bytes(left, BLOCK - 1 - place + at) >> (8 * at).astype(np.uint64)
+    zero = np.zeros(len(row), dtype=np.int64)
+    return [row, first + at, zero + 1, _chained(core, place, text, _low_bytes(right, place)), zero, zero, zero]
+
+
+def _rows(state, columns: list[np.ndarray]) -> pa.RecordBatch:
+    states = np.broadcast_to(np.int32(state), len(columns[0])).astype(np.int32)
+    return pa.RecordBatch.from_arrays([pa.array(states), *(pa.array(np.ascontiguousarray(c).view(np.int64)) for c in columns)], names=_FIELDS)
+
+
+def _spread(row: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A number for each row to be dealt out by, where nothing is compared."""
+    return _chained(row.astype(np.uint64), first)
+
+
+def _joined(columns: list[np.ndarray]) -> list[np.ndarray]:
+    """Put strings together that follow one another."""
+    order = np.lexsort((columns[1], columns[0]))
+    row, first, strings = (x[order] for x in columns[:3])
     new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (first[1:] != first[:-1] + strings[:-1])])[:len(row)])
-    last = np.append(new[1:], len(row)) - 1
-    return row[new], first[new], first[last] + strings[last] - first[new] if len(new) else first[new]
+    last = np.append(new[1:], len(row))[:len(new)] - 1
+    row, first, strings = row[new], first[new], first[last] + strings[last] - first[new]
+    zero = np.zeros(len(row), dtype=np.int64)
+    return [row, first, strings, _spread(row, first), zero, zero, zero]
 
 
-def _combined(a: np.ndarray, b: np.ndarray, row, first, strings) -> Iterator[pa.RecordBatch]:
-    """Settle what a task's own rows can settle, and hand on one row for each anchor ``a``.
+def _combined(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Settle what a batch can settle by itself, and hand on one row for each ``a``.
 
-    However many rows hold an anchor, others then meet it once for each batch.
+    However many rows share an ``a``, the sort then meets it once for each batch.
     """
-    order = np.lexsort((b, a))
-    a, b, row, first, strings = (x[order] for x in (a, b, row, first, strings))
+    order = np.lexsort((columns[4], columns[3]))
+    columns = [x[order] for x in columns]
+    a, b = columns[3:5]
     new_a = np.concatenate([[True], a[1:] != a[:-1]])[:len(a)]
     new_b = new_a | np.concatenate([[True], b[1:] != b[:-1]])[:len(a)]
     starts_a, starts_b = np.flatnonzero(new_a), np.flatnonzero(new_b)
     times = np.diff(np.append(starts_b, len(a)))
-    kinds = np.add.reduceat(new_b, starts_a, dtype=np.int64) if len(a) else starts_a
+    forms = np.add.reduceat(new_b, starts_a, dtype=np.int64) if len(a) else starts_a
     again = np.repeat(times > 1, times)
-    yield _rows(REPEATED, *_joined(row[again], first[again], strings[again]))
-    compare = new_b & np.repeat(kinds > 1, np.diff(np.append(starts_a, len(a))))
-    yield _rows(COMPARE, row[compare], first[compare], strings[compare])
-    state = np.where(kinds > 1, COMPARED, np.where(again[starts_a], SEVERAL, ALONE))
-    yield _rows(state, row[starts_a], first[starts_a], strings[starts_a], a[starts_a], b[starts_a])
+    yield _rows(REPEATED, _joined([x[again] for x in columns]))
+    row, first, strings, core, _, *sides = (x[new_b & np.repeat(forms > 1, np.diff(np.append(starts_a, len(a))))] for x in columns)
+    yield _rows(COMPARE, [row, first, strings, _spread(row, first), core, *sides])
+    yield _rows(np.where(forms > 1, COMPARED, np.where(again[starts_a], SEVERAL, ALONE)), [x[starts_a] for x in columns])
 
 
 def _sorted_out(rows: DataFrame) -> DataFrame:
@@ -143,16 +206,17 @@ def _sorted_out(rows: DataFrame) -> DataFrame:
             held = columns if held is None else held if columns is None else [np.concatenate(x) for x in zip(held, columns)]
             if held is None or not len(held[0]):
                 continue
-            state, row, first, strings, a, b = held
-            same_a = a[1:] == a[:-1]
+            state, a, b = held[0], held[4], held[5]
+            same_a = (a[1:] == a[:-1]) & (state[1:] >= ALONE) & (state[:-1] >= ALONE)
             same_b = same_a & (b[1:] == b[:-1]) & (state[1:] != COMPARED) & (state[:-1] != COMPARED)
-            no = np.array([False])
-            other = np.concatenate([no, same_a & ~same_b]) | np.concatenate([same_a & ~same_b, no])
-            again = np.concatenate([no, same_b]) | np.concatenate([same_b, no])
+            beside = lambda same: np.append(same, False) | np.insert(same, 0, False)
             now = np.zeros(len(a), dtype=bool)
             now[done:len(a) - (batch is not None)] = True
-            for kind, which in ((REPEATED, now & again & (state == ALONE)), (COMPARE, now & other & (state != COMPARED))):
-                yield _rows(kind, row[which], first[which], strings[which])
+            repeated = now & ((state == REPEATED) | (state == ALONE) & beside(same_b))
+            compare = now & ((state == ALONE) | (state == SEVERAL)) & beside(same_a & ~same_b)
+            yield _rows(REPEATED, [x[repeated] for x in held[1:]])
+            yield _rows(COMPARE, [x[compare] for x in (*held[1:5], a, *held[6:])])
+            yield _rows(COMPARE, [x[now & (state == COMPARE)] for x in held[1:]])
             done = min(len(a) - 1, 1)
             held = [x[-2:] for x in held]
 
@@ -160,28 +224,27 @@ def _sorted_out(rows: DataFrame) -> DataFrame:
 
 
 def _on_texts(length: int, find: Callable) -> Callable:
-    """Hash the texts of a batch, or those of their strings that it names, and settle what can be settled there."""
-    def named(batch: pa.RecordBatch) -> Iterator[tuple[int, int, bytes]]:
+    """Apply ``find`` to the texts of a batch, or to those of their strings that it names."""
+    def named(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, bytes]]:
         for row, text, *stretches in zip(*(c.to_pylist() for c in batch.columns)):
-            for s in stretches[0] if stretches else [{"first": 0, "strings": len(text)}]:
-                yield row, s["first"], text[s["first"]:s["first"] + s["strings"] + length - 1]
+            for s in stretches[0] if stretches else [{"first": 0, "strings": len(text), "left": 0}]:
+                yield row, s["first"], s["left"], text[s["first"]:s["first"] + s["strings"] + length - 1]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[np.zeros(0, dtype=t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64)]]
-            for text, starts, row, place in _together(named(batch), length):
-                a, b, first, strings = find(text, starts, length)
+            found = []
+            for text, starts, (row, place, anchor) in _together(named(batch), length):
+                first, *others = find(text, starts, anchor, length)
                 owner = np.searchsorted(starts, first, side="right") - 1
-                found.append([a, b, row[owner], first - starts[owner] + place[owner], strings])
-            yield from _combined(*map(np.concatenate, zip(*found)))
+                found.append([row[owner], first - starts[owner] + place[owner], *others])
+            if found:
+                yield from _combined([np.concatenate(x) for x in zip(*found)])
     return work
 
 
-def _strings(text: bytes, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Every string of a text by itself, in the form of :func:`_stretches`."""
-    ends = np.repeat(starts[1:], np.diff(starts))[:len(text) - length + 1]
-    first = np.flatnonzero(np.arange(len(ends)) + length <= ends)
-    return _Hashes(text).of_all(length)[first], np.zeros(len(first), dtype=np.uint64), first, np.ones(len(first), dtype=np.int64)
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from _combined(_single([c.to_numpy() for c in batch.columns[1:]]))
 
 
 def _without_stretches(length: int) -> Callable:
@@ -214,18 +277,18 @@ def cut_repeats(documents: DataFrame, length: int = 200, doc_id: str = "doc_id",
     bytes between them that stay) and ``kept`` (the bytes that stay, as binary: a cut can split a character). A null
     text is empty and texts of fewer than ``length`` bytes stay whole. Rows that repeat an id are texts of their own,
     and equal rows remove each other's text. Null ids stay null; other columns are ignored; an empty table gives no
-    rows. ``length`` is 8 or more. Strings are told apart by 64-bit hashes.
+    rows. ``length`` is 16 or more. Strings and rows are told apart by 64-bit hashes.
     """
-    texts = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{doc_id}`").alias("doc_id"),
-                                    F.coalesce(F.col(f"`{text}`").cast("binary"), F.lit(b"")).alias("text")), "texts")
-    listed = lambda rows: rows.groupBy("row").agg(F.collect_list(F.struct("first", "strings")).alias("stretches"))  # of one text
+    texts = documents.select(F.col(f"`{doc_id}`").alias("doc_id"), F.coalesce(F.col(f"`{text}`").cast("binary"), F.lit(b"")).alias("text"))
+    texts = texts.select(F.xxhash64("doc_id", "text").alias("row"), "*")  # equal rows lose the same bytes
+    among = lambda rows, *fields: rows.groupBy("row").agg(F.collect_list(F.struct("first", "strings", *fields)).alias("stretches"))  # of one text
 
-    here = stored(texts.select("row", "text").mapInArrow(_on_texts(length, _stretches), _SCHEMA), "stretches")
-    there = stored(_sorted_out(here.where(F.col("state") >= ALONE)), "stretches")
-    undecided = texts.join(listed(here.unionByName(there).where(F.col("state") == COMPARE)), "row").select("row", "text", "stretches")
-    strings = stored(undecided.mapInArrow(_on_texts(length, _strings), _SCHEMA), "strings")
+    stretches = stored(_sorted_out(texts.select("row", "text").mapInArrow(_on_texts(length, _stretches), _SCHEMA)), "stretches")
+    open_texts = texts.join(among(stretches.where(F.col("state") == COMPARE), "left"), "row").select("row", "text", "stretches")
+    blocks = stored(_sorted_out(open_texts.mapInArrow(_on_texts(length, _blocks), _SCHEMA)), "blocks")
+    strings = _sorted_out(blocks.where(F.col("state") == COMPARE).mapInArrow(_one_by_one, _SCHEMA))
 
-    repeated = here.unionByName(there).unionByName(strings).unionByName(_sorted_out(strings.where(F.col("state") >= ALONE)))
+    repeated = stretches.unionByName(blocks).unionByName(strings).where(F.col("state") == REPEATED)
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return (texts.join(listed(repeated.where(F.col("state") == REPEATED)), "row", "left").select("doc_id", "text", "stretches")
+    return (texts.join(among(repeated), "row", "left").select("doc_id", "text", "stretches")
             .mapInArrow(_without_stretches(length), f"doc_id {kind}, n_bytes long, removed array<struct<start:long,length:long>>, kept binary"))

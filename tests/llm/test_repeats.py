@@ -42,7 +42,7 @@ def made_up_texts(seed: int, length: int) -> list[str | None]:
     return texts + texts[20:30] * 3
 
 
-@pytest.mark.parametrize("seed, length", [(1, 200), (2, 40), (4, 12), (5, 8)])
+@pytest.mark.parametrize("seed, length", [(1, 200), (2, 40), (4, 20), (5, 16), (6, 33)])
 def test_cut_texts_match_looking_up_every_string(spark, seed, length):
     texts = made_up_texts(seed, length)
     plain = [(t or "").encode() for t in texts]
@@ -57,7 +57,8 @@ def test_long_texts_are_hashed_in_parts():
     for part in (64, 500, 1 << 20):
         repeats.PART, before = part, repeats.PART
         try:
-            parts = [(t[a:b], r, p) for t, starts, row, place in repeats._together(iter([(1, 5, text), (2, 0, b"short"), (3, 0, text[:99])]), 20)
+            texts = iter([(1, 5, 0, text), (2, 0, 0, b"short"), (3, 0, 0, text[:99])])
+            parts = [(t[a:b], r, p) for t, starts, (row, place, _) in repeats._together(texts, 20)
                      for a, b, r, p in zip(starts[:-1], starts[1:], row, place)]
         finally:
             repeats.PART = before
