@@ -14,6 +14,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ BAND = 1.5
 #: Documents that may share a segment and still be compared pair by pair for it.
 MOST = 16
 #: Sets that a task compares with as many others at once, where links can't be told from rare segments.
-BLOCK = 256
+BLOCK = 1024
 
 _M = 0x9E3779B97F4A7C15
 _POWERS = [pow(0xD6E8FEB86659FD93, i, 1 << 64) for i in range(WORDS)]
@@ -92,6 +93,16 @@ def _set_id(hashes: np.ndarray) -> int:
         return int(_mixed(np.array([_mixed(hashes + np.uint64(1)).sum() + np.uint64(len(hashes))], dtype=np.uint64)).view(np.int64)[0])
 
 
+def _parity(hashes: np.ndarray) -> bytes:
+    """One bit for each value of the hashes' low bits: whether an odd number of elements has it.
+
+    An element that only one of two sets has flips one bit, so the sets differ in at least as many elements as bits.
+    """
+    bits = max(64, 1 << (2 * len(hashes) - 1).bit_length())
+    odd = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
 def _described(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``node`` (an id of the document's set; null without one), ``n`` (its size), ``filled`` (segments with elements, by band)."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,13 +110,13 @@ def _described(documents: DataFrame) -> DataFrame:
             sets = [shingles(t) for t in batch.column(1).to_pylist()]
             filled = [[len(_cut(s, b)[0]) for b in _bands(len(s))] if len(s) else [] for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
+                [batch.column(0), batch.column(2), pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
                  pa.array([len(s) for s in sets], pa.int64()), pa.array([_band_of(len(s)) for s in sets], pa.int32()),
                  pa.array([(f + [0])[0] for f in filled], pa.int32()), pa.array([(f + [0, 0])[1] for f in filled], pa.int32())],
-                names=["doc_id", "node", "n", "band", "filled_home", "filled_below"])
+                names=["doc_id", "text_hash", "node", "n", "band", "filled_home", "filled_below"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.mapInArrow(describe, f"doc_id {kind}, node long, n long, band int, filled_home int, filled_below int")
+    return documents.mapInArrow(describe, f"doc_id {kind}, text_hash long, node long, n long, band int, filled_home int, filled_below int")
 
 
 def _signed(documents: DataFrame) -> DataFrame:
@@ -190,54 +201,82 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
-def _links_in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Compare sets of the same ``hub`` but of different ``component``, ``BLOCK`` against ``BLOCK`` sets in a task.
+def _close(pairs: DataFrame, parities: DataFrame) -> DataFrame:
+    """The pairs whose parities don't rule out a similarity of 0.8. That is told from a small part of each set."""
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for n, *both in zip(*(c.to_pylist() for c in batch.columns[2:])):
+                short, long = sorted(both, key=len)
+                short, long, bits = int.from_bytes(short, "little"), int.from_bytes(long, "little"), 8 * len(short)
+                long = long if len(both[0]) == len(both[1]) else (long >> bits) ^ (long & ((1 << bits) - 1))
+                keep.append(9 * (short ^ long).bit_count() <= n)
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    a, b = (parities.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("parity").alias(f"of_{c}")) for c in "ab")
+    sized = pairs.join(a, "a").join(b, "b").where(5 * F.least("n_a", "n_b") >= 4 * F.greatest("n_a", "n_b"))
+    return sized.select("a", "b", F.col("n_a") + F.col("n_b"), "of_a", "of_b").mapInArrow(screen, "a long, b long")
 
-    Only links are returned, so a large group of texts that are almost similar costs arithmetic but no rows.
+
+def _close_in_blocks(members: DataFrame, parities: DataFrame) -> DataFrame:
+    """Pairs of the same ``hub`` but of different ``component`` whose parities don't rule out a similarity of 0.8.
+
+    A group's sets are put together in blocks of about ``BLOCK``. Blocks, not sets, are copied for each comparison, and
+    only close pairs are returned. So a group makes about as many rows as it has sets.
     """
     blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    dealt = (members.join(blocks, "hub").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "component").join(sets, "node"))
+    dealt = (members.join(blocks, "hub").join(parities, "node").groupBy("hub", own.alias("own"), "blocks")
+             .agg(F.collect_list(F.struct("node", "component", "n", "parity")).alias("sets")))
+    dealt = (dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "sets"))
 
     def compare(group: pa.Table) -> pa.Table:
-        own, node, component = (group[c].to_numpy() for c in ("own", "node", "component"))
-        hashes = group["hashes"].combine_chunks()
-        sizes = np.diff(hashes.offsets.to_numpy())
-        _, element, times = np.unique(hashes.flatten().to_numpy(), return_inverse=True, return_counts=True)
-        row, shared = np.repeat(np.arange(len(node)), sizes), times > 1
-        column = (np.cumsum(shared) - 1)[element]
-        row, column = row[shared[element]], column[shared[element]]
-        order = np.argsort(column, kind="stable")
-        row, column, common = row[order], column[order], np.zeros((len(node), len(node)), dtype=np.float32)
-        for first in range(0, int(shared.sum()), 4096):
-            a, b = np.searchsorted(column, [first, first + 4096])
-            has = np.zeros((len(node), 4096), dtype=np.float32)
-            has[row[a:b], column[a:b] - first] = 1
-            common += has @ has.T
-        alike = 100 * common >= 80 * (sizes[:, None] + sizes[None, :] - common)
-        alike &= (component[:, None] != component[None, :]) & (node[:, None] < node[None, :])
-        if group["i"][0] != group["j"][0]:
-            alike &= own[:, None] != own[None, :]
-        x, y = np.nonzero(alike)
-        return pa.table({"src": node[x], "dst": node[y]})
-
-    return dealt.groupBy("hub", "i", "j").applyInArrow(compare, "src long, dst long").distinct()
-
-
-def _sets(documents: DataFrame, nodes: DataFrame, described: DataFrame) -> DataFrame:
-    """(``node``, ``hashes``) of the given sets, computed again from one document of each."""
-    wanted = described.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = broadcast_up_to(stored(wanted, "compared"), 1_000_000)
-
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [pa.Table.from_struct_array(x.values) for x in sorted(group["sets"], key=lambda x: x.values[0]["node"].as_py())]
+        found = [np.zeros((0, 2), dtype=np.int64)]
+        for a_bits, a in _by_length(rows[0]):
+            for b_bits, b in _by_length(rows[-1]):
+                if max(a_bits, b_bits) > 2 * min(a_bits, b_bits):
+                    continue  # sizes too different for a link
+                x, y = (_folded(t, min(a_bits, b_bits)) for t in (a, b))
+                node, component, n = ([t[c].to_numpy() for t in (a, b)] for c in ("node", "component", "n"))
+                for at in range(0, len(x), 32):
+                    differ = np.bitwise_count(x[at:at + 32, None] ^ y[None]).sum(axis=2, dtype=np.int64)
+                    close = (9 * differ <= n[0][at:at + 32, None] + n[1]) & (component[0][at:at + 32, None] != component[1])
+                    i, j = np.nonzero(close)
+                    found.append(np.sort(np.stack([node[0][at + i], node[1][j]], axis=1), axis=1))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return dealt.groupBy("hub", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+
+
+def _by_length(sets: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    bits = 8 * pc.binary_length(sets["parity"]).to_numpy()
+    return [(int(b), sets.filter(pa.array(bits == b))) for b in np.unique(bits)]
+
+
+def _folded(sets: pa.Table, bits: int) -> np.ndarray:
+    """A row of ``bits`` for each set, as for fewer low bits of the hashes."""
+    parity = np.frombuffer(b"".join(sets["parity"].to_pylist()), dtype="<u8").reshape(sets.num_rows, -1)
+    return parity if 64 * parity.shape[1] == bits else parity[:, :bits // 64] ^ parity[:, bits // 64:]
+
+
+def _one_of_each(documents: DataFrame, nodes: DataFrame, described: DataFrame, compute, kind: str, name: str) -> DataFrame:
+    """(``node``, ``n``, ``name``): what ``compute`` makes of the given sets, each taken again from one of its documents."""
+    wanted = described.join(nodes, "node").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("one"))
+    wanted = broadcast_up_to(stored(wanted.select("node", F.col("one.doc_id").alias("id"), F.col("one.text_hash").alias("hash")), "wanted"), 1_000_000)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([shingles(t).view(np.int64) for t in part.column(1).to_pylist()], pa.list_(pa.int64()))],
-                                                 names=["node", "hashes"])
+                sets = [shingles(t) for t in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(compute, sets))],
+                                                 names=["node", "n", name])
 
-    return stored(documents.join(wanted, "doc_id").select("node", "text").mapInArrow(compute, "node long, hashes array<long>"), "sets")
+    rows = documents.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))).select("node", "text").mapInArrow(work, f"node long, n long, {name} {kind}")
+    return stored(rows, name)
 
 
 def similar_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -254,11 +293,13 @@ def similar_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
        sets around the same text, block by block, unless links already connect them all. So only large groups of
        texts that are almost similar cost more than linear time, and they make no more rows.
 
-    Null and empty texts have no sequences and no links. Equal sequences are told by 64-bit hashes. Rows that share
-    an id must share their text, or each may be grouped by the other's. Other columns are ignored; an empty table
-    gives no rows.
+    Before two sets are compared as a whole, a few bits of each tell whether they differ in too many elements.
+
+    Null and empty texts have no sequences and no links. Equal sequences are told by 64-bit hashes. Rows with a null id
+    or one that repeats link by their own texts; a group in which all ids are null has a null ``component_id``. Other
+    columns are ignored; an empty table gives no rows.
     """
-    documents = documents.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
+    documents = documents.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"), F.xxhash64(F.col(f"`{text}`")).alias("text_hash"))
     described = stored(_described(documents), "described")
     meetings = stored(_meetings(_signed(documents)), "meetings")
     common = meetings.where("kind = 'common'")
@@ -282,8 +323,14 @@ def similar_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     starred = common.select("a", "band", F.col("b").alias("key")).join(hubs.select(F.col("b").alias("key"), "most.hub"), "key").where("a != hub").select("a", "hub", "band").distinct()
     pairs = stored(rare.select("a", "b").unionByName(starred.select(F.least("a", "hub").alias("a"), F.greatest("a", "hub").alias("b"))).distinct(), "pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(common.select(F.col("a").alias("node"))).distinct()
-    sets = _sets(documents, involved, described)
-    links = stored(_similar(pairs, sets), "links")
+    parities = _one_of_each(documents, involved, described, _parity, "binary", "parity")
+
+    def verified(close: DataFrame) -> DataFrame:
+        close = stored(close, "close")
+        nodes = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        return stored(_similar(close, _one_of_each(documents, nodes, described, lambda s: s.view(np.int64), "array<long>", "hashes")), "links")
+
+    links = verified(_close(pairs, parities))
     groups = stored(connected_components(involved.withColumnRenamed("node", "id"), links), "groups")
 
     unsure = nodes.select("node", F.explode(F.array(
@@ -293,7 +340,7 @@ def similar_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     left = (starred.select(F.explode(F.array("a", "hub")).alias("node"), "hub", "band").distinct().join(unsure, ["node", "band"])
             .join(groups.withColumnRenamed("id", "node"), "node").select("hub", "node", "component").distinct())
     several = left.groupBy("hub").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("hub")
-    more = stored(_links_in_blocks(stored(left.join(several, "hub"), "left"), sets), "more-links")
+    more = verified(_close_in_blocks(stored(left.join(several, "hub"), "left"), parities))
     if not more.isEmpty():
         groups = connected_components(involved.withColumnRenamed("node", "id"), links.unionByName(more))
 

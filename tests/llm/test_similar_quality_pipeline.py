@@ -71,6 +71,22 @@ def test_groups_match_comparing_all_pairs(spark, seed):
     assert found == groups_by_brute_force(rows)
 
 
+def test_parities_never_rule_out_a_link(spark):
+    rng = np.random.default_rng(2)
+    sets = {}
+    for i in range(0, 200, 2):
+        size = int(rng.choice([1, 5, 31, 33, 64, 300, 1030]))
+        a = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        changed = int(rng.integers(0, size // 4 + 1))
+        sets[i], sets[i + 1] = a, np.unique(np.concatenate([a[changed:], rng.integers(0, 1 << 63, changed // 2, dtype=np.uint64)]))
+    parities = spark.createDataFrame([(i, len(s), similar._parity(s), i) for i, s in sets.items()], "node long, n long, parity binary, component long")
+    alike = {(i, i + 1) for i in range(0, 200, 2) if 9 * len(np.intersect1d(sets[i], sets[i + 1])) >= 4 * (len(sets[i]) + len(sets[i + 1]))}
+    pairs = spark.createDataFrame([(i, i + 1) for i in range(0, 200, 2)] + [(i, i + 2) for i in range(0, 198, 2)], "a long, b long")
+    close = {tuple(r) for r in similar._close(pairs, parities).collect()}
+    in_blocks = {tuple(r) for r in similar._close_in_blocks(parities.selectExpr("1L as hub", "node", "component"), parities.drop("component")).collect()}
+    assert 20 < len(alike) < 90 and alike <= close and alike <= in_blocks and len(in_blocks) < 300
+
+
 def test_similar_sets_always_share_a_segment():
     rng = np.random.default_rng(1)
     for size in [1, 2, 4, 5, 9, 10, 40, 41, 300, 2000]:
@@ -82,6 +98,16 @@ def test_similar_sets_always_share_a_segment():
             assert shared and all(similar._segments(k) > len(np.setxor1d(a, b)) for k in shared)
 
 
+def test_rows_without_an_id_or_with_the_same_link_by_their_texts(spark):
+    rng = random.Random(8)
+    fresh = lambda: " ".join(f"w{rng.randrange(10_000)}" for _ in range(50))
+    a, b, c = fresh(), fresh(), fresh()
+    rows = [(None, a), (None, a + " x"), (5, a + " y"), (7, b), (7, c), (7, c), (9, b + " x"), (3, c + " x"), (None, fresh()), (None, None)]
+    found = similar.similar_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    by_size = sorted(((r["doc_id"] or 0, r["n_shingles"], r["component_id"] or 0) for r in found))
+    assert by_size == sorted([(0, 46, 5), (0, 47, 5), (5, 47, 5), (7, 46, 7), (7, 46, 3), (7, 46, 3), (9, 47, 7), (3, 47, 3), (0, 46, 0), (0, 0, 0)])
+
+
 def test_no_documents_have_no_groups(spark):
     assert similar.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
