@@ -24,18 +24,15 @@ _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _TWO_63 = 9.223372036854775808e18
 
 
-_END = "end of text"
-
-
 def whole_object(text: Column) -> Column:
     """Text that is exactly one JSON value as a VARIANT; null for anything else, also for text after the value.
 
     The parser stops after the first complete value. So the text is parsed as the first element of an array whose
-    second and last element is known.
+    second element is the text's own hash, which the text can't hold.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    ends = (F.try_variant_get(pair, "$[1]", "string") == F.lit(_END)) & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(ends, F.try_variant_get(pair, "$[0]", "variant"))
+    end = F.md5(text.cast("binary"))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == end, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def member(record: Column, name: str) -> Column:

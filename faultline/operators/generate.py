@@ -21,7 +21,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultline.functions.jsonvalues import whole_object
 from faultline.functions.times import MICROS_PER_SECOND
+from faultline.session import temporary_setting
 
 # Time tokens a field spec may use instead of a pool.
 RAND_TIME_MILLI = "RAND_TIME_MILLI"
@@ -41,12 +43,8 @@ _ISO_OUT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
 
 def _object_keys(name: str) -> Column:
-    """Member names of a text that holds exactly one JSON object; null for any other text.
-
-    The key reader stops after the first object. So the text must also be one element of an array of two.
-    """
-    alone = F.json_array_length(F.concat(F.lit("["), F.col(name), F.lit(",0]"))) == 2
-    return F.when(alone, F.json_object_keys(name))
+    """Member names of a text that holds exactly one JSON object; null for any other text."""
+    return F.when(whole_object(F.col(name)).isNotNull(), F.json_object_keys(name))
 
 
 def validate_specs(specs: DataFrame) -> DataFrame:
@@ -73,7 +71,8 @@ def validate_specs(specs: DataFrame) -> DataFrame:
     ))
     ignored = F.array_sort(F.array_except(F.coalesce(spec_keys, F.array().cast("array<string>")),
                                           F.coalesce(template_keys, F.array().cast("array<string>"))))
-    out = specs.select("feed", F.array_sort(F.array_distinct(reasons)).alias("reasons"), ignored.alias("ignored_fields"))
+    with temporary_setting(specs.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        out = specs.select("feed", F.array_sort(F.array_distinct(reasons)).alias("reasons"), ignored.alias("ignored_fields"))
     return out.select("feed", (F.size("reasons") == 0).alias("valid"), "reasons", "ignored_fields")
 
 
@@ -141,8 +140,9 @@ def load_specs(spark: SparkSession, specs: DataFrame, wildcard_fill: str | None
 
 def load_templates(spark: SparkSession, specs: DataFrame) -> list[FeedSpec]:
     """Every spec whose template is a JSON object, with only its template (the field spec is ignored)."""
-    rows = (specs.where(_object_keys("template").isNotNull())
-            .select("feed", "template", "amount").orderBy("feed").collect())
+    with temporary_setting(spark, "spark.sql.variant.allowDuplicateKeys", "true"):
+        readable = specs.where(_object_keys("template").isNotNull())
+    rows = readable.select("feed", "template", "amount").orderBy("feed").collect()
     out = []
     for r in rows:
         template = json.loads(r["template"])

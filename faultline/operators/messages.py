@@ -24,8 +24,8 @@ ROUTE_MARKERS = ((S.NQA, "metrictype"), (S.ZABBIX, "action_datetime"), (S.TCI, "
 # Reasons a message cannot be routed, in the order they are tested.
 NULL_VALUE = "null_value"
 INVALID_UTF8 = "invalid_utf8"
-REPEATED_KEY = "repeated_key"
 NOT_JSON_OBJECT = "not_json_object"
+REPEATED_KEY = "repeated_key"
 NO_FEED_FIELDS = "no_feed_fields"
 
 
@@ -52,15 +52,16 @@ def _routed(messages: DataFrame) -> DataFrame:
         df = df.withColumn("_record", J.whole_object(F.col("_text")))
     keys = F.col("_keys")
     repeated = keys.isNotNull() & (F.size(keys) > F.size(F.array_distinct(keys)))
-    readable = F.col("_record").isNotNull() & keys.isNotNull() & ~repeated
+    is_object = F.col("_record").isNotNull() & keys.isNotNull()
+    readable = is_object & ~repeated
     feed = F.when(~readable, F.lit(UNKNOWN))
     for name, marker in ROUTE_MARKERS:
         feed = feed.when(F.array_contains(keys, marker), F.lit(name))
     feed = feed.otherwise(F.lit(UNKNOWN))
     reason = (F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
               .when(F.col("_text").isNull(), F.lit(INVALID_UTF8))
+              .when(~is_object, F.lit(NOT_JSON_OBJECT))
               .when(repeated, F.lit(REPEATED_KEY))
-              .when(~readable, F.lit(NOT_JSON_OBJECT))
               .when(feed == F.lit(UNKNOWN), F.lit(NO_FEED_FIELDS)))
     return df.withColumn("feed", feed).withColumn("reason", reason).drop("_text")
 

@@ -29,6 +29,7 @@ from faultline.streaming import stateful as ST
 from faultline.streaming import upsert as U
 
 EVENT_FIELDS = [n for n, _ in S.EVENT_COLUMNS]
+_COORDINATES = "topic string, partition int, offset bigint"
 
 
 def _source(spark: SparkSession, tables_dir: str, source: Transport | None, max_per_trigger: int | None = None,
@@ -38,6 +39,11 @@ def _source(spark: SparkSession, tables_dir: str, source: Transport | None, max_
                       max_files_per_trigger=max_files_per_trigger, skip_errors=skip_errors)
 
 
+def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a stream has written so far, which may be nothing."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -54,7 +60,7 @@ def consume_alarm_topic(spark: SparkSession, tables_dir: str, run_dir: str | Non
     """
     run_dir = run_dir or fresh_dir(spark, "consume")
     _run(B.consume_topic(_source(spark, tables_dir, source, skip_errors=True), f"{run_dir}/messages", f"{run_dir}/checkpoint"))
-    return spark.read.parquet(f"{run_dir}/messages")
+    return _written(spark, f"{run_dir}/messages", "topic string, partition int, offset bigint, timestamp timestamp, key string, value string")
 
 
 def stream_ingest_topic(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
@@ -71,7 +77,8 @@ def stream_ingest_topic(spark: SparkSession, tables_dir: str, run_dir: str | Non
     _run(B.ingest_events(_source(spark, tables_dir, source, *limits), f"{run_dir}/events", f"{run_dir}/cp-events"))
     _run(B.ingest_quarantine(_source(spark, tables_dir, source, *limits), f"{run_dir}/quarantine",
                              f"{run_dir}/cp-quarantine"))
-    return spark.read.parquet(f"{run_dir}/events").select("topic", "partition", "offset", *EVENT_FIELDS)
+    events = _written(spark, f"{run_dir}/events", f"{_COORDINATES}, " + ", ".join(f"{n} {t.simpleString()}" for n, t in S.EVENT_COLUMNS) + ", event_date date")
+    return events.select("topic", "partition", "offset", *EVENT_FIELDS)
 
 
 def stream_fault_signals(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
@@ -80,7 +87,7 @@ def stream_fault_signals(spark: SparkSession, tables_dir: str, run_dir: str | No
     run_dir = run_dir or fresh_dir(spark, "stream-signals")
     _run(B.fault_signals(_source(spark, tables_dir, source), f"{run_dir}/signals", f"{run_dir}/checkpoint"))
     _run(B.ingest_quarantine(_source(spark, tables_dir, source), f"{run_dir}/quarantine", f"{run_dir}/cp-quarantine"))
-    return spark.read.parquet(f"{run_dir}/signals")
+    return _written(spark, f"{run_dir}/signals", f"{_COORDINATES}, rule string, feed string, site string, entity string, event_time timestamp")
 
 
 def stream_windowed_fault_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
@@ -128,7 +135,8 @@ def stream_cross_feed_correlation(spark: SparkSession, tables_dir: str, run_dir:
     """Alarm and probe-down signal pairs at one site within five minutes, from the live topic."""
     run_dir = run_dir or fresh_dir(spark, "stream-correlation")
     _run(J.alarm_probe_pairs(_source(spark, tables_dir, source), f"{run_dir}/pairs", f"{run_dir}/checkpoint"))
-    return spark.read.parquet(f"{run_dir}/pairs")
+    return _written(spark, f"{run_dir}/pairs", "alarm_topic string, alarm_partition int, alarm_offset bigint, probe_topic string, probe_partition int, "
+                                               "probe_offset bigint, site string, alarm_time timestamp, probe_time timestamp")
 
 
 def stream_demultiplex_topic(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
@@ -137,7 +145,7 @@ def stream_demultiplex_topic(spark: SparkSession, tables_dir: str, run_dir: str
     run_dir = run_dir or fresh_dir(spark, "stream-demux")
     transport = Transport("parquet", f"{run_dir}/topics")
     _run(B.demultiplex(_source(spark, tables_dir, source), transport, f"{run_dir}/checkpoint"))
-    out = spark.read.parquet(transport.path)
+    out = _written(spark, transport.path, "key binary, value binary, source_partition int, source_offset bigint, topic string")
     return out.select(F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"),
                       F.col("topic").alias("target_topic"), "key", "value")
 
@@ -161,13 +169,16 @@ def publish_generated_stream(spark: SparkSession, tables_dir: str, seed: int = 4
     from faultline.plans.generation import _specs
     run_dir = run_dir or fresh_dir(spark, "stream-generated")
     specs = G.load_specs(spark, _specs(spark, tables_dir))
-    now_us = G.now_micros()
+    # The time bound of the first start holds for all later ones, so restarts on another day change no record.
+    started = f"{run_dir}/started"
+    spark.createDataFrame([(G.now_micros(),)], "now_us bigint").write.mode("ignore").parquet(started)
+    now_us = spark.read.parquet(started).first()["now_us"]
     transport = Transport("parquet", f"{run_dir}/topics")
     target = max([s.amount for s in specs] + [1])
     for _ in range(math.ceil(target / rows_per_batch)):
         records = GS.generated_stream(spark, specs, seed, rows_per_batch, now_us)
         _run(GS.publish_generated(records, transport, f"{run_dir}/checkpoint", "generated.records"))
-    published = spark.read.parquet(transport.path)
+    published = _written(spark, transport.path, "key binary, value binary, topic string")
     key = F.split(F.col("key").cast("string"), ":")
     return published.select(F.element_at(key, 1).alias("feed"), F.element_at(key, 2).cast("bigint").alias("record_id"),
                             F.col("value").cast("string").alias("value"))

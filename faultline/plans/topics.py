@@ -159,7 +159,7 @@ def round_trip_feeds(spark: SparkSession, tables_dir: str, seed: int = 42,
     """Generate every feed, publish one topic per feed, read it all back and compare.
 
     Records are compared as parsed JSON (canonical text with sorted keys), as
-    multisets, by a grouped count on each side and one join.
+    multisets, by a grouped count on each side and one join. ``published`` is counted as the messages leave.
     """
     from faultline.plans.generation import _specs, generated_records
     specs, records = generated_records(spark, _specs(spark, tables_dir), seed)
@@ -167,7 +167,7 @@ def round_trip_feeds(spark: SparkSession, tables_dir: str, seed: int = 42,
     topics = {s.feed: f"generated.{s.feed}" for s in specs}
     outgoing = records.select(F.concat(F.lit("generated."), F.col("feed")).alias("topic"),
                               F.col("feed").alias("key"), F.col("record").alias("value"))
-    write_topic(outgoing, transport)
+    delivered = write_topic(outgoing, transport, counted=tuple(topics.values()))
     received = read_topic(spark, transport, list(topics.values()), streaming=False)
 
     def canonical(text):
@@ -182,10 +182,8 @@ def round_trip_feeds(spark: SparkSession, tables_dir: str, seed: int = 42,
         F.sum("n_sent").alias("generated"), F.sum("n_got").alias("received"),
         F.sum(F.greatest(F.col("n_sent") - F.col("n_got"), F.lit(0))).alias("missing"),
         F.sum(F.greatest(F.col("n_got") - F.col("n_sent"), F.lit(0))).alias("extra"))
-    # The write waits for delivery and fails on any failed delivery, so what was written was delivered.
-    published = outgoing.groupBy(F.col("key").alias("feed")).agg(F.count(F.lit(1)).alias("published"))
-    valid = spark.createDataFrame([(s.feed,) for s in specs], "feed string")
-    return (valid.join(per_feed, "feed", "left").join(published, "feed", "left")
+    valid = spark.createDataFrame([(feed, delivered[topic]) for feed, topic in topics.items()], "feed string, published bigint")
+    return (valid.join(per_feed, "feed", "left")
             .select("feed", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                               for c in ("generated", "published", "received", "missing", "extra")]))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from faultline import schemas as S
@@ -34,7 +34,7 @@ class Transport:
 
 def stored_topic(tables_dir: str, name: str = "monitor_messages") -> Transport:
     """A topic kept as one stored table in a folder of tables."""
-    return Transport("parquet", tables_dir, {"pathGlobFilter": f"{name}.parquet"})
+    return Transport("parquet", f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def _key_partition(transport: Transport):
@@ -58,14 +58,23 @@ def _file_layout(df: DataFrame, transport: Transport) -> DataFrame:
                      F.current_timestamp().alias("timestamp"))
 
 
-def write_topic(df: DataFrame, transport: Transport, topic: str | None = None) -> None:
-    """Publish messages (key, value[, topic]) and wait for delivery; a failed delivery fails the job."""
+def write_topic(df: DataFrame, transport: Transport, topic: str | None = None, counted: tuple[str, ...] = ()) -> dict[str, int]:
+    """Publish messages (key, value[, topic]) and wait for delivery; a failed delivery fails the job.
+
+    Returns how many messages were handed to the broker or the files for each of the ``counted`` topics. They are
+    counted on their way out, not from the input.
+    """
     messages = as_messages(df, topic)
+    messages = messages if transport.is_kafka else _file_layout(messages, transport)
+    handed_over = Observation()
+    if counted:
+        messages = messages.observe(handed_over, *[F.count_if(F.col("topic") == F.lit(t)).alias(f"n{i}") for i, t in enumerate(counted)])
+    writer = messages.write.options(**transport.options)
     if transport.is_kafka:
-        messages.write.format("kafka").options(**transport.options).save()
-        return
-    (_file_layout(messages, transport).write.mode("append").options(**transport.options)
-     .partitionBy("topic").format(transport.format).save(transport.path))
+        writer.format("kafka").save()
+    else:
+        writer.mode("append").partitionBy("topic").format(transport.format).save(transport.path)
+    return {t: handed_over.get[f"n{i}"] for i, t in enumerate(counted)}
 
 
 def delivery_metrics(messages: DataFrame, name: str = "delivery") -> DataFrame:

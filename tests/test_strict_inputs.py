@@ -18,7 +18,8 @@ from faultline.streaming.upsert import merge_batch, next_version, read_state
 
 # Made up: one good object, then the ways in which text can go on after it.
 GOOD = '{"metrictype": "x", "value": 1}'
-BAD = [GOOD + GOOD, GOOD + "}", GOOD + "," + GOOD, GOOD + " x", GOOD + ',"end of text"', GOOD + '],["x"', "[1]", ""]
+BAD = [GOOD + GOOD, GOOD + "}", GOOD + "," + GOOD, GOOD + " x", GOOD + ',"end of text"', GOOD + '],["x"', GOOD + ',"end of text"] tail',
+       '{"metrictype": "x", "metrictype": "y"} x', GOOD + ",0]", '{"metrictype": "a\tb"}', "[1]", ""]
 
 
 def test_messages_hold_exactly_one_object(spark):
