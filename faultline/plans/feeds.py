@@ -12,12 +12,14 @@ from faultline.operators import lifecycles as L
 from faultline.operators import probes as P
 from faultline.operators import reports as R
 from faultline.operators import rules
+from faultline.operators import ruletable as RT
 from faultline.operators.events import normalize_alarm_tags as _normalize_tags
 from faultline.operators.events import normalize_event_time as _normalize_time
 from faultline.operators.events import unify_events as _unify
+from faultline.operators.events import unify_feed
 from faultline.plans.signals import fault_signals
 from faultline.session import fresh_dir, use_utc
-from faultline.sources.tables import read_feed, read_feeds
+from faultline.sources.tables import read_feed, read_feeds, read_table
 
 
 def _feeds(spark: SparkSession, tables_dir: str):
@@ -60,6 +62,13 @@ def match_fault_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fault_signals(unify_events(spark, tables_dir))
 
 
+def match_rule_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per alarm and matching rule of the stored rule table, which operators change without changing code."""
+    zabbix, tci = _alarms(spark, tables_dir)
+    alarms = unify_feed(zabbix, S.ZABBIX).unionByName(unify_feed(tci, S.TCI))
+    return RT.match_rule_table(alarms, read_table(spark, tables_dir, "fault_rules"))
+
+
 def filter_zabbix_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monitoring alarms that are creates or closes with a relevant trigger name."""
     z, _ = _alarms(spark, tables_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,15 @@ from faultline.operators import generate as G
 from faultline.operators.messages import UNKNOWN, parse_feed_messages, with_route
 from faultline.functions.times import utc_day
 from faultline.operators.events import unified_columns
+from faultline.operators.scenarios import SAMPLES, incident_records
 from faultline.session import fresh_dir, use_utc
 from faultline.sources import envelopes as E
 from faultline.sources.tables import read_feed, read_table
 from faultline.sources.topics import Transport, write_topic
 
 DEFAULT_SEED = 42
+#: The spec that holds each feed's example record.
+TEMPLATES = {S.ZABBIX: "Zabbix_events", S.TCI: "TCI", S.NQA: "nqa_raw"}
 GENERATED_SCHEMA = "feed string, record_id bigint, record string"
 DRAW_SCHEMA = "feed string, field string, row_id bigint, value string"
 
@@ -119,6 +123,29 @@ def generate_from_spec_folder(spark: SparkSession, folder: str, feeds: Iterable[
     return _write_feeds(spark, read_spec_folder(spark, folder, feeds, amount), seed, rows_per_file, out_dir)
 
 
+def generate_incident_scenarios(spark: SparkSession, tables_dir: str, incidents: int = 10_000, start: datetime = datetime(2026, 3, 2, tzinfo=UTC),
+                                end: datetime = datetime(2026, 3, 16, tzinfo=UTC), seed: int = DEFAULT_SEED,
+                                rows_per_file: int = 10000, out_dir: str | None = None) -> DataFrame:
+    """Generate incidents that show in all three feeds at once, as known answers for correlation jobs.
+
+    Returns each record with its incident. The envelope documents, one folder per feed under ``out_dir`` (a fresh
+    folder in the shared folder by default), don't tell the incident.
+    """
+    specs = _specs(spark, tables_dir).where(F.col("feed").isin(*TEMPLATES.values()))
+    found = {t.feed: t for t in G.load_templates(spark, specs)}
+    missing = sorted(set(TEMPLATES.values()) - set(found))
+    if missing:
+        raise ValueError(f"no usable template for {', '.join(missing)}")
+    templates = {feed: found[name] for feed, name in TEMPLATES.items()}
+    records = incident_records(spark, templates, incidents, start, end, seed)
+    out_dir = out_dir or fresh_dir(spark, "incidents")
+    for feed, name in TEMPLATES.items():
+        per_incident = SAMPLES if feed == S.NQA else 2
+        rows = records.where(F.col("feed") == name).select((F.col("incident") * per_incident + F.col("position")).alias("record_id"), "record")
+        E.write_envelopes(spark, rows, f"{out_dir}/{name}", f"{name}_generated", rows_per_file)
+    return records
+
+
 def tci_records(tci: DataFrame) -> DataFrame:
     """Cloud alarms as JSON records: the 18 fields in wire order, nulls written as null."""
     value = F.to_json(F.struct(*[F.col(n) for n, _ in S.TCI_FIELDS]), {"ignoreNullFields": "false"})
