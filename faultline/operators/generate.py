@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +76,37 @@ def validate_specs(specs: DataFrame) -> DataFrame:
     return out.select("feed", (F.size("reasons") == 0).alias("valid"), "reasons", "ignored_fields")
 
 
+@dataclass
+class WeightedPool:
+    """Candidates that are drawn as often as their weights say, in the time of one look-up however many there are.
+
+    Each place of the table stands for an equal share of all draws. Its own candidate takes ``own`` of ``total`` parts
+    of that share, and ``other`` names the candidate that takes the rest.
+    """
+
+    candidates: list[str]                  # compact JSON
+    own: list[int]
+    other: list[int]
+    total: int
+    seed: int | None = None                # replaces the run's seed
+
+    @classmethod
+    def of(cls, candidates: list[str], weights: list[int], seed: int | None = None) -> WeightedPool:
+        shift = max(0, sum(weights).bit_length() - 56)  # draws have 60 bits
+        weights = [w >> shift for w in weights]
+        total, n = sum(weights), len(weights)
+        left, own, other = [w * n for w in weights], [total] * n, list(range(n))
+        small = [i for i in range(n) if left[i] < total]
+        large = [i for i in range(n) if left[i] >= total]
+        while small and large:
+            i, j = small.pop(), large[-1]
+            own[i], other[i] = left[i], j
+            left[j] -= total - left[i]
+            if left[j] < total:
+                small.append(large.pop())
+        return cls(candidates, own, other, total, seed)
+
+
 @dataclass
 class FeedSpec:
     """A validated spec, read from the spec table (a small configuration table)."""
@@ -87,6 +118,7 @@ class FeedSpec:
     amount: int
     period: tuple[int, int] | None = None  # [start, end) in epoch microseconds
     epoch_unit: str = "ms"                 # unit of RAND_TIME_MILLI values: "ms" or "s"
+    weighted: dict[str, WeightedPool] = field(default_factory=dict)  # field -> pool that replaces the spec's rule
 
 
 def _compact(value) -> str:
@@ -164,6 +196,43 @@ def pool_value(spec: FeedSpec, name: str, seed: int, row_id: Column) -> Column:
     return F.element_at(pool, index)
 
 
+def weighted_value(spec: FeedSpec, name: str, seed: int, row_id: Column) -> Column:
+    """One candidate of the field's weighted pool (as compact JSON), drawn with replacement."""
+    pool = spec.weighted[name]
+    seed = seed if pool.seed is None else pool.seed
+    table = F.from_json(F.lit(json.dumps([list(x) for x in (pool.own, pool.other)])), "array<array<bigint>>")
+    place = F.pmod(draw(seed, spec.feed, name, row_id), F.lit(len(pool.candidates))).cast("int")
+    share = F.pmod(draw(seed, spec.feed, f"{name}:share", row_id), F.lit(pool.total))
+    chosen = F.when(share < F.get(F.get(table, F.lit(0)), place), place).otherwise(F.get(F.get(table, F.lit(1)), place).cast("int"))
+    return F.get(F.from_json(F.lit(json.dumps(pool.candidates)), "array<string>"), chosen)
+
+
+def _usable(text: str | None) -> str | None:
+    """A candidate as compact JSON; null if it isn't JSON."""
+    def reject(name: str):
+        raise ValueError(name)
+
+    try:
+        return _compact(json.loads(text, parse_constant=reject)) if text is not None else None
+    except ValueError:
+        return None
+
+
+def with_weighted_pools(specs: list[FeedSpec], pools: DataFrame) -> list[FeedSpec]:
+    """The specs with the pools of a table (``feed``, ``field``, ``seed``, ``pool``, ``weights``), one small row for each field.
+
+    Only candidates that are JSON and have a weight above 0 count. A pool without any, for a field that the template
+    lacks, or for an unknown feed is ignored.
+    """
+    by_feed = {s.feed: {} for s in specs}
+    for r in pools.select("feed", "field", "seed", "pool", "weights").collect():
+        pairs = [(_usable(c), w) for c, w in zip(r["pool"] or [], r["weights"] or []) if w is not None and w > 0]
+        pairs = [(c, w) for c, w in pairs if c is not None]
+        if pairs and r["feed"] in by_feed:
+            by_feed[r["feed"]][r["field"]] = WeightedPool.of(*map(list, zip(*pairs)), r["seed"])
+    return [replace(s, weighted={n: by_feed[s.feed][n] for n, _ in s.fields if n in by_feed[s.feed]}) for s in specs]
+
+
 def time_range_micros(spec: FeedSpec, now_us: int) -> tuple[int, int]:
     """[start, end) of made-up times: the feed's period, else the epoch up to the run's start."""
     return spec.period if spec.period is not None else (0, now_us)
@@ -194,6 +263,8 @@ def iso_text(epoch_seconds: Column) -> Column:
 
 def field_json(spec: FeedSpec, name: str, default_json: str, seed: int, row_id: Column, now_us: int) -> Column:
     """The JSON text of one field of a generated record."""
+    if name in spec.weighted:
+        return weighted_value(spec, name, seed, row_id)
     if name in spec.pools:
         return pool_value(spec, name, seed, row_id)
     token = spec.tokens.get(name)

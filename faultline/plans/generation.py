@@ -15,7 +15,8 @@ from faultline.operators.messages import UNKNOWN, parse_feed_messages, with_rout
 from faultline.functions.times import utc_day
 from faultline.operators.events import unified_columns
 from faultline.operators.scenarios import SAMPLES, incident_records
-from faultline.session import fresh_dir, use_utc
+from faultline.operators.typedfeeds import typed_spec
+from faultline.session import fresh_dir, temporary_setting, use_utc
 from faultline.sources import envelopes as E
 from faultline.sources.tables import read_feed, read_table
 from faultline.sources.topics import Transport, write_topic
@@ -90,8 +91,40 @@ def generate_feed_files(spark: SparkSession, tables_dir: str, seed: int = DEFAUL
     return _write_feeds(spark, _specs(spark, tables_dir), seed, rows_per_file, out_dir)
 
 
+def generate_weighted_feeds(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, rows_per_file: int = 10000,
+                            out_dir: str | None = None) -> DataFrame:
+    """Generate every valid feed with values as uneven as in real feeds, from weighted pools.
+
+    Fields without a weighted pool are as in :func:`generate_feed_files`.
+    """
+    specs = G.with_weighted_pools(G.load_specs(spark, _specs(spark, tables_dir)), read_table(spark, tables_dir, "field_pools"))
+    return _written_feeds(spark, specs, seed, rows_per_file, out_dir)
+
+
+def build_typed_feed_tables(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, out_dir: str | None = None) -> DataFrame:
+    """Store each valid feed's records as a table with typed columns, derived from the user's template and pools.
+
+    The tables go to ``<feed>.parquet`` under ``out_dir`` (a fresh folder in the shared folder by default). Returns each
+    column's type and its table's number of rows.
+    """
+    out_dir, now_us, out = out_dir or fresh_dir(spark, "typed"), G.now_micros(), []
+    for spec in G.load_specs(spark, _specs(spark, tables_dir)):
+        typed, columns = typed_spec(spec)
+        path = f"{out_dir}/{spec.feed}.parquet"
+        with temporary_setting(spark, "spark.sql.caseSensitive", "true"):  # names may differ only by case
+            G.generate_feed(spark, typed, seed, now_us).select(F.from_json("record", columns).alias("r")).select("r.*").write.mode("overwrite").parquet(path)
+            rows = spark.read.schema(columns).parquet(path).count()
+        out += [(spec.feed, c.name, i, c.dataType.simpleString(), rows) for i, c in enumerate(columns)]
+    return spark.createDataFrame(out, "feed string, field string, position bigint, data_type string, rows bigint")
+
+
 def _write_feeds(spark: SparkSession, specs_df: DataFrame, seed: int, rows_per_file: int, out_dir: str | None) -> DataFrame:
-    specs, records = generated_records(spark, specs_df, seed)
+    return _written_feeds(spark, G.load_specs(spark, specs_df), seed, rows_per_file, out_dir)
+
+
+def _written_feeds(spark: SparkSession, specs: list[G.FeedSpec], seed: int, rows_per_file: int, out_dir: str | None) -> DataFrame:
+    now_us = G.now_micros()
+    records = _union(spark, [G.generate_feed(spark, s, seed, now_us) for s in specs], GENERATED_SCHEMA)
     out_dir = out_dir or fresh_dir(spark, "generated")
     for spec in specs:
         E.write_envelopes(spark, records.where(F.col("feed") == spec.feed), f"{out_dir}/{spec.feed}",
