@@ -33,8 +33,11 @@ class Transport:
 
 
 def stored_topic(tables_dir: str, name: str = "monitor_messages") -> Transport:
-    """A topic kept as one stored table in a folder of tables."""
-    return Transport("parquet", f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """A topic kept as one stored table in a folder of tables, be the table a file or a folder.
+
+    Streams take a single file only where its path is a pattern.
+    """
+    return Transport("parquet", f"{tables_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def _key_partition(transport: Transport):
