@@ -15,6 +15,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from faultline import schemas as S
 from faultline.operators import generate as G
@@ -24,6 +25,7 @@ from faultline.session import fresh_dir, use_utc
 from faultline.sources.topics import Transport, read_topic, stored_topic
 from faultline.streaming import basic as B
 from faultline.streaming import generated as GS
+from faultline.streaming.clean import clean_topic
 from faultline.streaming import joins as J
 from faultline.streaming import stateful as ST
 from faultline.streaming import upsert as U
@@ -39,7 +41,7 @@ def _source(spark: SparkSession, tables_dir: str, source: Transport | None, max_
                       max_files_per_trigger=max_files_per_trigger, skip_errors=skip_errors)
 
 
-def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """What a stream has written so far, which may be nothing."""
     return spark.read.schema(schema).parquet(path)
 
@@ -158,6 +160,15 @@ def stream_alarm_state_upsert(spark: SparkSession, tables_dir: str, run_dir: str
     return U.read_state(spark, f"{run_dir}/state").select(*L.STATE_COLUMNS)
 
 
+def stream_clean_topic(spark: SparkSession, tables_dir: str, run_dir: str | None = None, allowance_s: int = 3600,
+                       max_files_per_trigger: int = 100, max_per_trigger: int = 1_000_000, source: Transport | None = None) -> DataFrame:
+    """The live topic copied without redelivered messages, so that jobs behind it count each fault once."""
+    run_dir = run_dir or fresh_dir(spark, "stream-clean")
+    messages = _source(spark, tables_dir, source, max_per_trigger, max_files_per_trigger)
+    _run(clean_topic(messages, Transport("parquet", f"{run_dir}/topic"), f"{run_dir}/written", f"{run_dir}/checkpoint", allowance_s))
+    return _written(spark, f"{run_dir}/topic", S.MESSAGE_SCHEMA).select("topic", "partition", "offset", "timestamp", "key", "value")
+
+
 def publish_generated_stream(spark: SparkSession, tables_dir: str, seed: int = 42, rows_per_batch: int = 50000,
                              run_dir: str | None = None) -> DataFrame:
     """Generate records continuously and publish each micro-batch to the topic.

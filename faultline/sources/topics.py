@@ -10,7 +10,8 @@ Kafka source columns, which is what the tests and offline runs use.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -136,6 +137,22 @@ def read_topic(spark: SparkSession, transport: Transport, topics: list[str] | No
     return df
 
 
+def read_period(spark: SparkSession, transport: Transport, start: datetime | None = None, end: datetime | None = None,
+                topics: list[str] | None = None) -> DataFrame:
+    """The messages whose timestamp lies in [start, end); a missing bound leaves that side open.
+
+    A broker finds the first offset from ``start`` on, so older messages are not read. It isn't asked for an end: where
+    senders set the timestamps, messages of the period may follow later ones. The timestamps themselves decide.
+    """
+    if transport.is_kafka and start is not None:
+        since = {"startingTimestamp": str(int(start.timestamp() * 1000)), "startingOffsetsByTimestampStrategy": "latest"}
+        transport = replace(transport, options=transport.options | since)
+    messages = read_topic(spark, transport, topics, streaming=False)
+    if start is not None:
+        messages = messages.where(F.col("timestamp") >= F.lit(start))
+    return messages if end is None else messages.where(F.col("timestamp") < F.lit(end))
+
+
 def _file_schema(spark: SparkSession, transport: Transport):
     return spark.read.options(**transport.options).format(transport.format).load(transport.path).schema
 
