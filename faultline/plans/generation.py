@@ -18,6 +18,7 @@ from faultline.operators.scenarios import SAMPLES, incident_records
 from faultline.operators.typedfeeds import typed_spec
 from faultline.session import fresh_dir, temporary_setting, use_utc
 from faultline.sources import envelopes as E
+from faultline.sources.largefiles import read_large_envelopes
 from faultline.sources.tables import read_feed, read_table
 from faultline.sources.topics import Transport, write_topic
 
@@ -214,6 +215,19 @@ def unreadable_envelope_files(spark: SparkSession, tables_dir: str) -> DataFrame
     return E.unreadable_files(_envelope_files(spark, tables_dir))
 
 
+def load_whole_feed_documents(spark: SparkSession, folder: str, out_dir: str | None = None, glob: str = "*.json") -> DataFrame:
+    """Load feeds that were written as one JSON document each, however large the documents are.
+
+    The records go to ``records`` and the files that can't be read, with the reason, to ``unreadable_files`` under
+    ``out_dir`` (a fresh folder in the shared folder by default). Returns the records: path, envelope_key, position, record.
+    """
+    out_dir = out_dir or fresh_dir(spark, "documents")
+    records, unreadable = read_large_envelopes(spark, folder, glob)
+    unreadable.write.mode("overwrite").parquet(f"{out_dir}/unreadable_files")
+    records.write.mode("overwrite").parquet(f"{out_dir}/records")
+    return spark.read.schema(records.schema).parquet(f"{out_dir}/records")
+
+
 def publish_feed_files(spark: SparkSession, tables_dir: str, topic: str = "netmon.events", key: str = "test",
                        transport: Transport | None = None) -> DataFrame:
     """Publish every record of the envelope files as one keyed message on a shared topic.
