@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline import schemas as S
 from faultline.functions.times import MICROS_PER_SECOND, utc_hour
 from faultline.operators.messages import UNKNOWN, keep_where, with_route
+from faultline.session import temporary_setting
 
 # Target topic of each routed feed when a mixed topic is split.
 FEED_TOPICS = {S.ZABBIX: "netmon.alarms.zabbix", S.TCI: "netmon.alarms.tci", S.NQA: "netmon.probes.nqa",
@@ -83,3 +84,26 @@ def demultiplex(messages: DataFrame, source_topic: str = MIXED_TOPIC, feed_topic
         target = F.when(cond, F.lit(topic)) if target is None else target.when(cond, F.lit(topic))
     routed = with_route(messages.where(F.col("topic") == F.lit(source_topic)))
     return keep_where(routed, F.lit(True), ["partition", "offset", target.alias("target_topic"), "key", "value"])
+
+
+def lost_records(records: DataFrame, messages: DataFrame) -> DataFrame:
+    """Records that the topic holds less often than the files do, and whether each is ``lost``.
+
+    ``records`` has ``path``, ``envelope_key``, ``position`` and ``record``. Records are equal when they are equal as parsed JSON. Of n
+    equal records, of which the topic holds m, the last n - m in order of their place are lost. Equal records are
+    counted for each array first, so a record that many files hold is not gathered in one task.
+    """
+    with temporary_setting(records.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        found = records.withColumn("_same", _parsed_hash(F.col("record")))
+        received = messages.select(_parsed_hash(F.col("value").cast("string")).alias("_same")).groupBy("_same").agg(F.count(F.lit(1)).alias("_received"))
+    array = ["_same", "path", "envelope_key"]
+    earlier = Window.partitionBy("_same").orderBy("path", "envelope_key").rowsBetween(Window.unboundedPreceding, -1)
+    arrays = (found.groupBy(*array).agg(F.count(F.lit(1)).alias("_n")).withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+              .join(received, "_same", "left").select(*array, (F.coalesce("_received", F.lit(0)) - F.col("_before")).alias("_kept")))
+    place = F.row_number().over(Window.partitionBy(*array).orderBy("position"))
+    return (found.withColumn("_place", place).join(arrays, array)
+            .select("path", "envelope_key", "position", "record", (F.col("_place") > F.col("_kept")).alias("lost")))
+
+
+def _parsed_hash(text: Column) -> Column:
+    return F.sha2(F.coalesce(F.to_json(F.try_parse_json(text)), text, F.lit("")), 256)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from faultline import schemas as S
 from faultline.functions.times import utc_day
 from faultline.operators import correlation as C
+from faultline.operators import coverage as V
 from faultline.operators import lifecycles as L
 from faultline.operators import probes as P
 from faultline.operators import reports as R
@@ -238,6 +239,27 @@ def probe_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.outages(_samples(spark, tables_dir)).select(*P.PATH, "outage_start", "outage_end", "down_samples")
 
 
+def site_downtime_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and UTC day how long any probe path was down, and how many at once, for service-level reports."""
+    return V.site_downtime(_samples(spark, tables_dir))
+
+
+def _alarm_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    zabbix, tci = _alarms(spark, tables_dir)
+    return unify_feed(zabbix, S.ZABBIX).unionByName(unify_feed(tci, S.TCI))
+
+
+def unalarmed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probe outages during which no fault rule raised an alarm at the site: gaps in the monitoring."""
+    return V.unalarmed_outages(_samples(spark, tables_dir), fault_signals(_alarm_events(spark, tables_dir)))
+
+
+def backtest_fault_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each rule of the stored rule table with how often its alarms coincide with probes that are down, to decide which to keep."""
+    probes = unify_feed(read_feed(spark, tables_dir, S.NQA), S.NQA)
+    return V.backtest_rules(_alarm_events(spark, tables_dir), fault_signals(probes), read_table(spark, tables_dir, "fault_rules"))
+
+
 def probe_availability_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per probe path and UTC day: samples, downs and the share up."""
     return P.availability_daily(_samples(spark, tables_dir))

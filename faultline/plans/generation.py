@@ -15,12 +15,13 @@ from faultline.operators.messages import UNKNOWN, parse_feed_messages, with_rout
 from faultline.functions.times import utc_day
 from faultline.operators.events import unified_columns
 from faultline.operators.scenarios import SAMPLES, incident_records
+from faultline.operators.traffic import lost_records
 from faultline.operators.typedfeeds import typed_spec
 from faultline.session import fresh_dir, temporary_setting, use_utc
 from faultline.sources import envelopes as E
 from faultline.sources.largefiles import read_large_envelopes
 from faultline.sources.tables import read_feed, read_table
-from faultline.sources.topics import Transport, write_topic
+from faultline.sources.topics import Transport, read_topic, write_topic
 
 DEFAULT_SEED = 42
 #: The spec that holds each feed's example record.
@@ -247,6 +248,25 @@ def publish_feed_files(spark: SparkSession, tables_dir: str, topic: str = "netmo
     return messages
 
 
+def republish_lost_records(spark: SparkSession, tables_dir: str, transport: Transport, topic: str = "netmon.events", key: str = "test",
+                           out_dir: str | None = None) -> DataFrame:
+    """Publish the records of the envelope files that never reached the topic, and only those.
+
+    A second run publishes nothing. ``report`` under ``out_dir`` (a fresh folder in the shared folder by default) tells how
+    many records were found, present and published. Returns the published records with where each came from.
+    """
+    out_dir = out_dir or fresh_dir(spark, "republish")
+    messages = read_topic(spark, transport, [topic], streaming=False)
+    # The decision is stored before anything is published, as publishing changes the topic that it rests on.
+    lost_records(E.read_envelopes(_envelope_files(spark, tables_dir)), messages).write.mode("overwrite").parquet(f"{out_dir}/records")
+    records = spark.read.parquet(f"{out_dir}/records")
+    lost = records.where("lost").drop("lost")
+    published = write_topic(lost.select(F.lit(topic).alias("topic"), F.lit(key).alias("key"), F.col("record").alias("value")), transport, counted=(topic,))
+    (records.agg(F.count(F.lit(1)).alias("found"), F.count_if(~F.col("lost")).alias("present")).withColumn("published", F.lit(published[topic]))
+     .write.mode("overwrite").parquet(f"{out_dir}/report"))
+    return lost
+
+
 def convert_envelopes_to_parquet(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Envelope records routed to their feed, typed, and stored as one table per feed.
 
