@@ -56,15 +56,28 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
     return turns
 
 
+def _once(messages: DataFrame) -> DataFrame:
+    """Each message once: of rows with equal ids the least. Ids are wrapped, so that a null id equals itself in joins."""
+    values = F.struct("parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"),
+                      *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text") if c in messages.columns])
+    one = messages.groupBy(F.struct(F.col("tree").alias("id")).alias("tree"), F.struct(F.col("message").alias("id")).alias("message")).agg(F.min(values).alias("v"))
+    return one.select("tree", "message", "v.*").withColumn("parent", F.when(F.col("parent").isNotNull(), F.struct(F.col("parent").alias("id"))))
+
+
 def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """Choose each tree's best branches: (``tree``, ``branch``, ``message``, ``depth``), ``depth`` 0 at the root.
 
     ``messages`` has ``tree``, ``message``, ``parent`` (null at a root) and ``score``. Each leaf ends one path. Paths are
     found by joining the table of ancestors with itself, which doubles the steps it covers each time, so a thread
     of n messages takes log2(n) joins. Branches rank by the sum of their scores, then by the smaller leaf. Null
-    scores count as 0; a parent that isn't in the tree makes its reply a root.
+    scores count as 0; a parent that isn't in the tree makes its reply a root. Rows with a null ``tree`` form one tree, a null
+    ``message`` is one message of its tree, and of several rows for one message only the least counts.
     """
-    nodes = stored(messages.select("tree", "message", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score")), "replies")
+    return _paths(_once(messages), branches).select(F.col("tree.id").alias("tree"), "branch", F.col("message.id").alias("message"), "depth")
+
+
+def _paths(messages: DataFrame, branches: int) -> DataFrame:
+    nodes = stored(messages.select("tree", "message", "parent", "score"), "replies")
     known = nodes.select("tree", F.col("message").alias("parent")).distinct()
     steps = stored(nodes.join(known, ["tree", "parent"]).select("tree", "message", F.col("parent").alias("above"), F.lit(1).cast("long").alias("up")), "steps")
     leaves = nodes.join(steps.select("tree", F.col("above").alias("message")).distinct(), ["tree", "message"], "left_anti")
@@ -89,14 +102,14 @@ def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
 def format_conversations(messages: DataFrame, branches: int = 1, learned: str = "assistant") -> DataFrame:
     """Format each tree's best branches as conversations: ``tree``, ``branch``, ``formatted`` and ``loss_spans``.
 
-    ``messages`` has ``tree``, ``message`` (unique in its tree), ``parent``, ``score``, ``role`` and ``text``. Control
+    ``messages`` has ``tree``, ``message``, ``parent``, ``score``, ``role`` and ``text``. Control
     strings inside texts are escaped, so :func:`parse_turns` gives back every turn as it was. ``loss_spans`` holds
     the begin and end of each text of the ``learned`` role, in characters. Null roles and texts count as empty;
-    other columns are ignored; no messages give no conversations.
+    null and repeated ids are treated as in :func:`reply_paths`; other columns are ignored; no messages give no conversations.
     """
-    texts = messages.select("tree", "message", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    turns = (reply_paths(messages, branches).join(texts, ["tree", "message"]).groupBy("tree", "branch")
-             .agg(F.array_sort(F.collect_list(F.struct("depth", "role", "text"))).alias("turns")))
+    once = stored(_once(messages), "messages")
+    turns = (_paths(once, branches).join(once.select("tree", "message", "role", "text"), ["tree", "message"]).groupBy("tree", "branch")
+             .agg(F.array_sort(F.collect_list(F.struct("depth", "role", "text"))).alias("turns")).select("tree.id", "branch", "turns"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
