@@ -1,7 +1,8 @@
 """Stateful stream jobs: alarm lifecycles and probe outages, with per-key state.
 
-Both keep a small state per key with ``applyInPandasWithState`` and append a
-changelog: every time a key's result changes, a new version of the row is
+Both keep state with ``applyInPandasWithState``, outages for each path and
+lifecycles for groups of problems, as a call for each single problem would take
+far longer than the problem itself. They append a changelog: every time a key's result changes, a new version of the row is
 written with a growing sequence number (outages also write retractions when
 a late sample moves or splits a provisional outage). The current result is
 the latest version of each row, see :func:`current_lifecycles` and
@@ -11,9 +12,11 @@ only what data within the late-data allowance can still change.
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -27,7 +30,9 @@ from faultline.streaming.basic import AVAILABLE_NOW
 
 LIFECYCLE_OUT = ("feed string, event_id long, host_name string, opened timestamp, closed timestamp, "
                  "duration_s long, seq long")
-LIFECYCLE_STATE = "opened long, host string, closes string, sig string, seq long"
+LIFECYCLE_STATE = "problems string"
+#: Problems are dealt over this many groups by hash. A checkpoint holds only for the number it began with.
+PROBLEM_GROUPS = 1024
 
 OUTAGE_OUT = ("tenantId string, vrf string, source_ip string, destination_ip string, outage_start timestamp, "
               "outage_end timestamp, down_samples long, deleted boolean, seq long")
@@ -36,7 +41,7 @@ OUTAGE_STATE = ("settled long, anchor_down boolean, anchor_start long, anchor_co
 
 # The state functions below run in Python workers. Shipping this module's code with them (rather
 # than a reference to it) lets them run on executors where the library is not installed; they use
-# only this module, pandas and the standard library.
+# only this module, numpy, pandas and the standard library.
 _PATH_FIELDS = tuple(S.PROBE_PATH)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -44,51 +49,73 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def _micros(series: pd.Series) -> list:
     """Timestamps as epoch microseconds (None for missing)."""
     ts = pd.to_datetime(series)
-    return [None if pd.isna(v) else int(v.value // 1000) for v in ts]
+    return [None if missing else us for us, missing in zip(ts.dt.as_unit("us").astype("int64").tolist(), ts.isna().tolist())]
+
+
+def _times(micros: list) -> np.ndarray:
+    """Epoch microseconds (None for missing) as timestamps."""
+    return np.array(["NaT" if us is None else us for us in micros], dtype=object).astype("datetime64[us]")
 
 
 def _ts(us):
     return None if us is None else pd.Timestamp(us, unit="us")
 
 
+def _first_close(opened: int | None, closes: set[int]) -> int | None:
+    return min((c for c in closes if opened is not None and c >= opened), default=None)
+
+
 def _lifecycle_step(allowance_ms: int):
     def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        feed, event_id = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        opened, host, closes_s, sig, seq = state.get if state.exists else (None, None, "", "", 0)
-        closes = {int(x) for x in closes_s.split(",") if x}
+        # Of each problem: opened, host, closes, the number of its last version, and when it can be released.
+        problems = {(feed, event_id): (opened, host, set(closes), seq, due)
+                    for feed, event_id, opened, host, closes, seq, due in (json.loads(state.get[0]) if state.exists else ())}
+        seen = {}
         for pdf in pdfs:
-            times = _micros(pdf["event_time"])
-            for action, entity, t in zip(pdf["zabbix_action"], pdf["entity"], times):
+            columns = [pdf[c].tolist() for c in ("feed", "event_id", "zabbix_action", "entity")]
+            for feed, event_id, action, entity, t in zip(*columns, _micros(pdf["event_time"])):
+                problem = (feed, event_id)
+                if problem not in seen:
+                    opened, host, closes, _, _ = problems.get(problem, (None, None, set(), 0, None))
+                    seen[problem] = [opened, host, set(closes)]
+                now = seen[problem]
                 if action == "create":
                     if isinstance(entity, str):
-                        host = entity if host is None else min(host, entity)
+                        now[1] = entity if now[1] is None else min(now[1], entity)
                     if t is not None:
-                        opened = t if opened is None else min(opened, t)
+                        now[0] = t if now[0] is None else min(now[0], t)
                 elif action == "close" and t is not None:
-                    closes.add(t)
-        closed = min((c for c in closes if opened is not None and c >= opened), default=None)
-        if closed is not None:
-            closes = {c for c in closes if c <= closed}
-        new_sig = f"{opened}|{closed}|{host}"
-        if (opened is not None or host is not None) and new_sig != sig:
-            seq += 1
-            duration = None if closed is None else (closed - opened) // 1_000_000
-            yield pd.DataFrame({"feed": [feed], "event_id": [event_id], "host_name": [host],
-                                "opened": [_ts(opened)], "closed": [_ts(closed)],
-                                "duration_s": pd.array([duration], dtype="Int64"), "seq": [seq]})
-            sig = new_sig
-        if opened is None and not closes:
-            if state.exists:
-                state.remove()
-            return
-        state.update((opened, host, ",".join(str(c) for c in sorted(closes)), sig, seq))
-        if opened is None or closed is not None:
-            # Once the watermark has passed the last close, no on-time row can change the lifecycle.
-            settled = max(state.getCurrentWatermarkMs(), max(closes) // 1000)
-            state.setTimeoutTimestamp(settled + allowance_ms + 1)
+                    now[2].add(t)
+        watermark_ms = state.getCurrentWatermarkMs()
+        rows = []
+        for problem, (opened, host, closes) in seen.items():
+            old_opened, old_host, old_closes, seq, _ = problems.pop(problem, (None, None, set(), 0, None))
+            closed = _first_close(opened, closes)
+            if closed is not None:
+                closes = {c for c in closes if c <= closed}
+            if (opened, closed, host) != (old_opened, _first_close(old_opened, old_closes), old_host):
+                seq += 1
+                rows.append((*problem, host, opened, closed, None if closed is None else (closed - opened) // 1_000_000, seq))
+            if opened is not None or closes:
+                due = None
+                if opened is None or closed is not None:
+                    # Once the watermark has passed the last close, no on-time row can change the lifecycle.
+                    due = max(watermark_ms, max(closes) // 1000) + allowance_ms + 1
+                problems[problem] = (opened, host, closes, seq, due)
+        kept = [(*problem, opened, host, sorted(closes), seq, due) for problem, (opened, host, closes, seq, due) in problems.items()
+                if due is None or due > watermark_ms]
+        if kept:
+            state.update((json.dumps(kept),))
+            # Each call releases what is due; a group without new messages is called once all its closed problems are.
+            last_due = max((k[-1] for k in kept if k[-1] is not None), default=None)
+            if last_due is not None:
+                state.setTimeoutTimestamp(last_due)
+        elif state.exists:
+            state.remove()
+        if rows:
+            feeds, event_ids, hosts, opened, closed, durations, seqs = zip(*rows)
+            yield pd.DataFrame({"feed": feeds, "event_id": event_ids, "host_name": hosts, "opened": _times(opened), "closed": _times(closed),
+                                "duration_s": pd.array(durations, dtype="Int64"), "seq": seqs})
     return step
 
 
@@ -99,10 +126,11 @@ def alarm_lifecycles(messages: DataFrame, sink: str, checkpoint: str, allowance:
     A problem stays in state until it is closed, however long that takes.
     """
     allowance_ms = int(pd.Timedelta(allowance).total_seconds() * 1000)
-    events = M.events_from_messages(messages, keep=())
-    alarms = (events.where(F.col("feed").isin(*S.ALARM_FEEDS) & F.col("event_id").isNotNull())
-              .select("feed", "event_id", "entity", "zabbix_action", "event_time"))
-    changes = (alarms.withWatermark("event_time", allowance).groupBy("feed", "event_id")
+    columns = ("feed", "event_id", "entity", "zabbix_action", "event_time")
+    events = M.events_from_messages(messages, keep=(), columns=columns)
+    group = F.pmod(F.xxhash64("feed", "event_id"), F.lit(PROBLEM_GROUPS)).alias("problem_group")
+    alarms = events.where(F.col("feed").isin(*S.ALARM_FEEDS) & F.col("event_id").isNotNull()).select(group, *columns)
+    changes = (alarms.withWatermark("event_time", allowance).groupBy("problem_group")
                .applyInPandasWithState(_lifecycle_step(allowance_ms), LIFECYCLE_OUT, LIFECYCLE_STATE,
                                        "append", GroupStateTimeout.EventTimeTimeout))
     return (changes.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)

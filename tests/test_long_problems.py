@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from faultline import schemas as S
 from faultline.plans.streams import stream_alarm_lifecycles
 from faultline.sources.topics import Transport, read_topic
-from faultline.streaming.stateful import LIFECYCLE_OUT, alarm_lifecycles, current_lifecycles
+from faultline.streaming.stateful import LIFECYCLE_OUT, PROBLEM_GROUPS, alarm_lifecycles, current_lifecycles
 
 START = datetime(2026, 3, 2)
 
@@ -41,3 +41,19 @@ def test_lifecycles_over_many_deliveries(spark, scratch):
     assert set(at_once) == set(found)
     assert {r.event_id: (r.host_name, hours(r.opened), hours(r.closed)) for r in found} == {
         1: ("h1", 0, 22), 2: ("h0", 0.5, 1), 3: ("h1", 9, 40), 4: ("h1", 17, None)}
+
+
+def test_state_is_kept_for_groups_of_problems_and_released(spark, scratch):
+    problems = range(3 * PROBLEM_GROUPS)
+    deliveries = [[_message(n, "create", n / 900) for n in problems], [_message(n, "close", 5 + n / 900) for n in problems if n % 3], [_message(9999, "create", 48)],
+                  [_message(n, "close", 50) for n in [*problems[::3], 9999]], [_message(10000, "create", 90)]]
+    kept = []
+    for rows in deliveries:
+        spark.createDataFrame(rows, S.MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        query = alarm_lifecycles(read_topic(spark, Transport("parquet", f"{scratch}/topic")), f"{scratch}/out", f"{scratch}/cp")
+        query.awaitTermination()
+        kept.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+    assert len(problems) / 4 < kept[0] <= PROBLEM_GROUPS and kept[-1] == 1
+    found = {r.event_id: (r.opened, r.closed) for r in current_lifecycles(spark.read.schema(LIFECYCLE_OUT).parquet(f"{scratch}/out")).collect()}
+    at = lambda hours: START + timedelta(hours=hours)
+    assert found == {n: (at(n / 900), at(5 + n / 900) if n % 3 else at(50)) for n in problems} | {9999: (at(48), at(50)), 10000: (at(90), None)}
