@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.jsonvalues import json_type, whole_object
 from faultline.operators.ordering import global_rank
-from faultline.operators.messages import utf8_text
+from faultline.operators.messages import keep_where, utf8_text
 from faultline.session import temporary_setting
 
 BINARY_FILE_COLUMNS = ("path", "modificationTime", "length", "content")
@@ -24,9 +24,9 @@ def read_binary_files(spark: SparkSession, path: str, glob: str = "*.json") -> D
             .option("recursiveFileLookup", "true").load(path))
 
 
-def _document(files: DataFrame) -> DataFrame:
+def _document(files: DataFrame, *keep: str) -> DataFrame:
     text = utf8_text(F.col("content"))
-    docs = files.select("path", text.alias("_text")).select("path", "_text", F.json_object_keys("_text").alias("_keys"))
+    docs = files.select("path", *keep, text.alias("_text")).select("path", *keep, "_text", F.json_object_keys("_text").alias("_keys"))
     # Keys repeated inside records keep their last value; repeated top-level names are checked below.
     with temporary_setting(files.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
         docs = docs.withColumn("_doc", whole_object(F.col("_text")))
@@ -42,6 +42,11 @@ def unreadable_files(files: DataFrame) -> DataFrame:
     return _document(files).where(F.col("_reason").isNotNull()).select("path", F.col("_reason").alias("reason"))
 
 
+def examined_files(files: DataFrame, *keep: str) -> DataFrame:
+    """Every file's top-level ``names`` and the ``reason`` why it can't be read, if any, with the columns in ``keep``."""
+    return _document(files, *keep).select("path", *keep, F.col("_keys").alias("names"), F.col("_reason").alias("reason"))
+
+
 def _has_type(value: Column, kind: str) -> Column:
     return F.coalesce(json_type(value).startswith(kind), F.lit(False))
 
@@ -53,9 +58,9 @@ def read_envelopes(files: DataFrame) -> DataFrame:
     reader, which copies nested values verbatim in compact form; elements that
     are not objects or arrays are rendered from the parsed value.
     """
-    doc = _document(files).where(F.col("_reason").isNull())
-    members = doc.select("path", F.try_variant_get("_doc", "$", "map<string,variant>").alias("_values"),
-                         F.posexplode(F.from_json("_text", "map<string,string>")).alias("_m", "envelope_key", "_raw"))
+    doc = keep_where(_document(files), F.col("_reason").isNull(),
+                     ["path", "_text", F.try_variant_get("_doc", "$", "map<string,variant>").alias("_values")])
+    members = doc.select("path", "_values", F.posexplode(F.from_json("_text", "map<string,string>")).alias("_m", "envelope_key", "_raw"))
     arrays = members.where(_has_type(F.try_element_at("_values", F.col("envelope_key")), "ARRAY<"))
     with temporary_setting(files.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
         elements = arrays.select(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultline.session import shared_dir
-from faultline.sources.envelopes import read_envelopes, unreadable_files
+from faultline.sources.envelopes import examined_files, read_envelopes
 
 PART_BYTES = 1 << 20
 _NOT_ONE_OBJECT = "not_json_object"
@@ -29,15 +29,18 @@ def _pieces(spark: SparkSession, path: str, glob: str) -> DataFrame:
     pieces = (spark.read.option("lineSep", "}").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").text(path)
               .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"),
                       F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("piece"), F.col("value").alias("text")))
-    plain = F.regexp_replace("text", r"(?s)\\.", "")  # without escapes, each quote begins or ends a text
-    quotes = _count(plain, '"')
+    # Without escapes, each quote begins or ends a text. Of the rest only brackets matter, which leaves little to search.
+    pieces = pieces.withColumn("plain", F.regexp_replace("text", r'(?s)[^"{\[\]\\]++|\\.', ""))
+    plain, quotes = F.col("plain"), _count(F.col("plain"), '"')
     counted = [(quotes % 2).alias("odd")]
     for inside, start in enumerate((plain, F.concat(F.lit('"'), plain))):
         outside = F.regexp_replace(start, '"[^"]*+("|$)', "")
         closed = F.when((quotes + inside) % 2 == 0, 1).otherwise(0)  # whether the brace after the piece is outside texts
         counted += [(_count(outside, "{") - closed).alias(f"braces{inside}"),
                     (_count(outside, "[") - _count(outside, "]")).alias(f"brackets{inside}")]
-    return pieces.select("*", *counted)
+    blank = F.trim(F.translate("text", "\n\r\t", "")) == ""
+    counted = pieces.select("path", "size", "split", "piece", "text", (F.octet_length("text") + 1).alias("bytes"), blank.alias("blank"), *counted)
+    return counted.checkpoint()  # several steps read the counts
 
 
 def _by_state(inside: Column, name: str) -> Column:
@@ -50,10 +53,9 @@ def _splits(pieces: DataFrame) -> DataFrame:
     before = F.coalesce(F.sum("odd").over(in_split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
     moved = pieces.withColumn("before", before)
     totals = [F.sum(F.when(F.col("before") == s, F.col(f"{n}0")).otherwise(F.col(f"{n}1"))).alias(f"{n}{s}") for n in ("braces", "brackets") for s in (0, 1)]
-    blank = F.trim(F.translate("text", "\n\r\t", "")) == ""
     splits = moved.groupBy("path", "split").agg(
-        F.sum("odd").alias("odd"), *totals, F.max("size").alias("size"), F.sum(F.octet_length("text") + 1).alias("bytes"),
-        F.max(F.struct("piece", blank.alias("blank"))).alias("last"))
+        F.sum("odd").alias("odd"), *totals, F.max("size").alias("size"), F.sum("bytes").alias("bytes"),
+        F.max(F.struct("piece", "blank")).alias("last"))
     earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("path")
     splits = splits.withColumn("inside", F.coalesce(F.sum("odd").over(earlier), F.lit(0)) % 2)
@@ -69,9 +71,9 @@ def _splits(pieces: DataFrame) -> DataFrame:
 
 
 def _parts(spark: SparkSession, path: str, glob: str, part_bytes: int) -> DataFrame:
-    """Small documents that together hold a file's content: ``path`` (file and part), ``mark``, ``balanced`` and ``content``.
+    """Small documents that together hold a file's content: ``path`` (file, part and mark), ``balanced`` and ``content``.
 
-    A part that goes on with an array calls it ``mark``, a name that its text can't hold, and puts a 0 before its elements.
+    A part that goes on with an array calls it by its mark, a name that its text can't hold, and puts a 0 before its elements.
     """
     pieces = _pieces(spark, path, glob)
     in_split = Window.partitionBy("path", "split").orderBy("piece")
@@ -81,7 +83,7 @@ def _parts(spark: SparkSession, path: str, glob: str, part_bytes: int) -> DataFr
     depth = {n: F.col(f"{n}_before") + F.sum(_by_state(F.col("state"), n)).over(so_far) for n in ("braces", "brackets")}
     # One brace and one bracket open, outside texts: an element of a top-level array has just ended.
     placed = placed.withColumn("can_cut", (depth["braces"] == 1) & (depth["brackets"] == 1) & ((F.col("state") + F.col("odd")) % 2 == 0))
-    step = F.floor(F.coalesce(F.sum(F.octet_length("text") + 1).over(before), F.lit(0)) / part_bytes)
+    step = F.floor(F.coalesce(F.sum("bytes").over(before), F.lit(0)) / part_bytes)
     placed = placed.select("path", "split", "piece", "text", "balanced", "tail", "can_cut", step.alias("step"))
     # The first possible cut of each step is made; a part is named for the place of the cut before it.
     cut = F.when(F.col("can_cut"), F.col("step"))
@@ -99,7 +101,7 @@ def _parts(spark: SparkSession, path: str, glob: str, part_bytes: int) -> DataFr
     parts = parts.select("path", "part", "balanced", text.alias("text"), F.element_at("pieces", -1)["can_cut"].alias("open"))
     mark = F.when(F.col("part") >= 0, F.md5(F.col("text").cast("binary")))
     content = F.concat(F.when(mark.isNotNull(), F.concat(F.lit('{"'), mark, F.lit('":[0'))).otherwise(""), "text", F.when(F.col("open"), "]}").otherwise(""))
-    return parts.select(F.struct("path", "part").alias("path"), mark.alias("mark"), "balanced", content.cast("binary").alias("content"))
+    return parts.select(F.struct("path", "part", mark.alias("mark")).alias("path"), "balanced", content.cast("binary").alias("content"))
 
 
 def read_large_envelopes(spark: SparkSession, path: str, glob: str = "*.json", part_bytes: int = PART_BYTES) -> tuple[DataFrame, DataFrame]:
@@ -112,16 +114,16 @@ def read_large_envelopes(spark: SparkSession, path: str, glob: str = "*.json", p
     parts = _parts(spark, path, glob, part_bytes).checkpoint()
     elements = read_envelopes(parts).checkpoint()
 
-    names = F.filter(F.json_object_keys(F.col("content").cast("string")), lambda n: ~n.eqNullSafe(F.col("mark")))
-    named = parts.select("path", "mark", names.alias("names"))
+    names = F.filter("names", lambda n: ~n.eqNullSafe(F.col("path.mark")))
+    named = examined_files(parts, "balanced").select("path", F.col("path.mark").alias("mark"), names.alias("names"), "reason", "balanced").checkpoint()
     repeated = (named.select("path.path", F.explode("names").alias("name")).groupBy("path", "name").count().where("count > 1")
                 .select("path", F.lit("repeated_key").alias("reason")))
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
              .select(F.col("_metadata.file_path").alias("path")))
-    bad = (unreadable_files(parts).select("path.path", "reason")
-           .unionByName(parts.where(~F.col("balanced")).select("path.path", F.lit(_NOT_ONE_OBJECT).alias("reason")))
+    bad = (named.where(F.col("reason").isNotNull()).select("path.path", "reason")
+           .unionByName(named.where(~F.col("balanced")).select("path.path", F.lit(_NOT_ONE_OBJECT).alias("reason")))
            .unionByName(repeated)
-           .unionByName(files.join(parts.select("path.path"), "path", "left_anti").select("path", F.lit(_NOT_ONE_OBJECT).alias("reason")))
+           .unionByName(files.join(named.select("path.path"), "path", "left_anti").select("path", F.lit(_NOT_ONE_OBJECT).alias("reason")))
            .groupBy("path").agg(F.min("reason").alias("reason")))  # in the order in which they are tested
 
     # Elements of an array that goes on over several parts are numbered on, from one row for each part.

@@ -10,7 +10,7 @@ import pytest
 
 from faultline.session import temporary_setting
 from faultline.sources.envelopes import read_binary_files, read_envelopes, unreadable_files
-from faultline.sources.largefiles import read_large_envelopes
+from faultline.sources.largefiles import _pieces, read_large_envelopes
 
 
 def made_up_value(rng, depth=0):
@@ -55,3 +55,12 @@ def test_parts_mean_the_same(spark, scratch, split_bytes, part_bytes):
         found, refused = rows(records), {r["path"].rsplit("/", 1)[1]: r["reason"] for r in bad.collect()}
     assert refused == {r["path"].rsplit("/", 1)[1]: r["reason"] for r in unreadable_files(files).collect()}
     assert found == rows(read_envelopes(files)) and len(found) > 600
+
+
+def test_text_is_read_from_the_files_once(spark, scratch):
+    with open(os.path.join(scratch, "one.json"), "w") as f:
+        f.write('{"a": [{"b": "}[\\\\\\"{"}, {}]}')
+    pieces = _pieces(spark, scratch, "*.json")
+    assert not [f for f in pieces.inputFiles() if f.endswith(".json")]  # later steps read the stored counts instead
+    counts = pieces.orderBy("piece").select("text", "odd", "braces0", "brackets0", "braces1", "brackets1").collect()
+    assert [tuple(r) for r in counts] == [('{"a": [{"b": "', 1, 2, 1, -1, 0), ('[\\\\\\"{"', 1, 1, 1, -1, 0), (", {", 0, 0, 0, 0, 0), ("]", 0, -1, -1, 0, 0)]
